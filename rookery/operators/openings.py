@@ -55,9 +55,12 @@ def game_opening_prefixes(moves: DataFrame, levels: int = 10) -> DataFrame:
     early = moves.filter(F.col("move_number") <= levels)
     seq = early.groupBy("uuid", "username").agg(
         F.array_sort(F.collect_list(F.struct("move_number", "move"))).alias("_plies"))
+    def upto(n: int):
+        return lambda p: p["move_number"] <= n
+
     cols = []
     for n in range(1, levels + 1):
-        kept = F.filter("_plies", lambda p, n=n: p["move_number"] <= n)
+        kept = F.filter("_plies", upto(n))
         cols.append(F.when(F.size(kept) > 0, F.array_join(F.transform(kept, lambda p: p["move"]), " "))
                     .alias(f"opener_{n}_moves"))
     return seq.select("uuid", "username", *cols)
