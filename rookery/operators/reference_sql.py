@@ -1,0 +1,524 @@
+"""Reference SQL (DuckDB dialect) stating what the operators return, used to test them.
+
+Each constant is a complete query over the raw tables registered as views
+under their own names (``archive_games``, ``scored_plies``, ``opening_book``,
+``username_aliases``, ``archive_listings``, ``checked_archives``). The SQL is
+written in another shape than the Spark code (row_number instead of
+aggregates, a window per colour, one join per opening level), so agreement
+between the two is evidence. Parameters are the job defaults: as of
+2027-01-01 UTC, 30 recent games, 10 games to qualify.
+"""
+
+from __future__ import annotations
+
+# Raw games merged per (uuid, username): the latest load, then the greatest pgn.
+INGESTED = r"""
+ingested AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT uuid, username, url, archive_url, pgn, tcn, fen, initial_setup, rules, rated, time_class,
+               time_control, eco, tournament, start_time,
+               make_timestamp(end_time * 1000000) AS end_time,
+               timezone('UTC', log_timestamp) AS log_timestamp,
+               accuracies.white AS accuracies__white, accuracies.black AS accuracies__black,
+               white.username AS white__username, white.rating AS white__rating, white.result AS white__result,
+               white."@id" AS white__aid, white.uuid AS white__uuid,
+               black.username AS black__username, black.rating AS black__rating, black.result AS black__result,
+               black."@id" AS black__aid, black.uuid AS black__uuid,
+               row_number() OVER (PARTITION BY uuid, username
+                                  ORDER BY log_timestamp DESC, pgn DESC NULLS LAST) AS rn
+        FROM archive_games
+        WHERE uuid IS NOT NULL AND username IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+PROCESSABLE = r"""
+processable AS (
+    SELECT * FROM ingested
+    WHERE rules = 'chess' AND pgn IS NOT NULL AND length(pgn) > 0 AND strpos(pgn, '[%clk ') > 0
+      AND (initial_setup = '' OR initial_setup = 'rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq - 0 1')
+)"""
+
+SCOPED = r"""
+scoped AS (
+    SELECT * FROM ingested
+    WHERE rated AND time_class IN ('blitz', 'rapid', 'bullet') AND end_time >= TIMESTAMP '2026-01-01 00:00:00'
+)"""
+
+DIM = r"""
+sided AS (
+    SELECT p.*,
+           CASE WHEN lower(white__username) = lower(username) THEN 'White'
+                WHEN lower(black__username) = lower(username) THEN 'Black' END AS playing_as
+    FROM processable p
+    WHERE rated AND time_class IN ('blitz', 'rapid', 'bullet') AND end_time >= TIMESTAMP '2026-01-01 00:00:00'
+),
+viewed AS (
+    SELECT *,
+           CASE playing_as WHEN 'White' THEN white__result WHEN 'Black' THEN black__result END AS playing_result_detailed,
+           CASE playing_as WHEN 'White' THEN white__rating WHEN 'Black' THEN black__rating END AS playing_rating,
+           CASE playing_as WHEN 'White' THEN black__rating WHEN 'Black' THEN white__rating END AS opponent_rating
+    FROM sided
+),
+dim AS (
+    SELECT md5(uuid || '-' || username) AS games_sk, md5(username) AS players_sk, uuid, username, url, eco,
+           end_time, CAST(end_time AS DATE) AS end_time_date, strftime(end_time, '%Y-%m') AS end_time_month,
+           time_class, time_control, playing_as, playing_result_detailed,
+           CASE WHEN playing_result_detailed = 'win' THEN 'Win'
+                WHEN playing_result_detailed IN ('checkmated', 'resigned', 'abandoned', 'timeout') THEN 'Lose'
+                WHEN playing_result_detailed IN ('stalemate', 'repetition', 'agreed', 'timevsinsufficient',
+                                                 'insufficient', '50move') THEN 'Draw' END AS playing_result,
+           playing_rating, opponent_rating,
+           CASE WHEN playing_rating < 400 THEN '0000-0400' WHEN playing_rating < 600 THEN '0400-0600'
+                WHEN playing_rating < 800 THEN '0600-0800' WHEN playing_rating < 1000 THEN '0800-1000'
+                WHEN playing_rating < 1200 THEN '1000-1200' WHEN playing_rating < 1400 THEN '1200-1400'
+                WHEN playing_rating < 1600 THEN '1400-1600' WHEN playing_rating < 1800 THEN '1600-1800'
+                ELSE '1800+' END AS playing_rating_range,
+           CASE WHEN opponent_rating < 400 THEN '0000-0400' WHEN opponent_rating < 600 THEN '0400-0600'
+                WHEN opponent_rating < 800 THEN '0600-0800' WHEN opponent_rating < 1000 THEN '0800-1000'
+                WHEN opponent_rating < 1200 THEN '1000-1200' WHEN opponent_rating < 1400 THEN '1200-1400'
+                WHEN opponent_rating < 1600 THEN '1400-1600' WHEN opponent_rating < 1800 THEN '1600-1800'
+                ELSE '1800+' END AS opponent_rating_range
+    FROM viewed
+)"""
+
+CLOCKS = r"""
+texts AS (SELECT uuid, max(pgn) AS pgn FROM ingested GROUP BY uuid),
+tags AS (SELECT uuid, regexp_extract_all(pgn, '\[%clk (\d+:\d{2}:\d{2}(?:\.\d)?)\]', 1) AS t FROM texts),
+clocks AS (
+    SELECT uuid, CAST(i AS BIGINT) AS move_number,
+           CAST(split_part(x, ':', 1) AS DOUBLE) * 3600 + CAST(split_part(x, ':', 2) AS DOUBLE) * 60
+               + CAST(split_part(x, ':', 3) AS DOUBLE) AS time_remaining_seconds,
+           x AS time_remaining
+    FROM (SELECT uuid, unnest(t) AS x, unnest(range(1, len(t) + 1)) AS i FROM tags WHERE len(t) > 0)
+)"""
+
+SCORES = r"""
+scores AS (
+    SELECT uuid, move_number, move, score_white FROM (
+        SELECT *, row_number() OVER (PARTITION BY uuid, move_number
+                                     ORDER BY log_timestamp DESC, score_white DESC NULLS LAST) AS rn
+        FROM scored_plies) WHERE rn = 1
+)"""
+
+ENRICHED = r"""
+joined AS (
+    SELECT d.uuid, d.username, d.playing_as, s.move_number, s.move, s.score_white, c.time_remaining_seconds,
+           CASE WHEN s.move_number % 2 = 1 THEN 'White' ELSE 'Black' END AS player_color_turn
+    FROM dim d JOIN scores s ON s.uuid = d.uuid
+    JOIN clocks c ON c.uuid = s.uuid AND c.move_number = s.move_number
+),
+perspective AS (
+    SELECT *,
+           CASE WHEN move_number <= 15 THEN '1-Early Game' WHEN move_number <= 35 THEN '2-Mid Game'
+                WHEN move_number <= 65 THEN '3-Late Game' ELSE '4-Very Late Game' END AS game_phase,
+           CASE WHEN playing_as IS NULL THEN NULL ELSE player_color_turn = playing_as END AS is_playing_turn,
+           CASE playing_as WHEN 'White' THEN score_white WHEN 'Black' THEN -score_white END AS score_playing
+    FROM joined
+),
+enriched AS (
+    SELECT uuid, username, move_number, move, score_white, player_color_turn, game_phase, is_playing_turn,
+           CASE WHEN is_playing_turn THEN 'Playing Turn' ELSE 'Opponent Turn' END AS playing_turn_name,
+           score_playing,
+           lag(score_playing) OVER (PARTITION BY uuid, username ORDER BY move_number) AS prev_score_playing,
+           score_playing - lag(score_playing) OVER (PARTITION BY uuid, username ORDER BY move_number)
+               AS variance_score_playing,
+           time_remaining_seconds,
+           time_remaining_seconds / NULLIF(first_value(time_remaining_seconds) OVER (
+               PARTITION BY uuid, username, player_color_turn ORDER BY move_number), 0) AS prct_time_remaining
+    FROM perspective
+)"""
+
+CLASSIFIED = r"""
+graded AS (
+    SELECT *,
+           CASE WHEN is_playing_turn AND variance_score_playing IS NOT NULL THEN
+               CASE WHEN variance_score_playing <= -600 AND prev_score_playing > -200 AND score_playing < 200
+                        THEN 'Massive Blunder'
+                    WHEN variance_score_playing <= -250 AND prev_score_playing > -200 AND score_playing < 200
+                        THEN 'Blunder'
+                    WHEN variance_score_playing <= -100 THEN 'Mistake' END END AS miss_category_playing,
+           CASE WHEN NOT is_playing_turn AND variance_score_playing IS NOT NULL THEN
+               CASE WHEN variance_score_playing >= 600 AND prev_score_playing < 200 AND score_playing > -200
+                        THEN 'Massive Blunder'
+                    WHEN variance_score_playing >= 250 AND prev_score_playing < 200 AND score_playing > -200
+                        THEN 'Blunder'
+                    WHEN variance_score_playing >= 100 THEN 'Mistake' END END AS miss_category_opponent,
+           CASE WHEN abs(score_playing) <= 150 THEN 'Even' WHEN score_playing > 150 THEN 'Advantage'
+                WHEN score_playing < -150 THEN 'Disadvantage' END AS position_status_playing,
+           CASE WHEN abs(score_playing) <= 150 THEN 'Even' WHEN score_playing < -150 THEN 'Advantage'
+                WHEN score_playing > 150 THEN 'Disadvantage' END AS position_status_opponent,
+           CASE WHEN abs(prev_score_playing) <= 150 THEN 'Even' WHEN prev_score_playing > 150 THEN 'Advantage'
+                WHEN prev_score_playing < -150 THEN 'Disadvantage' END AS prev_position_status_playing,
+           CASE WHEN abs(prev_score_playing) <= 150 THEN 'Even' WHEN prev_score_playing < -150 THEN 'Advantage'
+                WHEN prev_score_playing > 150 THEN 'Disadvantage' END AS prev_position_status_opponent
+    FROM enriched
+),
+moves AS (
+    SELECT *,
+           CASE WHEN miss_category_playing IS NOT NULL THEN move_number END AS miss_move_number_playing,
+           CASE WHEN miss_category_playing = 'Massive Blunder' THEN move_number END
+               AS massive_blunder_move_number_playing,
+           CASE WHEN miss_category_opponent IS NOT NULL THEN move_number END AS miss_move_number_opponent,
+           CASE WHEN miss_category_playing IN ('Blunder', 'Massive Blunder') THEN
+               CASE WHEN prev_position_status_playing IN ('Even', 'Disadvantage') THEN 'Throw'
+                    WHEN prev_position_status_playing = 'Advantage' THEN 'Missed Opportunity' END
+           END AS miss_context_playing,
+           CASE WHEN miss_category_opponent IN ('Blunder', 'Massive Blunder') THEN
+               CASE WHEN prev_position_status_opponent IN ('Even', 'Disadvantage') THEN 'Throw'
+                    WHEN prev_position_status_opponent = 'Advantage' THEN 'Missed Opportunity' END
+           END AS miss_context_opponent
+    FROM graded
+)"""
+
+STATS = r"""
+stats AS (
+    SELECT uuid, username,
+           count(*) AS nb_moves,
+           count(*) FILTER (WHERE miss_category_playing IN ('Blunder', 'Massive Blunder'))
+               AS nb_blunder_massive_blunder_playing,
+           count(*) FILTER (WHERE miss_category_playing = 'Massive Blunder') AS nb_massive_blunder_playing,
+           count(*) FILTER (WHERE score_playing > 500) AS nb_moves_above_decisive_advantage,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 5 AND score_playing IS NOT NULL) AS score_playing_turn_5,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 10 AND score_playing IS NOT NULL) AS score_playing_turn_10,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 15 AND score_playing IS NOT NULL) AS score_playing_turn_15,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 20 AND score_playing IS NOT NULL) AS score_playing_turn_20,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 25 AND score_playing IS NOT NULL) AS score_playing_turn_25,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 30 AND score_playing IS NOT NULL) AS score_playing_turn_30,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 35 AND score_playing IS NOT NULL) AS score_playing_turn_35,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 40 AND score_playing IS NOT NULL) AS score_playing_turn_40,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 45 AND score_playing IS NOT NULL) AS score_playing_turn_45,
+           arg_max(score_playing, move_number) FILTER (WHERE move_number <= 50 AND score_playing IS NOT NULL) AS score_playing_turn_50,
+           string_agg(CAST(move_number AS VARCHAR), ', ' ORDER BY move_number)
+               FILTER (WHERE miss_category_playing = 'Massive Blunder') AS massive_blunder_move_number_playing,
+           min(prct_time_remaining) FILTER (WHERE miss_category_playing IN ('Blunder', 'Massive Blunder'))
+               AS first_blunder_massive_blunder_playing_prct_time_remaining,
+           min(prct_time_remaining) FILTER (WHERE miss_category_playing = 'Massive Blunder')
+               AS first_massive_blunder_playing_prct_time_remaining,
+           min(prct_time_remaining) FILTER (WHERE miss_category_playing = 'Massive Blunder'
+                                            AND miss_context_playing = 'Missed Opportunity')
+               AS first_missed_opp_massive_blunder_playing_prct_time_remaining,
+           min(prct_time_remaining) FILTER (WHERE miss_category_playing = 'Massive Blunder'
+                                            AND miss_context_playing = 'Throw')
+               AS first_throw_massive_blunder_playing_prct_time_remaining,
+           min(prct_time_remaining) FILTER (WHERE is_playing_turn AND move_number IN (14, 15))
+               AS prct_time_remaining_playing_early,
+           min(prct_time_remaining) FILTER (WHERE is_playing_turn AND move_number IN (34, 35))
+               AS prct_time_remaining_playing_mid,
+           min(prct_time_remaining) FILTER (WHERE is_playing_turn AND move_number IN (64, 65))
+               AS prct_time_remaining_playing_late,
+           quantile_cont(score_playing, 0.5) AS median_score_playing,
+           max(score_playing) AS max_score_playing, min(score_playing) AS min_score_playing,
+           stddev_samp(score_playing) AS std_score_playing,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Blunder') AS tb,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Blunder' AND game_phase = '1-Early Game') AS tb_e,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Blunder' AND game_phase = '2-Mid Game') AS tb_m,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Blunder' AND game_phase = '3-Late Game') AS tb_l,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Massive Blunder') AS tm,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Massive Blunder' AND game_phase = '1-Early Game') AS tm_e,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Massive Blunder' AND game_phase = '2-Mid Game') AS tm_m,
+           count(*) FILTER (WHERE miss_context_playing = 'Throw' AND miss_category_playing = 'Massive Blunder' AND game_phase = '3-Late Game') AS tm_l,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Blunder') AS mb,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Blunder' AND game_phase = '1-Early Game') AS mb_e,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Blunder' AND game_phase = '2-Mid Game') AS mb_m,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Blunder' AND game_phase = '3-Late Game') AS mb_l,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Massive Blunder') AS mm,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Massive Blunder' AND game_phase = '1-Early Game') AS mm_e,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Massive Blunder' AND game_phase = '2-Mid Game') AS mm_m,
+           count(*) FILTER (WHERE miss_context_playing = 'Missed Opportunity' AND miss_category_playing = 'Massive Blunder' AND game_phase = '3-Late Game') AS mm_l
+    FROM moves GROUP BY uuid, username
+),
+flags AS (
+    SELECT *,
+           CAST(tb > 0 AS INTEGER) AS has_throw_blunder_playing,
+           CAST(tb_e > 0 AS INTEGER) AS has_throw_blunder_playing_early,
+           CAST(tb_m > 0 AS INTEGER) AS has_throw_blunder_playing_mid,
+           CAST(tb_l > 0 AS INTEGER) AS has_throw_blunder_playing_late,
+           CAST(tm > 0 AS INTEGER) AS has_throw_massive_blunder_playing,
+           CAST(tm_e > 0 AS INTEGER) AS has_throw_massive_blunder_playing_early,
+           CAST(tm_m > 0 AS INTEGER) AS has_throw_massive_blunder_playing_mid,
+           CAST(tm_l > 0 AS INTEGER) AS has_throw_massive_blunder_playing_late,
+           CAST(mb > 0 AS INTEGER) AS has_missed_opportunity_blunder_playing,
+           CAST(mb_e > 0 AS INTEGER) AS has_missed_opportunity_blunder_playing_early,
+           CAST(mb_m > 0 AS INTEGER) AS has_missed_opportunity_blunder_playing_mid,
+           CAST(mb_l > 0 AS INTEGER) AS has_missed_opportunity_blunder_playing_late,
+           CAST(mm > 0 AS INTEGER) AS has_missed_opportunity_massive_blunder_playing,
+           CAST(mm_e > 0 AS INTEGER) AS has_missed_opportunity_massive_blunder_playing_early,
+           CAST(mm_m > 0 AS INTEGER) AS has_missed_opportunity_massive_blunder_playing_mid,
+           CAST(mm_l > 0 AS INTEGER) AS has_missed_opportunity_massive_blunder_playing_late
+    FROM stats
+)"""
+
+HIERARCHY = r"""
+book_names AS (SELECT uci, min(name) AS name FROM opening_book GROUP BY uci),
+book_lines AS (
+    SELECT uci, eco, name, string_split(uci, ' ') AS mv, len(string_split(uci, ' ')) AS depth,
+           row_number() OVER () AS line
+    FROM opening_book
+),
+line_prefixes AS (
+    SELECT line, k, array_to_string(mv[1:k], ' ') AS prefix
+    FROM (SELECT line, mv, unnest(range(1, least(depth, 10) + 1)) AS k FROM book_lines)
+),
+named_prefixes AS (
+    SELECT lp.line, lp.k, bn.name FROM line_prefixes lp JOIN book_names bn ON bn.uci = lp.prefix
+),
+hierarchy AS (
+    SELECT b.uci, b.eco, b.name, CAST(b.depth AS INTEGER) AS uci_moves_depth,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 1) AS uci_hierarchy_level_1_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 2) AS uci_hierarchy_level_2_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 3) AS uci_hierarchy_level_3_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 4) AS uci_hierarchy_level_4_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 5) AS uci_hierarchy_level_5_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 6) AS uci_hierarchy_level_6_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 7) AS uci_hierarchy_level_7_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 8) AS uci_hierarchy_level_8_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 9) AS uci_hierarchy_level_9_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 10) AS uci_hierarchy_level_10_name
+    FROM book_lines b
+)"""
+
+PREFIXES = r"""
+prefixes AS (
+    SELECT uuid, username,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 1) AS opener_1_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 2) AS opener_2_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 3) AS opener_3_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 4) AS opener_4_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 5) AS opener_5_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 6) AS opener_6_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 7) AS opener_7_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 8) AS opener_8_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 9) AS opener_9_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 10) AS opener_10_moves
+    FROM moves GROUP BY uuid, username
+)"""
+
+
+def _level_match(i: int) -> str:
+    """Level i: the deepest of the ten prefix matches that has a level-i name."""
+    joins = " ".join(
+        f"WHEN h{n}.uci_hierarchy_level_{i}_name IS NOT NULL THEN h{n}.uci_hierarchy_level_{i}_name"
+        for n in range(10, 0, -1))
+    return f"CASE {joins} END AS uci_hierarchy_level_{i}_name"
+
+
+MATCHED = (
+    "\nhier_by_uci AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uci ORDER BY name) AS rn "
+    "FROM hierarchy) WHERE rn = 1),\nmatched AS (\n    SELECT p.*, "
+    + ", ".join(_level_match(i) for i in range(1, 11))
+    + "\n    FROM prefixes p "
+    + " ".join(f"LEFT JOIN hier_by_uci h{n} ON h{n}.uci = p.opener_{n}_moves" for n in range(1, 11))
+    + "\n)"
+)
+
+PLAYERS = r"""
+players AS (SELECT username, max(timezone('UTC', log_timestamp)) AS log_timestamp FROM archive_games
+            WHERE username IS NOT NULL GROUP BY username),
+dim_players AS (
+    SELECT md5(p.username) AS players_sk, p.username,
+           coalesce((SELECT min(a.target_username) FROM username_aliases a
+                     WHERE lower(a.username) = lower(p.username)), p.username) AS username_global
+    FROM players p
+)"""
+
+OBT = r"""
+obt AS (
+    SELECT f.*, d.url, d.eco, d.end_time, d.time_class, d.time_control, d.playing_as, d.playing_rating,
+           d.playing_rating_range, d.opponent_rating, d.opponent_rating_range, d.playing_result,
+           m.uci_hierarchy_level_1_name, m.uci_hierarchy_level_2_name, m.uci_hierarchy_level_7_name,
+           m.opener_7_moves, dp.username_global, md5(f.uuid || '-' || f.username) AS games_sk,
+           CAST(d.playing_result = 'Win' AS INTEGER) AS is_win
+    FROM flags f
+    JOIN dim d ON d.uuid = f.uuid AND d.username = f.username
+    LEFT JOIN matched m ON m.uuid = f.uuid AND m.username = f.username
+    LEFT JOIN dim_players dp ON dp.username = f.username
+    WHERE d.playing_result IN ('Win', 'Lose')
+)"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts) + "\n"
+
+
+GAMES_CHAIN = (INGESTED, PROCESSABLE, DIM)
+PLY_CHAIN = GAMES_CHAIN + (CLOCKS, SCORES, ENRICHED, CLASSIFIED)
+STATS_CHAIN = PLY_CHAIN + (STATS,)
+OPENING_CHAIN = PLY_CHAIN + (HIERARCHY, PREFIXES, MATCHED)
+OBT_CHAIN = PLY_CHAIN + (STATS, HIERARCHY, PREFIXES, MATCHED, PLAYERS, OBT)
+
+FILTER_PROCESSABLE_SQL = _with(INGESTED, PROCESSABLE) + """
+SELECT uuid, username, rules, initial_setup, end_time, time_class, rated FROM processable"""
+
+FILTER_SCOPE_SQL = _with(INGESTED, SCOPED) + """
+SELECT uuid, username, rated, time_class, end_time FROM scoped"""
+
+DIM_GAMES_SQL = _with(*GAMES_CHAIN) + """
+SELECT games_sk, players_sk, uuid, username, url, eco, end_time, end_time_date, end_time_month, time_class,
+       time_control, playing_as, playing_result_detailed, playing_result, playing_rating, opponent_rating,
+       playing_rating_range, opponent_rating_range FROM dim"""
+
+EXTRACT_CLOCK_TIMES_SQL = _with(INGESTED, CLOCKS) + """
+SELECT uuid, move_number, time_remaining_seconds, time_remaining FROM clocks"""
+
+ENRICH_PLIES_SQL = _with(*GAMES_CHAIN, CLOCKS, SCORES, ENRICHED) + """
+SELECT * FROM enriched"""
+
+CLASSIFY_PLAYER_MISSES_SQL = _with(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, miss_category_playing, miss_move_number_playing,
+       massive_blunder_move_number_playing FROM moves"""
+
+CLASSIFY_OPPONENT_MISSES_SQL = _with(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, miss_category_opponent, miss_move_number_opponent FROM moves"""
+
+ADD_MISS_CONTEXT_SQL = _with(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, position_status_playing, position_status_opponent,
+       prev_position_status_playing, prev_position_status_opponent, miss_context_playing,
+       miss_context_opponent FROM moves"""
+
+GAME_MOVE_COUNTS_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, nb_moves, nb_blunder_massive_blunder_playing, nb_massive_blunder_playing,
+       nb_moves_above_decisive_advantage FROM stats"""
+
+GAME_SCORE_SNAPSHOTS_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, score_playing_turn_5, score_playing_turn_10, score_playing_turn_15,
+       score_playing_turn_20, score_playing_turn_25, score_playing_turn_30, score_playing_turn_35,
+       score_playing_turn_40, score_playing_turn_45, score_playing_turn_50 FROM stats"""
+
+GAME_MASSIVE_BLUNDER_LIST_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, massive_blunder_move_number_playing FROM stats"""
+
+GAME_CLOCK_AT_BLUNDER_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, first_blunder_massive_blunder_playing_prct_time_remaining,
+       first_massive_blunder_playing_prct_time_remaining,
+       first_missed_opp_massive_blunder_playing_prct_time_remaining,
+       first_throw_massive_blunder_playing_prct_time_remaining FROM stats"""
+
+GAME_CLOCK_AT_PHASE_END_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, prct_time_remaining_playing_early, prct_time_remaining_playing_mid,
+       prct_time_remaining_playing_late FROM stats"""
+
+GAME_SCORE_SUMMARY_SQL = _with(*STATS_CHAIN) + """
+SELECT uuid, username, median_score_playing, max_score_playing, min_score_playing, std_score_playing,
+       CASE WHEN max_score_playing < 300 THEN '0-300' WHEN max_score_playing < 500 THEN '300-500'
+            ELSE '500+' END AS max_score_playing_range,
+       CASE WHEN max_score_playing > 500 THEN 'Decisive advantage' ELSE 'No decisive advantage' END
+           AS max_score_playing_type
+FROM stats"""
+
+FLAG_COLUMNS = """has_throw_blunder_playing, has_throw_blunder_playing_early, has_throw_blunder_playing_mid,
+       has_throw_blunder_playing_late, has_throw_massive_blunder_playing, has_throw_massive_blunder_playing_early,
+       has_throw_massive_blunder_playing_mid, has_throw_massive_blunder_playing_late,
+       has_missed_opportunity_blunder_playing, has_missed_opportunity_blunder_playing_early,
+       has_missed_opportunity_blunder_playing_mid, has_missed_opportunity_blunder_playing_late,
+       has_missed_opportunity_massive_blunder_playing, has_missed_opportunity_massive_blunder_playing_early,
+       has_missed_opportunity_massive_blunder_playing_mid, has_missed_opportunity_massive_blunder_playing_late"""
+
+ADD_MISS_FLAGS_SQL = _with(*STATS_CHAIN) + f"""
+SELECT uuid, username, {FLAG_COLUMNS} FROM flags"""
+
+BUILD_OPENING_HIERARCHY_SQL = _with(HIERARCHY) + """
+SELECT * FROM hierarchy"""
+
+GAME_OPENING_PREFIXES_SQL = _with(*PLY_CHAIN, PREFIXES) + """
+SELECT * FROM prefixes"""
+
+MATCH_GAME_OPENINGS_SQL = _with(*OPENING_CHAIN) + """
+SELECT uuid, username, uci_hierarchy_level_1_name, uci_hierarchy_level_2_name, uci_hierarchy_level_3_name,
+       uci_hierarchy_level_4_name, uci_hierarchy_level_5_name, uci_hierarchy_level_6_name,
+       uci_hierarchy_level_7_name, uci_hierarchy_level_8_name, uci_hierarchy_level_9_name,
+       uci_hierarchy_level_10_name FROM matched"""
+
+PLAYERS_LAST_SEEN_SQL = _with(PLAYERS) + """
+SELECT username, log_timestamp FROM players"""
+
+DIM_PLAYERS_SQL = _with(PLAYERS) + """
+SELECT players_sk, username, username_global FROM dim_players"""
+
+LIST_ARCHIVES_SQL = """
+WITH latest AS (
+    SELECT * FROM archive_listings l
+    WHERE fetched_at = (SELECT max(fetched_at) FROM archive_listings m WHERE m.username = l.username)
+)
+SELECT DISTINCT username, url AS archive_url, right(url, 7) AS month
+FROM (SELECT username, unnest(archives) AS url FROM latest) WHERE url IS NOT NULL"""
+
+PENDING_GAMES_SQL = _with(INGESTED, PROCESSABLE) + """
+SELECT uuid, max(pgn) AS pgn, max(end_time) AS end_time
+FROM processable
+WHERE uuid NOT IN (SELECT uuid FROM scored_plies)
+GROUP BY uuid
+ORDER BY end_time DESC, uuid
+LIMIT 100"""
+
+CHECK_MOVE_NUMBERS_SQL = _with(*GAMES_CHAIN, CLOCKS) + """
+SELECT uuid, min_scored, max_scored, min_clock, max_clock FROM (
+    SELECT g.uuid,
+           coalesce((SELECT min(move_number) FROM scored_plies s WHERE s.uuid = g.uuid), 0) AS min_scored,
+           coalesce((SELECT max(move_number) FROM scored_plies s WHERE s.uuid = g.uuid), 0) AS max_scored,
+           coalesce((SELECT min(move_number) FROM clocks c WHERE c.uuid = g.uuid), 0) AS min_clock,
+           coalesce((SELECT max(move_number) FROM clocks c WHERE c.uuid = g.uuid), 0) AS max_clock
+    FROM (SELECT DISTINCT uuid FROM dim) g)
+WHERE min_scored <> min_clock OR max_scored <> max_clock"""
+
+CHECK_SCORING_COMPLETE_SQL = _with(*GAMES_CHAIN) + r"""
+, expected AS (
+    SELECT g.uuid,
+           coalesce(list_max(list_transform(regexp_extract_all(t.pgn, '(\d+)\. ', 1), lambda x: CAST(x AS BIGINT))), 0)
+         + coalesce(list_max(list_transform(regexp_extract_all(t.pgn, '(\d+)\.\.\. ', 1), lambda x: CAST(x AS BIGINT))), 0)
+           AS expected_plies
+    FROM (SELECT DISTINCT uuid FROM dim) g LEFT JOIN (SELECT uuid, max(pgn) AS pgn FROM ingested GROUP BY uuid) t
+      ON t.uuid = g.uuid
+)
+SELECT e.uuid, e.expected_plies, coalesce(n.c, 0) AS scored_rows
+FROM expected e LEFT JOIN (SELECT uuid, count(*) AS c FROM scored_plies GROUP BY uuid) n ON n.uuid = e.uuid
+WHERE e.expected_plies <> coalesce(n.c, 0)"""
+
+PLAYER_AGGREGATES_SQL = _with(*OBT_CHAIN) + f"""
+SELECT username_global, count(*) AS n_games,
+       {", ".join(f"avg({c.strip()}) AS {c.strip()}" for c in FLAG_COLUMNS.split(","))},
+       quantile_cont(prct_time_remaining_playing_early, 0.5) AS prct_time_remaining_playing_early,
+       quantile_cont(prct_time_remaining_playing_mid, 0.5) AS prct_time_remaining_playing_mid,
+       quantile_cont(prct_time_remaining_playing_late, 0.5) AS prct_time_remaining_playing_late,
+       quantile_cont(first_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_massive_blunder_playing_prct_time_remaining,
+       quantile_cont(first_throw_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_throw_massive_blunder_playing_prct_time_remaining,
+       quantile_cont(first_missed_opp_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_missed_opp_massive_blunder_playing_prct_time_remaining
+FROM obt GROUP BY username_global HAVING count(*) >= 10"""
+
+RECENT = """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY username_global ORDER BY end_time DESC NULLS LAST, games_sk)
+        AS recent_rank FROM obt
+)"""
+
+RECENT_GAMES_SQL = _with(*OBT_CHAIN) + RECENT + """
+SELECT games_sk, username_global, end_time, recent_rank FROM ranked WHERE recent_rank <= 30"""
+
+SUMMARY_KPIS_SQL = _with(*OBT_CHAIN) + RECENT + """
+SELECT username_global, playing_as, count(*) AS total_games,
+       100.0 * sum(is_win) / count(*) AS win_rate_overall,
+       count(*) FILTER (WHERE recent_rank <= 30) AS total_recent_games,
+       coalesce(100.0 * sum(is_win) FILTER (WHERE recent_rank <= 30)
+                / nullif(count(*) FILTER (WHERE recent_rank <= 30), 0), 0) AS win_rate_recent,
+       coalesce(100.0 * sum(is_win) FILTER (WHERE recent_rank <= 30)
+                / nullif(count(*) FILTER (WHERE recent_rank <= 30), 0), 0) - 100.0 * sum(is_win) / count(*)
+           AS delta_vs_overall
+FROM ranked GROUP BY username_global, playing_as"""
+
+OPENING_WIN_RATES_SQL = _with(*OBT_CHAIN) + """
+SELECT username_global, playing_as, uci_hierarchy_level_1_name, uci_hierarchy_level_2_name,
+       uci_hierarchy_level_7_name, opener_7_moves, count(*) AS total_games, sum(is_win) AS wins,
+       sum(is_win) / count(*) AS winrate
+FROM obt
+WHERE uci_hierarchy_level_1_name IS NOT NULL AND uci_hierarchy_level_2_name IS NOT NULL
+  AND uci_hierarchy_level_7_name IS NOT NULL AND opener_7_moves IS NOT NULL
+GROUP BY ALL"""
+
+RATING_BOUNDS_SQL = _with(*OBT_CHAIN) + """
+SELECT CAST(CASE WHEN lo IS NULL THEN 100 ELSE greatest(100, lo) END AS BIGINT) AS rating_low,
+       CAST(CASE WHEN hi IS NULL THEN 2000 ELSE least(2000, hi) END AS BIGINT) AS rating_high
+FROM (SELECT min(least(coalesce(playing_rating, opponent_rating), coalesce(opponent_rating, playing_rating))) AS lo,
+             max(greatest(coalesce(playing_rating, opponent_rating), coalesce(opponent_rating, playing_rating))) AS hi
+      FROM obt)"""

@@ -128,8 +128,15 @@ def filter_scope(spark: SparkSession, root: str) -> DataFrame:
     return games_ops.filter_scope(_marts(spark, root).raw_games, AS_OF)
 
 
+DIM_GAMES_COLUMNS = ["games_sk", "players_sk", "uuid", "username", "url", "eco", "end_time", "end_time_date",
+                     "end_time_month", "time_class", "time_control", "playing_as", "playing_result_detailed",
+                     "playing_result", "playing_rating", "opponent_rating", "playing_rating_range",
+                     "opponent_rating_range"]
+
+
 def dim_games(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).dim_games
+    """The game dimension's key, calendar, result and rating columns."""
+    return _marts(spark, root).dim_games.select(*DIM_GAMES_COLUMNS)
 
 
 def enrich_plies(spark: SparkSession, root: str) -> DataFrame:
