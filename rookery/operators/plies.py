@@ -21,7 +21,7 @@ from ..functions.pgn import clock_seconds, clock_texts, move_tokens
 
 def game_texts(raw_games: DataFrame) -> DataFrame:
     """One ``(uuid, pgn)`` per game: both views share the text; if they differ the greatest is used."""
-    return raw_games.select("uuid", "pgn").repartition("uuid").groupBy("uuid").agg(F.max("pgn").alias("pgn"))
+    return raw_games.select("uuid", "pgn").groupBy("uuid").agg(F.max("pgn").alias("pgn"))
 
 
 def extract_clock_times(texts: DataFrame) -> DataFrame:

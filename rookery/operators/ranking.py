@@ -29,6 +29,13 @@ from ..config import DEFAULT, Params
 from ..session import checkpoint_dir
 
 
+def needs_distributed(df: DataFrame, keys: list[str], params: Params) -> bool:
+    """Whether some group may exceed ``params.group_rows`` rows."""
+    if params.row_bound is not None and params.row_bound <= params.group_rows:
+        return False
+    return largest_group(df, keys) > params.group_rows
+
+
 def largest_group(df: DataFrame, keys: list[str]) -> int:
     if not keys:
         return df.count()
@@ -73,7 +80,7 @@ def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str =
     NULL key values form their own group.
     """
     if distributed is None:
-        distributed = largest_group(df, keys) > params.group_rows
+        distributed = needs_distributed(df, keys, params)
     if not distributed:
         w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(*order)
         return df.withColumn(name, F.row_number().over(w))
@@ -99,7 +106,7 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     """
     data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     if distributed is None:
-        distributed = largest_group(data, keys) > params.group_rows
+        distributed = needs_distributed(data, keys, params)
     if not distributed:
         aggs = [F.percentile("_v", F.lit(p)).alias(col) for col, p in probs.items()]
         if count_name:

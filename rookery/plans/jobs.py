@@ -12,6 +12,7 @@ they wrote, read back.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,9 @@ ARCHIVE_START, ARCHIVE_END = "2025/01", "2026/12"
 
 
 def _marts(spark: SparkSession, root: str) -> Marts:
-    return Marts.from_root(spark, root, AS_OF, DEFAULT)
+    """The marts over ``root``; the raw row count (read from Parquet footers) bounds every group."""
+    raw = RawTables.read(spark, root)
+    return Marts(raw, AS_OF, replace(DEFAULT, row_bound=raw.archive_rows.count()))
 
 
 def _keys_of(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -268,6 +271,11 @@ def _obt(spark: SparkSession, root: str) -> DataFrame:
     return _marts(spark, root).obt_flags
 
 
+def _report(spark: SparkSession, root: str):
+    m = _marts(spark, root)
+    return m.obt_flags, m.params
+
+
 def apply_selections(spark: SparkSession, root: str) -> DataFrame:
     rows = an.apply_selections(_obt(spark, root), {"time_class": "blitz", "playing_as": "White",
                                                    "playing_result": "All"}, COHORT_RATINGS)
@@ -279,7 +287,8 @@ def recent_games(spark: SparkSession, root: str) -> DataFrame:
 
 
 def player_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    return an.player_aggregates(_obt(spark, root), min_games=MIN_GAMES)
+    obt, params = _report(spark, root)
+    return an.player_aggregates(obt, min_games=MIN_GAMES, params=params)
 
 
 def peer_game_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +296,8 @@ def peer_game_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_all_vs_recent(spark: SparkSession, root: str) -> DataFrame:
-    return an.metric_all_vs_recent(_obt(spark, root), "is_win", "mean", LAST_N, "playing_as")
+    obt, params = _report(spark, root)
+    return an.metric_all_vs_recent(obt, "is_win", "mean", LAST_N, "playing_as", params)
 
 
 def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -295,11 +305,14 @@ def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def peer_metric_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return an.peer_metric_distribution(an.player_aggregates(_obt(spark, root), min_games=MIN_GAMES))
+    obt, params = _report(spark, root)
+    return an.peer_metric_distribution(an.player_aggregates(obt, min_games=MIN_GAMES, params=params),
+                                       params=params)
 
 
 def player_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    return an.player_benchmark(_obt(spark, root), COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES)
+    obt, params = _report(spark, root)
+    return an.player_benchmark(obt, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES, params=params)
 
 
 def opening_win_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -310,33 +323,39 @@ def opening_win_rate_tree(spark: SparkSession, root: str) -> DataFrame:
     return an.opening_win_rate_tree(_obt(spark, root), OPENING_PATH)
 
 
-def _distribution(spark: SparkSession, root: str) -> DataFrame:
-    return an.opening_score_distribution(_obt(spark, root), "uci_hierarchy_level_2_name", MIN_GAMES)
+def _distribution(spark: SparkSession, root: str):
+    obt, params = _report(spark, root)
+    return an.opening_score_distribution(obt, "uci_hierarchy_level_2_name", MIN_GAMES, params), params
 
 
 def opening_score_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return _distribution(spark, root)
+    return _distribution(spark, root)[0]
 
 
 def opening_score_progression(spark: SparkSession, root: str) -> DataFrame:
-    return an.opening_score_progression(_distribution(spark, root))
+    dist, params = _distribution(spark, root)
+    return an.opening_score_progression(dist, params)
 
 
 def opening_score_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return an.opening_score_quartiles(_distribution(spark, root))
+    dist, params = _distribution(spark, root)
+    return an.opening_score_quartiles(dist, params)
 
 
 def rank_openings(spark: SparkSession, root: str) -> DataFrame:
-    return an.rank_openings(_distribution(spark, root))
+    dist, params = _distribution(spark, root)
+    return an.rank_openings(dist, params)
 
 
 def list_games(spark: SparkSession, root: str) -> DataFrame:
-    return an.list_games(_obt(spark, root), {"time_class": "blitz", "playing_as": "White"},
-                         "uci_hierarchy_level_1_name")
+    obt, params = _report(spark, root)
+    return an.list_games(obt, {"time_class": "blitz", "playing_as": "White"}, "uci_hierarchy_level_1_name",
+                         params=params)
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
-    return an.facet_options(_obt(spark, root))
+    obt, params = _report(spark, root)
+    return an.facet_options(obt, params=params)
 
 
 def rating_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -346,7 +365,8 @@ def rating_bounds(spark: SparkSession, root: str) -> DataFrame:
 def player_report(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
     """The dashboard's three sections for one player (default: the most active in the cohort)."""
     from .report import player_report as build
-    return build(_obt(spark, root), player, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES)
+    obt, params = _report(spark, root)
+    return build(obt, player, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES, params)
 
 
 # ---------------------------------------------------------------- quality

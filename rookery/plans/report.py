@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import OPENING_PATH
+from ..config import DEFAULT, OPENING_PATH, Params
 from ..operators import analytics as an
 
 REPORT_COLUMNS = ["section", "username_global", "playing_as", "item", "value", "value_recent", "n_games",
@@ -28,7 +28,7 @@ def _pad(df: DataFrame) -> DataFrame:
 
 
 def player_report(obt: DataFrame, player: str | None, selections: dict, rating_range, last_n: int,
-                  min_games: int) -> DataFrame:
+                  min_games: int, params: Params = DEFAULT) -> DataFrame:
     """Headline, benchmark and opening sections for ``player`` (default: most games in the cohort)."""
     cohort = an.apply_selections(obt, selections, rating_range)
     if player is None:
@@ -41,7 +41,7 @@ def player_report(obt: DataFrame, player: str | None, selections: dict, rating_r
         F.lit("headline").alias("section"), an.PLAYER, "playing_as", F.lit("win_rate").alias("item"),
         F.col("win_rate_overall").alias("value"), F.col("win_rate_recent").alias("value_recent"),
         F.col("total_games").alias("n_games"))
-    bench = an.player_benchmark(obt, selections, rating_range, last_n, min_games).join(who, an.PLAYER, "left_semi")
+    bench = an.player_benchmark(obt, selections, rating_range, last_n, min_games, params=params).join(who, an.PLAYER, "left_semi")
     bench = bench.select(F.lit("benchmark").alias("section"), an.PLAYER, F.col("metric").alias("item"),
                          F.col("value_all").alias("value"), F.col("value_specific").alias("value_recent"),
                          "peer_min", "peer_q1", "peer_median", "peer_q3", "peer_max")

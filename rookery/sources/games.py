@@ -8,7 +8,7 @@ later load with filled-in fields, replaces the row: the latest load wins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,17 +99,15 @@ def flatten_games(games: DataFrame) -> DataFrame:
 def latest_per_key(flat: DataFrame) -> DataFrame:
     """One row per ``(uuid, username)``: the latest load, then the greatest pgn (NULL lowest).
 
-    Rows are hashed on ``uuid`` first, so that both views of a game and its
-    plies and clocks land in the same partition downstream; the pick is a
-    ``max_by`` aggregate, which combines repeated loads before the shuffle.
+    Rows are hashed on ``uuid`` once, so that both views of a game and its
+    plies and clocks share a partition downstream; the pick is a
+    ``row_number`` over that partitioning, which lets Catalyst prune the
+    columns a consumer does not read (``tcn``, ``fen``, ...) from the scan.
     """
-    rest = [c for c in RAW_GAME_COLUMNS]
-    keyed = flat.filter(F.col("uuid").isNotNull() & F.col("username").isNotNull())
-    keyed = keyed.repartition("uuid")
-    order = F.struct(F.col("log_timestamp"), F.col("pgn").isNotNull(), F.col("pgn"))
-    picked = keyed.groupBy("uuid", "username").agg(
-        F.max_by(F.struct(*[F.col(c) for c in rest if c not in ("uuid", "username")]), order).alias("r"))
-    return picked.select("uuid", "username", "r.*").select(*RAW_GAME_COLUMNS)
+    keyed = flat.filter(F.col("uuid").isNotNull() & F.col("username").isNotNull()).repartition("uuid")
+    w = Window.partitionBy("uuid", "username").orderBy(
+        F.col("log_timestamp").desc_nulls_last(), F.col("pgn").desc_nulls_last())
+    return keyed.withColumn("_pick", F.row_number().over(w)).filter(F.col("_pick") == 1).select(*RAW_GAME_COLUMNS)
 
 
 def ingest_game_archives(archive_rows: DataFrame) -> DataFrame:
