@@ -51,14 +51,16 @@ def latest_scores(scored: DataFrame) -> DataFrame:
     return picked.select("uuid", "move_number", "r.move", "r.score_white", "r.log_timestamp")
 
 
-def enrich_plies(games: DataFrame, scores: DataFrame, clocks: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def enrich_plies(games: DataFrame, scores: DataFrame, clocks: DataFrame, params: Params = DEFAULT,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Join scoped game views to their scored plies and clocks and derive the ply's perspective.
 
     ``games`` needs ``uuid, username, playing_as``; ``scores`` one row per ply
     (see ``latest_scores``); ``clocks`` the output of ``extract_clock_times``.
     Plies lacking a score or a clock row are dropped; ``lag`` then spans the gap.
+    Columns named in ``carry`` are copied from the game rows.
     """
-    g = games.select("uuid", "username", "playing_as").repartition("uuid")
+    g = games.select("uuid", "username", "playing_as", *carry)
     s = scores.select("uuid", "move_number", "move", "score_white")
     c = clocks.select("uuid", "move_number", "time_remaining_seconds")
     plies = s.join(c, ["uuid", "move_number"], "inner")
@@ -89,7 +91,7 @@ def enrich_plies(games: DataFrame, scores: DataFrame, clocks: DataFrame, params:
     return j.select(
         "uuid", "username", "move_number", "move", "score_white", "player_color_turn", "game_phase",
         "is_playing_turn", "playing_turn_name", "score_playing", "prev_score_playing", "variance_score_playing",
-        "time_remaining_seconds", "prct_time_remaining", "playing_as",
+        "time_remaining_seconds", "prct_time_remaining", "playing_as", *carry,
     )
 
 
@@ -136,12 +138,12 @@ FCT_GAME_MOVES_COLUMNS = [
 
 
 def fct_game_moves(dim: DataFrame, scores: DataFrame, clocks: DataFrame, as_of: datetime = DEFAULT_AS_OF,
-                   params: Params = DEFAULT) -> DataFrame:
+                   params: Params = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Move fact: every classified ply of every game view of the game dimension."""
-    plies = classify_misses(enrich_plies(dim, scores, clocks, params), params)
+    plies = classify_misses(enrich_plies(dim, scores, clocks, params, carry), params)
     plies = plies.withColumns({
         "games_sk": surrogate_key("uuid", "username"),
         "players_sk": surrogate_key("username"),
         "run_timestamp": F.lit(as_of).cast("timestamp"),
     })
-    return plies.select(*FCT_GAME_MOVES_COLUMNS)
+    return plies.select(*FCT_GAME_MOVES_COLUMNS, *carry)

@@ -18,17 +18,22 @@ so the write never reads the files it replaces.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_AS_OF, Params
+from ..operators import obt as obt_ops
+from ..operators import openings as open_ops
 from ..operators import players as player_ops
 from ..operators import plies as ply_ops
 from ..operators import quality as q
+from ..operators import stats as stats_ops
 from ..operators.games import filter_processable
 from ..sources.games import RAW_GAME_COLUMNS, flatten_games, merge_games
-from ..sources.tables import append_rows, read_table, table_exists, write_table
+from ..sources.tables import (append_rows, read_table, read_written, replace_partitions, table_exists,
+                              write_table)
 from .marts import Marts, RawTables
 
 CLOCK_TABLE = "players_games_times"
@@ -88,54 +93,85 @@ def append_clock_batch(raw_games: DataFrame, root: str, as_of: datetime, name: s
     return n
 
 
-def merge_players(new_rows: DataFrame, root: str, name: str = "players") -> DataFrame:
-    """Upsert players seen in rows logged after the table's latest ``log_timestamp``."""
+def merge_players(new_rows: DataFrame, root: str, name: str = "players", after_high_water: bool = True) -> DataFrame:
+    """Upsert players seen in new rows; by default only rows logged after the table's latest
+    ``log_timestamp`` are read (pass ``after_high_water=False`` when batches may arrive out of order)."""
     spark = new_rows.sparkSession
     mark = high_water(spark, root, name, "log_timestamp")
-    rows = new_rows if mark is None else new_rows.filter(F.col("log_timestamp") > F.lit(mark))
+    rows = new_rows if mark is None or not after_high_water else new_rows.filter(F.col("log_timestamp") > F.lit(mark))
     existing = read_table(spark, root, name) if mark is not None or table_exists(spark, root, name) else None
     merged = player_ops.merge_players(existing, rows).checkpoint(eager=True)
     write_table(merged, root, name, "overwrite")
     return read_table(spark, root, name)
 
 
-def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABLE) -> DataFrame:
-    """Merge landed archive rows into the raw games table: per (uuid, username) the later load wins."""
+# Every per-game table is partitioned by the game's end month, so a refresh replaces only the months it touched.
+MONTH = "end_month"
+
+
+def end_month(col: str = "end_time"):
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("unknown"))
+
+
+def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABLE) -> list[str]:
+    """Merge landed archive rows into the raw games table: per (uuid, username) the later load wins.
+
+    Only the end-month partitions that the batch touches are read, merged and
+    replaced; the merged rows are checkpointed first, so the write never reads
+    the files it replaces. Returns the touched months (a short list).
+    """
     spark = batch_rows.sparkSession
-    existing = read_table(spark, root, name) if table_exists(spark, root, name) else None
-    merged = merge_games(existing, flatten_games(batch_rows)).checkpoint(eager=True)
-    write_table(merged, root, name, "overwrite")
-    return read_table(spark, root, name)
+    flat = flatten_games(batch_rows)
+    months = [r[0] for r in flat.select(end_month().alias(MONTH)).distinct().collect()]
+    existing = None
+    if table_exists(spark, root, name):
+        existing = read_table(spark, root, name).filter(F.col(MONTH).isin(months)).select(*RAW_GAME_COLUMNS)
+    merged = merge_games(existing, flat).withColumn(MONTH, end_month()).checkpoint(eager=True)
+    replace_partitions(merged, root, name, MONTH)
+    return months
 
 
 MART_TABLES = ("dim_games", "fct_game_moves", "fct_games_stats", "dim_games_openings", "dim_players",
                "obt_games_stats_filtered")
 
 
-def write_marts(marts: Marts, root: str) -> dict[str, DataFrame]:
-    """Write every mart, each read back from storage before the next stage uses it."""
-    spark = marts.raw.archive_rows.sparkSession
-    write_table(marts.dim_games, root, "dim_games")
-    dim = read_table(spark, root, "dim_games")
-    fm = ply_ops.fct_game_moves(dim, marts.scores, marts.clocks, marts.as_of, marts.params)
-    write_table(fm, root, "fct_game_moves")
-    moves = read_table(spark, root, "fct_game_moves")
-    from ..operators import obt as obt_ops
-    from ..operators import openings as open_ops
-    from ..operators import stats as stats_ops
-    write_table(stats_ops.fct_games_stats(moves, marts.params), root, "fct_games_stats")
+def _months_of(df: DataFrame, months: list[str] | None) -> DataFrame:
+    return df if months is None else df.filter(F.col(MONTH).isin(months))
+
+
+def _write(df: DataFrame, root: str, name: str, months: list[str] | None) -> None:
+    if months is None:
+        write_table(df, root, name, "overwrite", partition_by=[MONTH])
+    else:
+        replace_partitions(df, root, name, MONTH)
+
+
+def write_marts(marts: Marts, root: str, months: list[str] | None = None) -> dict[str, DataFrame]:
+    """Write every mart partitioned by end month, each read back before the next stage uses it.
+
+    With ``months`` only those partitions are recomputed and replaced (the
+    raw games given to ``marts`` must cover them); otherwise all are rewritten.
+    """
+    def put(df: DataFrame, name: str) -> DataFrame:
+        _write(df, root, name, months)
+        return _months_of(read_written(df, root, name), months)
+
+    dim = put(marts.dim_games.withColumn(MONTH, end_month()), "dim_games")
+    moves = put(ply_ops.fct_game_moves(dim, marts.scores, marts.clocks, marts.as_of, marts.params, carry=(MONTH,)),
+                "fct_game_moves")
+    view_months = dim.select("uuid", "username", MONTH)
+    stats = put(stats_ops.fct_games_stats(moves, marts.params).join(view_months, ["uuid", "username"]),
+                "fct_games_stats")
     write_table(marts.hierarchy, root, "int_openings_hierarchy")
-    hier = read_table(spark, root, "int_openings_hierarchy")
-    write_table(open_ops.dim_games_openings(moves, hier, marts.as_of, marts.params.opening_levels, marts.params),
-                root, "dim_games_openings")
+    hier = read_written(marts.hierarchy, root, "int_openings_hierarchy")
+    opened = open_ops.dim_games_openings(moves, hier, marts.as_of, marts.params.opening_levels, marts.params)
+    opened = put(opened.join(view_months, ["uuid", "username"]), "dim_games_openings")
     write_table(marts.dim_players, root, "dim_players")
-    t = {n: read_table(spark, root, n) for n in ("dim_games", "fct_game_moves", "fct_games_stats",
-                                                  "dim_games_openings", "dim_players")}
-    obt = obt_ops.build_obt(t["fct_games_stats"], t["dim_games_openings"], t["dim_games"], t["dim_players"],
-                            marts.params)
-    write_table(obt.orderBy(F.col("end_time").desc()), root, "obt_games_stats_filtered")
-    t["obt_games_stats_filtered"] = read_table(spark, root, "obt_games_stats_filtered")
-    return t
+    players = read_written(marts.dim_players, root, "dim_players")
+    obt = obt_ops.build_obt(stats, opened, dim, players, marts.params)
+    obt = put(obt.withColumn(MONTH, end_month()), "obt_games_stats_filtered")
+    return {"dim_games": dim, "fct_game_moves": moves, "fct_games_stats": stats, "dim_games_openings": opened,
+            "dim_players": players, "obt_games_stats_filtered": obt}
 
 
 def run_quality(marts_tables: dict[str, DataFrame], book: DataFrame, scored: DataFrame, clocks: DataFrame,
@@ -165,7 +201,7 @@ def full_refresh(raw: RawTables, root: str, as_of: datetime = DEFAULT_AS_OF, par
     """
     spark = raw.archive_rows.sparkSession
     marts = Marts(raw, as_of, params)
-    write_table(marts.raw_games, root, RAW_GAMES_TABLE)
+    write_table(marts.raw_games.withColumn(MONTH, end_month()), root, RAW_GAMES_TABLE, partition_by=[MONTH])
     games = read_table(spark, root, RAW_GAMES_TABLE)
     texts = ply_ops.game_texts(games)
     write_table(ply_ops.extract_clock_times(texts).withColumn("log_timestamp", F.lit(as_of).cast("timestamp")),
@@ -178,7 +214,6 @@ def full_refresh(raw: RawTables, root: str, as_of: datetime = DEFAULT_AS_OF, par
     write_table(report, root, "quality_report")
     counts = [read_table(spark, root, n).select(F.lit(n).alias("table_name"))
               for n in (RAW_GAMES_TABLE, CLOCK_TABLE, *MART_TABLES, "int_openings_hierarchy", "quality_report")]
-    from functools import reduce
     return (reduce(lambda a, b: a.unionByName(b), counts)
             .groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
 

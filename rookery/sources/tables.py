@@ -45,3 +45,14 @@ def write_if_absent(df: DataFrame, root: str, name: str) -> bool:
         return False
     df.write.mode("errorifexists").parquet(table_path(root, name))
     return True
+
+
+def replace_partitions(df: DataFrame, root: str, name: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, replacing only the partitions it has rows for."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(table_path(root, name)))
+
+
+def read_written(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Read back a table just written from ``df`` with ``df``'s schema, so an empty write reads as empty."""
+    return df.sparkSession.read.schema(df.schema).parquet(table_path(root, name))
