@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, OPENING_PATH, PLAYER_METRICS, Params
 from .obt import add_result_flags
 from .ranking import exact_percentiles, row_numbers, top_n_per_group
+from ..sql import with_ctes
+from .obt import OBT_CHAIN
+from .stats import FLAG_COLUMNS
 
 PLAYER = "username_global"
 
@@ -320,3 +323,57 @@ def rating_bounds(obt: DataFrame, floor: int = 100, ceiling: int = 2000) -> Data
         .cast("long").alias("rating_low"),
         F.when(F.col("_hi").isNull(), F.lit(ceiling)).otherwise(F.least(F.lit(ceiling), F.col("_hi")))
         .cast("long").alias("rating_high"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+PLAYER_AGGREGATES_SQL = with_ctes(*OBT_CHAIN) + f"""
+SELECT username_global, count(*) AS n_games,
+       {", ".join(f"avg({c.strip()}) AS {c.strip()}" for c in FLAG_COLUMNS.split(","))},
+       quantile_cont(prct_time_remaining_playing_early, 0.5) AS prct_time_remaining_playing_early,
+       quantile_cont(prct_time_remaining_playing_mid, 0.5) AS prct_time_remaining_playing_mid,
+       quantile_cont(prct_time_remaining_playing_late, 0.5) AS prct_time_remaining_playing_late,
+       quantile_cont(first_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_massive_blunder_playing_prct_time_remaining,
+       quantile_cont(first_throw_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_throw_massive_blunder_playing_prct_time_remaining,
+       quantile_cont(first_missed_opp_massive_blunder_playing_prct_time_remaining, 0.5)
+           AS first_missed_opp_massive_blunder_playing_prct_time_remaining
+FROM obt GROUP BY username_global HAVING count(*) >= 10"""
+
+RECENT = """
+, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY username_global ORDER BY end_time DESC NULLS LAST, games_sk)
+        AS recent_rank FROM obt
+)"""
+
+RECENT_GAMES_SQL = with_ctes(*OBT_CHAIN) + RECENT + """
+SELECT games_sk, username_global, end_time, recent_rank FROM ranked WHERE recent_rank <= 30"""
+
+SUMMARY_KPIS_SQL = with_ctes(*OBT_CHAIN) + RECENT + """
+SELECT username_global, playing_as, count(*) AS total_games,
+       100.0 * sum(is_win) / count(*) AS win_rate_overall,
+       count(*) FILTER (WHERE recent_rank <= 30) AS total_recent_games,
+       coalesce(100.0 * sum(is_win) FILTER (WHERE recent_rank <= 30)
+                / nullif(count(*) FILTER (WHERE recent_rank <= 30), 0), 0) AS win_rate_recent,
+       coalesce(100.0 * sum(is_win) FILTER (WHERE recent_rank <= 30)
+                / nullif(count(*) FILTER (WHERE recent_rank <= 30), 0), 0) - 100.0 * sum(is_win) / count(*)
+           AS delta_vs_overall
+FROM ranked GROUP BY username_global, playing_as"""
+
+OPENING_WIN_RATES_SQL = with_ctes(*OBT_CHAIN) + """
+SELECT username_global, playing_as, uci_hierarchy_level_1_name, uci_hierarchy_level_2_name,
+       uci_hierarchy_level_7_name, opener_7_moves, count(*) AS total_games, sum(is_win) AS wins,
+       sum(is_win) / count(*) AS winrate
+FROM obt
+WHERE uci_hierarchy_level_1_name IS NOT NULL AND uci_hierarchy_level_2_name IS NOT NULL
+  AND uci_hierarchy_level_7_name IS NOT NULL AND opener_7_moves IS NOT NULL
+GROUP BY ALL"""
+
+RATING_BOUNDS_SQL = with_ctes(*OBT_CHAIN) + """
+SELECT CAST(CASE WHEN lo IS NULL THEN 100 ELSE greatest(100, lo) END AS BIGINT) AS rating_low,
+       CAST(CASE WHEN hi IS NULL THEN 2000 ELSE least(2000, hi) END AS BIGINT) AS rating_high
+FROM (SELECT min(least(coalesce(playing_rating, opponent_rating), coalesce(opponent_rating, playing_rating))) AS lo,
+             max(greatest(coalesce(playing_rating, opponent_rating), coalesce(opponent_rating, playing_rating))) AS hi
+      FROM obt)"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_AS_OF, STANDARD_START, Params, window_start
 from ..functions.labels import rating_range, simplify_result, surrogate_key
+from ..sources.games import INGESTED
+from ..sql import with_ctes
 
 
 def processable(params: Params = DEFAULT) -> Column:
@@ -92,3 +94,70 @@ def dim_games(raw_games: DataFrame, as_of: datetime = DEFAULT_AS_OF, params: Par
     g = filter_scope(filter_processable(raw_games, params), as_of, params)
     g = add_game_keys(add_player_perspective(add_calendar(g), params))
     return g.select(*DIM_GAMES_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+PROCESSABLE = r"""
+processable AS (
+    SELECT * FROM ingested
+    WHERE rules = 'chess' AND pgn IS NOT NULL AND length(pgn) > 0 AND strpos(pgn, '[%clk ') > 0
+      AND (initial_setup = '' OR initial_setup = 'rnbqkbnr/pppppppp/8/8/8/8/PPPPPPPP/RNBQKBNR w KQkq - 0 1')
+)"""
+
+SCOPED = r"""
+scoped AS (
+    SELECT * FROM ingested
+    WHERE rated AND time_class IN ('blitz', 'rapid', 'bullet') AND end_time >= TIMESTAMP '2026-01-01 00:00:00'
+)"""
+
+DIM = r"""
+sided AS (
+    SELECT p.*,
+           CASE WHEN lower(white__username) = lower(username) THEN 'White'
+                WHEN lower(black__username) = lower(username) THEN 'Black' END AS playing_as
+    FROM processable p
+    WHERE rated AND time_class IN ('blitz', 'rapid', 'bullet') AND end_time >= TIMESTAMP '2026-01-01 00:00:00'
+),
+viewed AS (
+    SELECT *,
+           CASE playing_as WHEN 'White' THEN white__result WHEN 'Black' THEN black__result END AS playing_result_detailed,
+           CASE playing_as WHEN 'White' THEN white__rating WHEN 'Black' THEN black__rating END AS playing_rating,
+           CASE playing_as WHEN 'White' THEN black__rating WHEN 'Black' THEN white__rating END AS opponent_rating
+    FROM sided
+),
+dim AS (
+    SELECT md5(uuid || '-' || username) AS games_sk, md5(username) AS players_sk, uuid, username, url, eco,
+           end_time, CAST(end_time AS DATE) AS end_time_date, strftime(end_time, '%Y-%m') AS end_time_month,
+           time_class, time_control, playing_as, playing_result_detailed,
+           CASE WHEN playing_result_detailed = 'win' THEN 'Win'
+                WHEN playing_result_detailed IN ('checkmated', 'resigned', 'abandoned', 'timeout') THEN 'Lose'
+                WHEN playing_result_detailed IN ('stalemate', 'repetition', 'agreed', 'timevsinsufficient',
+                                                 'insufficient', '50move') THEN 'Draw' END AS playing_result,
+           playing_rating, opponent_rating,
+           CASE WHEN playing_rating < 400 THEN '0000-0400' WHEN playing_rating < 600 THEN '0400-0600'
+                WHEN playing_rating < 800 THEN '0600-0800' WHEN playing_rating < 1000 THEN '0800-1000'
+                WHEN playing_rating < 1200 THEN '1000-1200' WHEN playing_rating < 1400 THEN '1200-1400'
+                WHEN playing_rating < 1600 THEN '1400-1600' WHEN playing_rating < 1800 THEN '1600-1800'
+                ELSE '1800+' END AS playing_rating_range,
+           CASE WHEN opponent_rating < 400 THEN '0000-0400' WHEN opponent_rating < 600 THEN '0400-0600'
+                WHEN opponent_rating < 800 THEN '0600-0800' WHEN opponent_rating < 1000 THEN '0800-1000'
+                WHEN opponent_rating < 1200 THEN '1000-1200' WHEN opponent_rating < 1400 THEN '1200-1400'
+                WHEN opponent_rating < 1600 THEN '1400-1600' WHEN opponent_rating < 1800 THEN '1600-1800'
+                ELSE '1800+' END AS opponent_rating_range
+    FROM viewed
+)"""
+
+GAMES_CHAIN = (INGESTED, PROCESSABLE, DIM)
+
+FILTER_PROCESSABLE_SQL = with_ctes(INGESTED, PROCESSABLE) + """
+SELECT uuid, username, rules, initial_setup, end_time, time_class, rated FROM processable"""
+
+FILTER_SCOPE_SQL = with_ctes(INGESTED, SCOPED) + """
+SELECT uuid, username, rated, time_class, end_time FROM scoped"""
+
+DIM_GAMES_SQL = with_ctes(*GAMES_CHAIN) + """
+SELECT games_sk, players_sk, uuid, username, url, eco, end_time, end_time_date, end_time_month, time_class,
+       time_control, playing_as, playing_result_detailed, playing_result, playing_rating, opponent_rating,
+       playing_rating_range, opponent_rating_range FROM dim"""

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
+from .openings import HIERARCHY, MATCHED, PREFIXES
+from .players import PLAYERS
+from .plies import PLY_CHAIN
+from .stats import STATS
 
 OBT_COLUMNS = [
     "players_sk", "games_sk", "username_global", "uuid", "run_timestamp",
@@ -68,3 +72,23 @@ def add_result_flags(obt: DataFrame) -> DataFrame:
         "is_loss": r.eqNullSafe("Lose").cast("int"),
         "is_draw": r.eqNullSafe("Draw").cast("int"),
     })
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+OBT = r"""
+obt AS (
+    SELECT f.*, d.url, d.eco, d.end_time, d.time_class, d.time_control, d.playing_as, d.playing_rating,
+           d.playing_rating_range, d.opponent_rating, d.opponent_rating_range, d.playing_result,
+           m.uci_hierarchy_level_1_name, m.uci_hierarchy_level_2_name, m.uci_hierarchy_level_7_name,
+           m.opener_7_moves, dp.username_global, md5(f.uuid || '-' || f.username) AS games_sk,
+           CAST(d.playing_result = 'Win' AS INTEGER) AS is_win
+    FROM flags f
+    JOIN dim d ON d.uuid = f.uuid AND d.username = f.username
+    LEFT JOIN matched m ON m.uuid = f.uuid AND m.username = f.username
+    LEFT JOIN dim_players dp ON dp.username = f.username
+    WHERE d.playing_result IN ('Win', 'Lose')
+)"""
+
+OBT_CHAIN = PLY_CHAIN + (STATS, HIERARCHY, PREFIXES, MATCHED, PLAYERS, OBT)

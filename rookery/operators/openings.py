@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
 from .joins import broadcast_if_small
+from ..sql import with_ctes
+from .plies import PLY_CHAIN
 
 
 def level_columns(levels: int) -> list[str]:
@@ -102,3 +104,82 @@ def dim_games_openings(moves: DataFrame, hierarchy: DataFrame, as_of, levels: in
     })
     return out.select("games_sk", "players_sk", "uuid", "username", *prefix_columns(levels),
                       *level_columns(levels), "run_timestamp")
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+HIERARCHY = r"""
+book_names AS (SELECT uci, min(name) AS name FROM opening_book GROUP BY uci),
+book_lines AS (
+    SELECT uci, eco, name, string_split(uci, ' ') AS mv, len(string_split(uci, ' ')) AS depth,
+           row_number() OVER () AS line
+    FROM opening_book
+),
+line_prefixes AS (
+    SELECT line, k, array_to_string(mv[1:k], ' ') AS prefix
+    FROM (SELECT line, mv, unnest(range(1, least(depth, 10) + 1)) AS k FROM book_lines)
+),
+named_prefixes AS (
+    SELECT lp.line, lp.k, bn.name FROM line_prefixes lp JOIN book_names bn ON bn.uci = lp.prefix
+),
+hierarchy AS (
+    SELECT b.uci, b.eco, b.name, CAST(b.depth AS INTEGER) AS uci_moves_depth,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 1) AS uci_hierarchy_level_1_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 2) AS uci_hierarchy_level_2_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 3) AS uci_hierarchy_level_3_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 4) AS uci_hierarchy_level_4_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 5) AS uci_hierarchy_level_5_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 6) AS uci_hierarchy_level_6_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 7) AS uci_hierarchy_level_7_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 8) AS uci_hierarchy_level_8_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 9) AS uci_hierarchy_level_9_name,
+           (SELECT arg_max(n.name, n.k) FROM named_prefixes n WHERE n.line = b.line AND n.k <= 10) AS uci_hierarchy_level_10_name
+    FROM book_lines b
+)"""
+
+PREFIXES = r"""
+prefixes AS (
+    SELECT uuid, username,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 1) AS opener_1_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 2) AS opener_2_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 3) AS opener_3_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 4) AS opener_4_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 5) AS opener_5_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 6) AS opener_6_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 7) AS opener_7_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 8) AS opener_8_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 9) AS opener_9_moves,
+           string_agg(move, ' ' ORDER BY move_number) FILTER (WHERE move_number <= 10) AS opener_10_moves
+    FROM moves GROUP BY uuid, username
+)"""
+
+def _level_match(i: int) -> str:
+    """Level i: the deepest of the ten prefix matches that has a level-i name."""
+    joins = " ".join(
+        f"WHEN h{n}.uci_hierarchy_level_{i}_name IS NOT NULL THEN h{n}.uci_hierarchy_level_{i}_name"
+        for n in range(10, 0, -1))
+    return f"CASE {joins} END AS uci_hierarchy_level_{i}_name"
+
+MATCHED = (
+    "\nhier_by_uci AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uci ORDER BY name) AS rn "
+    "FROM hierarchy) WHERE rn = 1),\nmatched AS (\n    SELECT p.*, "
+    + ", ".join(_level_match(i) for i in range(1, 11))
+    + "\n    FROM prefixes p "
+    + " ".join(f"LEFT JOIN hier_by_uci h{n} ON h{n}.uci = p.opener_{n}_moves" for n in range(1, 11))
+    + "\n)"
+)
+
+OPENING_CHAIN = PLY_CHAIN + (HIERARCHY, PREFIXES, MATCHED)
+
+BUILD_OPENING_HIERARCHY_SQL = with_ctes(HIERARCHY) + """
+SELECT * FROM hierarchy"""
+
+GAME_OPENING_PREFIXES_SQL = with_ctes(*PLY_CHAIN, PREFIXES) + """
+SELECT * FROM prefixes"""
+
+MATCH_GAME_OPENINGS_SQL = with_ctes(*OPENING_CHAIN) + """
+SELECT uuid, username, uci_hierarchy_level_1_name, uci_hierarchy_level_2_name, uci_hierarchy_level_3_name,
+       uci_hierarchy_level_4_name, uci_hierarchy_level_5_name, uci_hierarchy_level_6_name,
+       uci_hierarchy_level_7_name, uci_hierarchy_level_8_name, uci_hierarchy_level_9_name,
+       uci_hierarchy_level_10_name FROM matched"""

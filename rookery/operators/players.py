@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
 from .joins import broadcast_if_small
+from ..sql import with_ctes
 
 
 def players_last_seen(games: DataFrame) -> DataFrame:
@@ -46,3 +47,23 @@ def dim_players(players: DataFrame, aliases: DataFrame, params: Params = DEFAULT
     j = p.join(broadcast_if_small(lookup, params), p["_norm"] == lookup["username_normalized"], "left")
     return j.select(surrogate_key("username").alias("players_sk"), "username",
                     F.coalesce(F.col("_global"), F.col("username")).alias("username_global"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+PLAYERS = r"""
+players AS (SELECT username, max(timezone('UTC', log_timestamp)) AS log_timestamp FROM archive_games
+            WHERE username IS NOT NULL GROUP BY username),
+dim_players AS (
+    SELECT md5(p.username) AS players_sk, p.username,
+           coalesce((SELECT min(a.target_username) FROM username_aliases a
+                     WHERE lower(a.username) = lower(p.username)), p.username) AS username_global
+    FROM players p
+)"""
+
+PLAYERS_LAST_SEEN_SQL = with_ctes(PLAYERS) + """
+SELECT username, log_timestamp FROM players"""
+
+DIM_PLAYERS_SQL = with_ctes(PLAYERS) + """
+SELECT players_sk, username, username_global FROM dim_players"""

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, DEFAULT_AS_OF, Params
 from ..functions.labels import game_phase, miss_category, miss_context, position_status, surrogate_key
 from ..functions.pgn import clock_seconds, clock_texts, move_tokens
+from ..sources.games import INGESTED
+from ..sql import with_ctes
+from .games import GAMES_CHAIN
 
 
 def game_texts(raw_games: DataFrame) -> DataFrame:
@@ -147,3 +150,116 @@ def fct_game_moves(dim: DataFrame, scores: DataFrame, clocks: DataFrame, as_of:
         "run_timestamp": F.lit(as_of).cast("timestamp"),
     })
     return plies.select(*FCT_GAME_MOVES_COLUMNS, *carry)
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+CLOCKS = r"""
+texts AS (SELECT uuid, max(pgn) AS pgn FROM ingested GROUP BY uuid),
+tags AS (SELECT uuid, regexp_extract_all(pgn, '\[%clk (\d+:\d{2}:\d{2}(?:\.\d)?)\]', 1) AS t FROM texts),
+clocks AS (
+    SELECT uuid, CAST(i AS BIGINT) AS move_number,
+           CAST(split_part(x, ':', 1) AS DOUBLE) * 3600 + CAST(split_part(x, ':', 2) AS DOUBLE) * 60
+               + CAST(split_part(x, ':', 3) AS DOUBLE) AS time_remaining_seconds,
+           x AS time_remaining
+    FROM (SELECT uuid, unnest(t) AS x, unnest(range(1, len(t) + 1)) AS i FROM tags WHERE len(t) > 0)
+)"""
+
+SCORES = r"""
+scores AS (
+    SELECT uuid, move_number, move, score_white FROM (
+        SELECT *, row_number() OVER (PARTITION BY uuid, move_number
+                                     ORDER BY log_timestamp DESC, score_white DESC NULLS LAST) AS rn
+        FROM scored_plies) WHERE rn = 1
+)"""
+
+ENRICHED = r"""
+joined AS (
+    SELECT d.uuid, d.username, d.playing_as, s.move_number, s.move, s.score_white, c.time_remaining_seconds,
+           CASE WHEN s.move_number % 2 = 1 THEN 'White' ELSE 'Black' END AS player_color_turn
+    FROM dim d JOIN scores s ON s.uuid = d.uuid
+    JOIN clocks c ON c.uuid = s.uuid AND c.move_number = s.move_number
+),
+perspective AS (
+    SELECT *,
+           CASE WHEN move_number <= 15 THEN '1-Early Game' WHEN move_number <= 35 THEN '2-Mid Game'
+                WHEN move_number <= 65 THEN '3-Late Game' ELSE '4-Very Late Game' END AS game_phase,
+           CASE WHEN playing_as IS NULL THEN NULL ELSE player_color_turn = playing_as END AS is_playing_turn,
+           CASE playing_as WHEN 'White' THEN score_white WHEN 'Black' THEN -score_white END AS score_playing
+    FROM joined
+),
+enriched AS (
+    SELECT uuid, username, move_number, move, score_white, player_color_turn, game_phase, is_playing_turn,
+           CASE WHEN is_playing_turn THEN 'Playing Turn' ELSE 'Opponent Turn' END AS playing_turn_name,
+           score_playing,
+           lag(score_playing) OVER (PARTITION BY uuid, username ORDER BY move_number) AS prev_score_playing,
+           score_playing - lag(score_playing) OVER (PARTITION BY uuid, username ORDER BY move_number)
+               AS variance_score_playing,
+           time_remaining_seconds,
+           time_remaining_seconds / NULLIF(first_value(time_remaining_seconds) OVER (
+               PARTITION BY uuid, username, player_color_turn ORDER BY move_number), 0) AS prct_time_remaining
+    FROM perspective
+)"""
+
+CLASSIFIED = r"""
+graded AS (
+    SELECT *,
+           CASE WHEN is_playing_turn AND variance_score_playing IS NOT NULL THEN
+               CASE WHEN variance_score_playing <= -600 AND prev_score_playing > -200 AND score_playing < 200
+                        THEN 'Massive Blunder'
+                    WHEN variance_score_playing <= -250 AND prev_score_playing > -200 AND score_playing < 200
+                        THEN 'Blunder'
+                    WHEN variance_score_playing <= -100 THEN 'Mistake' END END AS miss_category_playing,
+           CASE WHEN NOT is_playing_turn AND variance_score_playing IS NOT NULL THEN
+               CASE WHEN variance_score_playing >= 600 AND prev_score_playing < 200 AND score_playing > -200
+                        THEN 'Massive Blunder'
+                    WHEN variance_score_playing >= 250 AND prev_score_playing < 200 AND score_playing > -200
+                        THEN 'Blunder'
+                    WHEN variance_score_playing >= 100 THEN 'Mistake' END END AS miss_category_opponent,
+           CASE WHEN abs(score_playing) <= 150 THEN 'Even' WHEN score_playing > 150 THEN 'Advantage'
+                WHEN score_playing < -150 THEN 'Disadvantage' END AS position_status_playing,
+           CASE WHEN abs(score_playing) <= 150 THEN 'Even' WHEN score_playing < -150 THEN 'Advantage'
+                WHEN score_playing > 150 THEN 'Disadvantage' END AS position_status_opponent,
+           CASE WHEN abs(prev_score_playing) <= 150 THEN 'Even' WHEN prev_score_playing > 150 THEN 'Advantage'
+                WHEN prev_score_playing < -150 THEN 'Disadvantage' END AS prev_position_status_playing,
+           CASE WHEN abs(prev_score_playing) <= 150 THEN 'Even' WHEN prev_score_playing < -150 THEN 'Advantage'
+                WHEN prev_score_playing > 150 THEN 'Disadvantage' END AS prev_position_status_opponent
+    FROM enriched
+),
+moves AS (
+    SELECT *,
+           CASE WHEN miss_category_playing IS NOT NULL THEN move_number END AS miss_move_number_playing,
+           CASE WHEN miss_category_playing = 'Massive Blunder' THEN move_number END
+               AS massive_blunder_move_number_playing,
+           CASE WHEN miss_category_opponent IS NOT NULL THEN move_number END AS miss_move_number_opponent,
+           CASE WHEN miss_category_playing IN ('Blunder', 'Massive Blunder') THEN
+               CASE WHEN prev_position_status_playing IN ('Even', 'Disadvantage') THEN 'Throw'
+                    WHEN prev_position_status_playing = 'Advantage' THEN 'Missed Opportunity' END
+           END AS miss_context_playing,
+           CASE WHEN miss_category_opponent IN ('Blunder', 'Massive Blunder') THEN
+               CASE WHEN prev_position_status_opponent IN ('Even', 'Disadvantage') THEN 'Throw'
+                    WHEN prev_position_status_opponent = 'Advantage' THEN 'Missed Opportunity' END
+           END AS miss_context_opponent
+    FROM graded
+)"""
+
+PLY_CHAIN = GAMES_CHAIN + (CLOCKS, SCORES, ENRICHED, CLASSIFIED)
+
+EXTRACT_CLOCK_TIMES_SQL = with_ctes(INGESTED, CLOCKS) + """
+SELECT uuid, move_number, time_remaining_seconds, time_remaining FROM clocks"""
+
+ENRICH_PLIES_SQL = with_ctes(*GAMES_CHAIN, CLOCKS, SCORES, ENRICHED) + """
+SELECT * FROM enriched"""
+
+CLASSIFY_PLAYER_MISSES_SQL = with_ctes(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, miss_category_playing, miss_move_number_playing,
+       massive_blunder_move_number_playing FROM moves"""
+
+CLASSIFY_OPPONENT_MISSES_SQL = with_ctes(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, miss_category_opponent, miss_move_number_opponent FROM moves"""
+
+ADD_MISS_CONTEXT_SQL = with_ctes(*PLY_CHAIN) + """
+SELECT uuid, username, move_number, position_status_playing, position_status_opponent,
+       prev_position_status_playing, prev_position_status_opponent, miss_context_playing,
+       miss_context_opponent FROM moves"""

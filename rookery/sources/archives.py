@@ -41,3 +41,15 @@ def plan_archive_loads(archives: DataFrame, checked: DataFrame, start_month: str
 def mark_checked(selected: DataFrame, checked_at) -> DataFrame:
     """Rows to add to the checked set for the archives just selected."""
     return selected.select("archive_url", F.lit(checked_at).cast("timestamp").alias("checked_at")).distinct()
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+LIST_ARCHIVES_SQL = """
+WITH latest AS (
+    SELECT * FROM archive_listings l
+    WHERE fetched_at = (SELECT max(fetched_at) FROM archive_listings m WHERE m.username = l.username)
+)
+SELECT DISTINCT username, url AS archive_url, right(url, 7) AS month
+FROM (SELECT username, unnest(archives) AS url FROM latest) WHERE url IS NOT NULL"""

@@ -123,3 +123,27 @@ def merge_games(existing: DataFrame | None, batch_flat: DataFrame) -> DataFrame:
     if existing is None:
         return latest_per_key(batch_flat)
     return latest_per_key(existing.select(*RAW_GAME_COLUMNS).unionByName(batch_flat.select(*RAW_GAME_COLUMNS)))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark jobs with it.
+
+# Raw games merged per (uuid, username): the latest load, then the greatest pgn.
+INGESTED = r"""
+ingested AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT uuid, username, url, archive_url, pgn, tcn, fen, initial_setup, rules, rated, time_class,
+               time_control, eco, tournament, start_time,
+               make_timestamp(end_time * 1000000) AS end_time,
+               timezone('UTC', log_timestamp) AS log_timestamp,
+               accuracies.white AS accuracies__white, accuracies.black AS accuracies__black,
+               white.username AS white__username, white.rating AS white__rating, white.result AS white__result,
+               white."@id" AS white__aid, white.uuid AS white__uuid,
+               black.username AS black__username, black.rating AS black__rating, black.result AS black__result,
+               black."@id" AS black__aid, black.uuid AS black__uuid,
+               row_number() OVER (PARTITION BY uuid, username
+                                  ORDER BY log_timestamp DESC, pgn DESC NULLS LAST) AS rn
+        FROM archive_games
+        WHERE uuid IS NOT NULL AND username IS NOT NULL
+    ) WHERE rn = 1
+)"""
