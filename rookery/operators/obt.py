@@ -43,7 +43,7 @@ OPENING_ATTRS = ["uci_hierarchy_level_1_name", "uci_hierarchy_level_2_name", "uc
                  "opener_7_moves"]
 
 
-def build_obt(stats: DataFrame, openings: DataFrame, games: DataFrame, players: DataFrame,
+def build_obt(stats: DataFrame, openings: DataFrame | None, games: DataFrame, players: DataFrame,
               params: Params = DEFAULT) -> DataFrame:
     """Game-stats fact joined to the opening and game dimensions on the game key and to players on the
     player key; only wins and losses are kept, so a win rate here is wins / (wins + losses).
@@ -51,14 +51,18 @@ def build_obt(stats: DataFrame, openings: DataFrame, games: DataFrame, players:
     The game and opening dimensions share the fact's grain, so they are joined
     on ``(uuid, username)`` as well as the key: all three arrive hashed on
     ``uuid`` and meet without a further shuffle. The player dimension holds one
-    row per tracked account and is joined last.
+    row per tracked account and is joined last. With ``openings`` None the
+    stats rows already carry the opening columns (named in the same pass).
     """
+    carried = OPENING_ATTRS if openings is None else []
     s_cols = [c for c in OBT_COLUMNS if c in stats.columns and c not in GAME_ATTRS + OPENING_ATTRS
               and c not in ("username_global",)]
-    s = stats.select(*s_cols, "username")
+    s = stats.select(*s_cols, "username", *carried)
     g = games.filter(F.col("playing_result").isin("Win", "Lose")).select("games_sk", "uuid", "username", *GAME_ATTRS)
-    o = openings.select("games_sk", "uuid", "username", *OPENING_ATTRS)
-    j = s.join(g, ["games_sk", "uuid", "username"], "inner").join(o, ["games_sk", "uuid", "username"], "left")
+    j = s.join(g, ["games_sk", "uuid", "username"], "inner")
+    if openings is not None:
+        o = openings.select("games_sk", "uuid", "username", *OPENING_ATTRS)
+        j = j.join(o, ["games_sk", "uuid", "username"], "left")
     pl = players.select("players_sk", "username_global")
     j = j.join(pl, "players_sk", "left")
     return j.select(*OBT_COLUMNS)

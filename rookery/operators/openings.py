@@ -9,13 +9,13 @@ is broadcast after its size is checked; games are never shuffled for it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
-from .joins import broadcast_if_small
 from ..sql import with_ctes
+from .joins import broadcast_if_small
 from .plies import PLY_CHAIN
 
 
@@ -27,13 +27,15 @@ def prefix_columns(levels: int) -> list[str]:
     return [f"opener_{n}_moves" for n in range(1, levels + 1)]
 
 
-def build_opening_hierarchy(book: DataFrame, levels: int = 10, params: Params = DEFAULT) -> DataFrame:
+def build_opening_hierarchy(book: DataFrame, levels: int = 10, params: Params = DEFAULT,
+                            book_rows: int | None = None) -> DataFrame:
     """One row per book line with the name of its deepest named ancestor at each level.
 
     Level i takes the name of the book line equal to the first k moves, for
     the greatest k <= min(i, depth) that exists; missing intermediate lines
     and levels past the line's end inherit. Where several lines share a move
-    string, the least name is used. Matching is exact text.
+    string, the least name is used. Matching is exact text. ``book_rows``, the
+    book's row count when known, bounds the broadcast name lookup.
     """
     lines = book.select("uci", "eco", "name").withColumn("_line", F.monotonically_increasing_id())
     lines = lines.withColumn("_moves", F.split(F.col("uci"), " "))
@@ -43,7 +45,7 @@ def build_opening_hierarchy(book: DataFrame, levels: int = 10, params: Params =
         "_line", "uci", "eco", "name", "uci_moves_depth", "_moves",
         F.explode(F.sequence(F.lit(1), F.least(F.lit(levels), F.col("uci_moves_depth")))).alias("_k"))
     prefixes = prefixes.withColumn("_prefix", F.array_join(F.slice("_moves", 1, F.col("_k")), " "))
-    matched = prefixes.join(broadcast_if_small(names, params), F.col("_prefix") == F.col("_book_uci"), "left")
+    matched = prefixes.join(broadcast_if_small(names, params, book_rows), F.col("_prefix") == F.col("_book_uci"), "left")
     out = matched.groupBy("_line").agg(
         F.first("uci").alias("uci"), F.first("eco").alias("eco"), F.first("name").alias("name"),
         F.first("uci_moves_depth").alias("uci_moves_depth"),
@@ -52,24 +54,62 @@ def build_opening_hierarchy(book: DataFrame, levels: int = 10, params: Params =
     return out.select("uci", "eco", "name", F.col("uci_moves_depth").cast("int"), *level_columns(levels))
 
 
-def game_opening_prefixes(moves: DataFrame, levels: int = 10) -> DataFrame:
-    """First 1..levels plies of each view as space-separated strings; NULL when no ply is that early."""
-    early = moves.filter(F.col("move_number") <= levels)
-    seq = early.groupBy("uuid", "username").agg(
-        F.array_sort(F.collect_list(F.struct("move_number", "move"))).alias("_plies"))
+def opening_plies(levels: int = 10) -> Column:
+    """Aggregate: a view's plies numbered 1..levels as sorted ``(move_number, move)`` structs."""
+    early = F.when(F.col("move_number") <= levels, F.struct("move_number", "move"))
+    return F.array_sort(F.collect_list(early))
+
+
+def prefix_exprs(plies: str, levels: int = 10) -> list[Column]:
+    """``opener_n_moves`` for n = 1..levels from a column made by ``opening_plies``: the plies numbered
+    up to n joined by spaces, NULL when no ply is that early."""
     def upto(n: int):
         return lambda p: p["move_number"] <= n
 
     cols = []
     for n in range(1, levels + 1):
-        kept = F.filter("_plies", upto(n))
+        kept = F.filter(plies, upto(n))
         cols.append(F.when(F.size(kept) > 0, F.array_join(F.transform(kept, lambda p: p["move"]), " "))
                     .alias(f"opener_{n}_moves"))
-    return seq.select("uuid", "username", *cols)
+    return cols
+
+
+def game_opening_prefixes(moves: DataFrame, levels: int = 10) -> DataFrame:
+    """First 1..levels plies of each view as space-separated strings; NULL when no ply is that early."""
+    early = moves.filter(F.col("move_number") <= levels)
+    seq = early.groupBy("uuid", "username").agg(opening_plies(levels).alias("_plies"))
+    return seq.select("uuid", "username", *prefix_exprs("_plies", levels))
+
+
+def _book_by_line(hierarchy: DataFrame, levels: int) -> DataFrame:
+    """One hierarchy row per move string: the least name's row."""
+    lv = level_columns(levels)
+    return hierarchy.groupBy("uci").agg(F.min_by(F.struct(*lv), F.col("name")).alias("_lv")).select(
+        F.col("uci").alias("_uci"), *[F.col(f"_lv.{c}").alias(c) for c in lv])
+
+
+def name_openings(views: DataFrame, hierarchy: DataFrame, levels: int = 10, params: Params = DEFAULT,
+                  book_rows: int | None = None) -> DataFrame:
+    """Add the ten level names to rows that carry ``opener_1_moves`` .. ``opener_{levels}_moves``.
+
+    Same rule as ``match_game_openings``, as one probe of the broadcast book
+    per prefix length: level i is taken from the longest prefix whose book row
+    has a level-i name. Every other column of ``views`` passes through, and the
+    rows keep their partitioning (no shuffle).
+    """
+    lv = level_columns(levels)
+    book = broadcast_if_small(_book_by_line(hierarchy, levels), params, book_rows)
+    out = views
+    for n, prefix in enumerate(prefix_columns(levels), start=1):
+        # The same broadcast relation each time, so it is built and sent once.
+        out = out.join(book, F.col(prefix) == F.col("_uci"), "left").withColumnsRenamed(
+            {"_uci": f"_uci_{n}", **{c: f"_{c}_{n}" for c in lv}})
+    names = [F.coalesce(*[F.col(f"_{c}_{n}") for n in range(levels, 0, -1)]).alias(c) for c in lv]
+    return out.select(*views.columns, *names)
 
 
 def match_game_openings(prefixes: DataFrame, hierarchy: DataFrame, levels: int = 10,
-                        params: Params = DEFAULT) -> DataFrame:
+                        params: Params = DEFAULT, book_rows: int | None = None) -> DataFrame:
     """Name each view's opening at every level from its longest prefix found in the hierarchy.
 
     Returns the view's prefixes beside the level names, so no join back is needed.
@@ -77,15 +117,17 @@ def match_game_openings(prefixes: DataFrame, hierarchy: DataFrame, levels: int =
     Level i is the level-i name of the hierarchy row matching the longest
     prefix that has a non-NULL level-i name; several rows for one move string
     resolve to the least name's row.
+
+    ``book_rows`` (the book's row count) bounds the hierarchy, which has one
+    row per book line; without it the hierarchy is counted before broadcast.
     """
     lv = level_columns(levels)
-    book = hierarchy.groupBy("uci").agg(F.min_by(F.struct(*lv), F.col("name")).alias("_lv")).select(
-        F.col("uci").alias("_uci"), *[F.col(f"_lv.{c}").alias(c) for c in lv])
+    book = _book_by_line(hierarchy, levels)
     arr = F.array(*[F.struct(F.lit(n).alias("n"), F.col(c).alias("p"))
                     for n, c in enumerate(prefix_columns(levels), start=1)])
     long = prefixes.select("uuid", "username", F.explode(arr).alias("_x")).select(
         "uuid", "username", F.col("_x.n").alias("_n"), F.col("_x.p").alias("_prefix"))
-    hits = long.join(broadcast_if_small(book, params), long["_prefix"] == book["_uci"], "left")
+    hits = long.join(broadcast_if_small(book, params, book_rows), long["_prefix"] == book["_uci"], "left")
     named = hits.groupBy("uuid", "username").agg(
         *[F.max(F.when(F.col("_n") == n, F.col("_prefix"))).alias(c)
           for n, c in enumerate(prefix_columns(levels), start=1)],
@@ -94,9 +136,9 @@ def match_game_openings(prefixes: DataFrame, hierarchy: DataFrame, levels: int =
 
 
 def dim_games_openings(moves: DataFrame, hierarchy: DataFrame, as_of, levels: int = 10,
-                       params: Params = DEFAULT) -> DataFrame:
+                       params: Params = DEFAULT, book_rows: int | None = None) -> DataFrame:
     """Opening dimension: keys, the ten move prefixes and the ten level names of each view."""
-    out = match_game_openings(game_opening_prefixes(moves, levels), hierarchy, levels, params)
+    out = match_game_openings(game_opening_prefixes(moves, levels), hierarchy, levels, params, book_rows)
     out = out.withColumns({
         "games_sk": surrogate_key("uuid", "username"),
         "players_sk": surrogate_key("username"),

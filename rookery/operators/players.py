@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
-from .joins import broadcast_if_small
 from ..sql import with_ctes
+from .joins import broadcast_if_small
 
 
 def players_last_seen(games: DataFrame) -> DataFrame:
@@ -35,16 +35,18 @@ def username_mapping(aliases: DataFrame) -> DataFrame:
                           F.col("target_username").alias("username_global"))
 
 
-def dim_players(players: DataFrame, aliases: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def dim_players(players: DataFrame, aliases: DataFrame, params: Params = DEFAULT,
+                alias_rows: int | None = None) -> DataFrame:
     """Each tracked player with ``players_sk`` and the global name from the alias list.
 
     The alias match ignores case; several matches take the least target name;
     no match keeps the username. Aliases naming no player add no row.
+    ``alias_rows``, the alias list's row count when known, bounds the broadcast lookup.
     """
     lookup = (username_mapping(aliases).groupBy("username_normalized")
               .agg(F.min("username_global").alias("_global")))
     p = players.select("username").withColumn("_norm", F.lower("username"))
-    j = p.join(broadcast_if_small(lookup, params), p["_norm"] == lookup["username_normalized"], "left")
+    j = p.join(broadcast_if_small(lookup, params, alias_rows), p["_norm"] == lookup["username_normalized"], "left")
     return j.select(surrogate_key("username").alias("players_sk"), "username",
                     F.coalesce(F.col("_global"), F.col("username")).alias("username_global"))
 

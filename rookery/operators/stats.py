@@ -139,11 +139,14 @@ def stats_measure_columns(params: Params = DEFAULT) -> list[str]:
     return cols
 
 
-def game_stats(moves: DataFrame, params: Params = DEFAULT) -> DataFrame:
-    """Every per-game measure of each ``(uuid, username)`` view in a single ``groupBy().agg()``."""
+def game_stats(moves: DataFrame, params: Params = DEFAULT, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Every per-game measure of each ``(uuid, username)`` view in a single ``groupBy().agg()``.
+
+    ``extra`` adds named aggregates to the same pass (the opening plies, for one).
+    """
     exprs = (move_count_exprs(params) + snapshot_exprs(params) + [massive_blunder_list_expr()]
              + miss_matrix_exprs(params) + clock_at_blunder_exprs() + clock_at_phase_end_exprs(params)
-             + score_summary_exprs())
+             + score_summary_exprs() + [e.alias(n) for n, e in (extra or {}).items()])
     if "run_timestamp" in moves.columns:
         exprs.append(F.max("run_timestamp").alias("run_timestamp"))
     agg = moves.groupBy("uuid", "username").agg(*exprs)
@@ -154,11 +157,16 @@ def game_stats(moves: DataFrame, params: Params = DEFAULT) -> DataFrame:
     return agg.select("*", *flag_exprs(params))
 
 
+def stats_fact(stats: DataFrame, params: Params = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Keys, latest load stamp and every per-game measure of ``game_stats`` rows, plus ``keep``."""
+    g = stats.withColumns({"players_sk": surrogate_key("username"), "games_sk": surrogate_key("uuid", "username")})
+    return g.select("players_sk", "games_sk", "username", "uuid", "run_timestamp", *stats_measure_columns(params),
+                    *keep)
+
+
 def fct_games_stats(moves: DataFrame, params: Params = DEFAULT) -> DataFrame:
     """Game-stats fact: keys, latest load stamp and every per-game measure (109 columns)."""
-    g = game_stats(moves, params)
-    g = g.withColumns({"players_sk": surrogate_key("username"), "games_sk": surrogate_key("uuid", "username")})
-    return g.select("players_sk", "games_sk", "username", "uuid", "run_timestamp", *stats_measure_columns(params))
+    return stats_fact(game_stats(moves, params), params)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their own

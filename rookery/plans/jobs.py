@@ -233,7 +233,7 @@ def game_opening_prefixes(spark: SparkSession, root: str) -> DataFrame:
 
 def match_game_openings(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    named = open_ops.match_game_openings(m.prefixes, m.hierarchy, DEFAULT.opening_levels)
+    named = open_ops.match_game_openings(m.prefixes, m.hierarchy, DEFAULT.opening_levels, m.params, m.book_rows)
     return named.select("uuid", "username", *open_ops.level_columns(DEFAULT.opening_levels))
 
 

@@ -87,9 +87,19 @@ class Marts:
     def fct_games_stats(self) -> DataFrame:
         return stats_ops.fct_games_stats(self.fct_game_moves, self.params)
 
+    @cached_property
+    def book_rows(self) -> int:
+        """Rows of the stored opening book (from the Parquet footers); bounds every book lookup."""
+        return self.raw.opening_book.count()
+
+    @cached_property
+    def alias_rows(self) -> int:
+        return self.raw.aliases.count()
+
     @cached_property
     def hierarchy(self) -> DataFrame:
-        return open_ops.build_opening_hierarchy(self.raw.opening_book, self.params.opening_levels, self.params)
+        return open_ops.build_opening_hierarchy(self.raw.opening_book, self.params.opening_levels, self.params,
+                                                self.book_rows)
 
     @cached_property
     def prefixes(self) -> DataFrame:
@@ -98,7 +108,7 @@ class Marts:
     @cached_property
     def dim_games_openings(self) -> DataFrame:
         return open_ops.dim_games_openings(self.fct_game_moves, self.hierarchy, self.as_of,
-                                           self.params.opening_levels, self.params)
+                                           self.params.opening_levels, self.params, self.book_rows)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -106,12 +116,26 @@ class Marts:
 
     @cached_property
     def dim_players(self) -> DataFrame:
-        return player_ops.dim_players(self.players, self.raw.aliases, self.params)
+        return player_ops.dim_players(self.players, self.raw.aliases, self.params, self.alias_rows)
+
+    @cached_property
+    def named_view_stats(self) -> DataFrame:
+        """Per-game facts with opening prefixes and names, from one pass over the move fact.
+
+        The stats aggregate also gathers each view's first plies, and the
+        names come from broadcast book probes on the same rows, so the
+        analytics table reads the plies once instead of once per mart.
+        """
+        levels = self.params.opening_levels
+        views = stats_ops.game_stats(self.fct_game_moves, self.params,
+                                     {"_opening_plies": open_ops.opening_plies(levels)})
+        views = views.select("*", *open_ops.prefix_exprs("_opening_plies", levels)).drop("_opening_plies")
+        named = open_ops.name_openings(views, self.hierarchy, levels, self.params, self.book_rows)
+        return stats_ops.stats_fact(named, self.params, keep=tuple(obt_ops.OPENING_ATTRS))
 
     @cached_property
     def obt(self) -> DataFrame:
-        return obt_ops.build_obt(self.fct_games_stats, self.dim_games_openings, self.dim_games,
-                                 self.dim_players, self.params)
+        return obt_ops.build_obt(self.named_view_stats, None, self.dim_games, self.dim_players, self.params)
 
     @cached_property
     def obt_flags(self) -> DataFrame:

@@ -164,7 +164,8 @@ def write_marts(marts: Marts, root: str, months: list[str] | None = None) -> dic
                 "fct_games_stats")
     write_table(marts.hierarchy, root, "int_openings_hierarchy")
     hier = read_written(marts.hierarchy, root, "int_openings_hierarchy")
-    opened = open_ops.dim_games_openings(moves, hier, marts.as_of, marts.params.opening_levels, marts.params)
+    opened = open_ops.dim_games_openings(moves, hier, marts.as_of, marts.params.opening_levels, marts.params,
+                                     marts.book_rows)
     opened = put(opened.join(view_months, ["uuid", "username"]), "dim_games_openings")
     write_table(marts.dim_players, root, "dim_players")
     players = read_written(marts.dim_players, root, "dim_players")

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Column expressions skip call-site capture: plans of ~100 measures build in half the time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -43,3 +43,23 @@ def test_reports_have_no_cartesian_product(static_plans):
         plan = plan_text(job(static_plans, data_dir("sf0.01")))
         assert "CartesianProduct" not in plan, job.__name__
         assert "PythonUDF" not in plan, job.__name__
+
+
+def test_analytics_table_reads_scored_plies_once(static_plans):
+    """Stats and opening names come from one pass: one scan of the plies, one broadcast of the book."""
+    plan = plan_text(jobs.build_obt(static_plans, data_dir("sf0.01")))
+    ply_scans = re.findall(r"FileScan parquet \[[^\]]*score_white[^\]]*\]", plan)
+    assert len(ply_scans) == 1, ply_scans
+    assert plan.count("ReusedExchange") >= 9
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_opening_names_equal_the_opening_dimension(spark, scale):
+    from rookery.operators import obt as obt_ops
+    m = jobs._marts(spark, data_dir(scale))
+    cols = ["games_sk", *obt_ops.OPENING_ATTRS]
+    one_pass = m.named_view_stats.select(*cols)
+    separate = m.dim_games_openings.select(*cols)
+    assert one_pass.count() == separate.count()
+    assert one_pass.exceptAll(separate).count() == 0
+    assert separate.exceptAll(one_pass).count() == 0
