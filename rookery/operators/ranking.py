@@ -12,8 +12,8 @@ distributed path is used:
 * exact percentiles read the one or two rows at the interpolation positions
   from those ranks.
 
-The sorted, numbered rows are checkpointed to the session's checkpoint folder,
-so the numbering is fixed even if executors are lost and tasks re-run.
+The sorted, numbered rows are written once under the session's checkpoint
+folder, so the numbering is fixed even if executors are lost and tasks re-run.
 Top-N uses ``row_number() <= N``, which Spark plans with a partial group limit
 before the shuffle, so no task sees more than N rows per group per input split.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
-from ..session import checkpoint_dir
+from ..sources.tables import materialize
 
 
 def needs_distributed(df: DataFrame, keys: list[str], params: Params) -> bool:
@@ -50,14 +50,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
 def _positions_by_sort(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Add ``_rn`` (1-based rank within the group) and ``_group_size`` using a global range sort."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key_order = [F.col(k).asc_nulls_first() for k in keys]
-    tagged = (df.repartitionByRange(parts, *key_order, *order)
-              .sortWithinPartitions(*key_order, *order)
-              .withColumn("_pos", F.monotonically_increasing_id())
-              .checkpoint(eager=True)
-              .withColumn("_part", F.shiftright("_pos", 33)))
+    numbered = (df.repartitionByRange(parts, *key_order, *order)
+                .sortWithinPartitions(*key_order, *order)
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    tagged = materialize(numbered, "ranked").withColumn("_part", F.shiftright("_pos", 33))
     runs = tagged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_part")
     runs = runs.select(

@@ -32,7 +32,7 @@ from ..session import new_work_dir
 from ..sources import archives as arch_src
 from ..sources import profiles as prof_src
 from ..sources.games import RAW_GAME_COLUMNS, ingest_game_archives as ingest_rows
-from ..sources.tables import read_table, table_exists, write_table
+from ..sources.tables import materialize, read_table, table_exists, write_table
 from . import refresh
 from .marts import Marts, RawTables
 
@@ -268,12 +268,18 @@ def pending_games(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def _obt(spark: SparkSession, root: str) -> DataFrame:
-    return _marts(spark, root).obt_flags
+    return _report(spark, root)[0]
 
 
 def _report(spark: SparkSession, root: str):
+    """The analytics table, computed once and written under the checkpoint folder, and the parameters.
+
+    Reports read it in several branches (all games and recent ones, cohort and
+    peers); reading the written rows keeps each branch from re-running the
+    per-ply work behind it, and what is stored is one row per decided game.
+    """
     m = _marts(spark, root)
-    return m.obt_flags, m.params
+    return materialize(m.obt_flags, "analytics"), m.params
 
 
 def apply_selections(spark: SparkSession, root: str) -> DataFrame:
@@ -372,6 +378,11 @@ def player_report(spark: SparkSession, root: str, player: str | None = None) ->
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):
+    """The marts as one lazy plan; the checks share its scans and shuffles through exchange reuse.
+
+    After a refresh, ``refresh.run_quality`` runs the same checks over the
+    written tables instead.
+    """
     m = _marts(spark, root)
     tables = {"dim_games": m.dim_games, "fct_game_moves": m.fct_game_moves, "fct_games_stats": m.fct_games_stats,
               "dim_games_openings": m.dim_games_openings, "dim_players": m.dim_players,

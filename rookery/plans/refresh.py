@@ -11,7 +11,8 @@ append only what is new:
 * ``append_clock_batch`` extracts clocks for games that have none yet;
 * ``merge_players`` upserts the players table from newly loaded rows.
 
-Where a table is rewritten from itself, the new version is checkpointed first,
+Where a table is rewritten from itself, the new version is first written to a
+fresh folder under the shared checkpoint folder (``materialize``),
 so the write never reads the files it replaces.
 """
 
@@ -32,8 +33,8 @@ from ..operators import quality as q
 from ..operators import stats as stats_ops
 from ..operators.games import filter_processable
 from ..sources.games import RAW_GAME_COLUMNS, flatten_games, merge_games
-from ..sources.tables import (append_rows, read_table, read_written, replace_partitions, table_exists,
-                              write_table)
+from ..sources.tables import (append_rows, materialize, read_table, read_written, replace_partitions,
+                              table_exists, write_table)
 from .marts import Marts, RawTables
 
 CLOCK_TABLE = "players_games_times"
@@ -69,7 +70,7 @@ def append_unseen_games(marts: Marts, root: str, name: str = "fct_game_moves") -
     if table_exists(spark, root, name):
         known = read_table(spark, root, name).select("uuid", "username").distinct()
         fresh = fresh.join(known, ["uuid", "username"], "left_anti")
-    fresh = fresh.checkpoint(eager=True)
+    fresh = materialize(fresh, "unseen-plies")
     append_rows(fresh, root, name)
     return fresh
 
@@ -86,7 +87,7 @@ def append_clock_batch(raw_games: DataFrame, root: str, as_of: datetime, name: s
         done = read_table(spark, root, name).select("uuid").distinct()
         games = games.join(done, "uuid", "left_anti")
     clocks = ply_ops.extract_clock_times(ply_ops.game_texts(games))
-    batch = clocks.withColumn("log_timestamp", F.lit(as_of).cast("timestamp")).checkpoint(eager=True)
+    batch = materialize(clocks.withColumn("log_timestamp", F.lit(as_of).cast("timestamp")), "clock-batch")
     n = batch.count()
     if n:
         append_rows(batch, root, name)
@@ -100,7 +101,7 @@ def merge_players(new_rows: DataFrame, root: str, name: str = "players", after_h
     mark = high_water(spark, root, name, "log_timestamp")
     rows = new_rows if mark is None or not after_high_water else new_rows.filter(F.col("log_timestamp") > F.lit(mark))
     existing = read_table(spark, root, name) if mark is not None or table_exists(spark, root, name) else None
-    merged = player_ops.merge_players(existing, rows).checkpoint(eager=True)
+    merged = materialize(player_ops.merge_players(existing, rows), "players")
     write_table(merged, root, name, "overwrite")
     return read_table(spark, root, name)
 
@@ -117,7 +118,7 @@ def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABL
     """Merge landed archive rows into the raw games table: per (uuid, username) the later load wins.
 
     Only the end-month partitions that the batch touches are read, merged and
-    replaced; the merged rows are checkpointed first, so the write never reads
+    replaced; the merged rows are materialized first, so the write never reads
     the files it replaces. Returns the touched months (a short list).
     """
     spark = batch_rows.sparkSession
@@ -126,7 +127,7 @@ def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABL
     existing = None
     if table_exists(spark, root, name):
         existing = read_table(spark, root, name).filter(F.col(MONTH).isin(months)).select(*RAW_GAME_COLUMNS)
-    merged = merge_games(existing, flat).withColumn(MONTH, end_month()).checkpoint(eager=True)
+    merged = materialize(merge_games(existing, flat).withColumn(MONTH, end_month()), "raw-games")
     replace_partitions(merged, root, name, MONTH)
     return months
 

@@ -56,3 +56,17 @@ def replace_partitions(df: DataFrame, root: str, name: str, column: str) -> None
 def read_written(df: DataFrame, root: str, name: str) -> DataFrame:
     """Read back a table just written from ``df`` with ``df``'s schema, so an empty write reads as empty."""
     return df.sparkSession.read.schema(df.schema).parquet(table_path(root, name))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once into a fresh Parquet folder under the session's checkpoint folder; read it back.
+
+    This cuts the lineage as a reliable checkpoint does (the folder is shared,
+    so a lost executor's work is re-read, not recomputed), but runs the plan
+    once: ``checkpoint()`` on a Dataset that is not persisted runs the plan a
+    second time to write its files.
+    """
+    from ..session import new_work_dir
+    path = new_work_dir(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
