@@ -195,6 +195,7 @@ def player_benchmark(obt: DataFrame, selections: dict | None = None, rating_rang
     rec = _long_metrics(aggregate_metrics(recent_games(rows, last_n), [PLAYER], metrics, "_n", params),
                         [PLAYER], names, "value_specific")
     spread = metric_spread(all_, "value_all", "peer_", None, params)
+    # The spread has one row per metric name: len(metrics) rows, known before the job runs.
     j = _join_on_keys(all_, rec, [PLAYER, "metric"]).join(F.broadcast(spread), "metric", "left")
     return j.select(PLAYER, "metric", "value_all", "value_specific", "peer_min", "peer_q1", "peer_median",
                     "peer_q3", "peer_max")
