@@ -7,7 +7,9 @@ Every job takes ``(spark, root)``, where ``root`` holds the raw Parquet tables
 2027-01-01 UTC, the last 30 games as recent form, 10 games to qualify, and the
 blitz cohort rated 800 to 1600 for peer comparisons. Jobs that write tables
 write under a fresh folder of the session's checkpoint folder and return what
-they wrote, read back.
+they wrote, read back; report jobs write the analytics table there once and
+read it in each branch, so the session needs a checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
