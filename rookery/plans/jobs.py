@@ -380,12 +380,15 @@ def player_report(spark: SparkSession, root: str, player: str | None = None) ->
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):
-    """The marts as one lazy plan; the checks share its scans and shuffles through exchange reuse.
+    """The marts for the checks: the move fact is written once, everything else derives from it lazily.
 
+    Several checks read the move fact and the marts built on it; reading the
+    written plies keeps each check from re-running the per-ply pipeline.
     After a refresh, ``refresh.run_quality`` runs the same checks over the
     written tables instead.
     """
     m = _marts(spark, root)
+    m.__dict__["fct_game_moves"] = materialize(m.fct_game_moves, "checked-moves")
     tables = {"dim_games": m.dim_games, "fct_game_moves": m.fct_game_moves, "fct_games_stats": m.fct_games_stats,
               "dim_games_openings": m.dim_games_openings, "dim_players": m.dim_players,
               "obt_games_stats_filtered": m.obt, "load_openings": m.raw.opening_book}
