@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from . import codes, decontamination, language, packing, secrets, toxicity
+from . import codes, decontamination, hidden_markov, language, near_duplicates, nearest_codes, packing, secrets, toxicity
 from .tokens import tokenizer_json
 
 
@@ -46,3 +46,18 @@ def text_languages(spark: SparkSession, root: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of every document; a fifth of the labels is held out from learning."""
     return toxicity.score_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"), id_remainder(5) == 0)
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document: five-word shingles, similarity 0.8."""
+    return near_duplicates.duplicate_classes(read_table(spark, root, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """The probability of every document under the language model; a fifth of the documents is held out from learning."""
+    return hidden_markov.score_texts(read_table(spark, root, "documents"), id_remainder(5) == 1)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100, among all vectors."""
+    return nearest_codes.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

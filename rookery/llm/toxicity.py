@@ -164,7 +164,13 @@ def learn_stems(rows: list[tuple[str, int]], evidence: float = 30.0, odds: float
         ratio = 2 * (a * np.log(a / ((a + b) * share)) + (b * np.log(b / ((a + b) * (1 - share))) if b else 0))
         if weight >= odds and ratio >= evidence and not any(stem[:size] in found for size in STEMS if size < len(stem)):
             found[stem] = float(weight)
-    return found
+    # Where one word makes up a stem, only that word is the insult.
+    spelled: dict[str, str] = {}
+    for word in (stem for stem in count if stem.endswith(" ")):
+        stem = next((word[:size] for size in STEMS if word[:size] in found), None)
+        if stem and count[word] >= 0.8 * count[stem]:
+            spelled[stem] = word
+    return {spelled.get(stem, stem): weight for stem, weight in found.items()}
 
 
 def fit(rows: list[tuple[str, int]], pull: float = 0.02) -> ToxicityModel:
