@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from . import codes, decontamination, hidden_markov, language, near_duplicates, nearest_codes, packing, secrets, toxicity
+from . import codes, decontamination, hidden_markov, language, near_duplicates, nearest_codes, packing, repeated_passages, secrets, toxicity
 from .tokens import tokenizer_json
 
 
@@ -61,3 +61,8 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten nearest vectors of every vector whose id is divisible by 100, among all vectors."""
     return nearest_codes.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without passages of 200 bytes that the corpus repeats."""
+    return repeated_passages.remove_repeated(read_table(spark, root, "documents")).drop("kept")
