@@ -17,7 +17,7 @@ import numpy as np
 # Unicode white space as tokenizers see it.
 BLANKS = "\t-\r \x85\xa0  -     　"
 # A word before plain punctuation, else everything up to the next white space, else white space without its last character.
-UNIT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|]|$)| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
+UNIT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|*%$#&]|$)| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
 ID_BYTES = 4
 
 
@@ -34,7 +34,7 @@ class Encoder:
     and never changes an id.
     """
 
-    def __init__(self, definition: str, units: int = 400_000):
+    def __init__(self, definition: str, units: int = 600_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -46,7 +46,7 @@ class Encoder:
         """The ids of each text, as bytes; null is the empty text."""
         for text in texts:
             units = UNIT.findall(text or "")
-            new = list(set(units) - self.known.keys())
+            new = [unit for unit in set(units) if unit not in self.known]
             if new:
                 if len(self.known) + len(new) > self.units:
                     self.known, new = {}, list(set(units))
