@@ -142,7 +142,8 @@ def verified_links(signed: DataFrame, groups: DataFrame, threshold: float, block
                 b_out += [nodes[begin + i] for i in label[linked]]
             yield pa.RecordBatch.from_arrays([pa.array(a_out, pa.binary()), pa.array(b_out, pa.binary())], ["a", "b"])
 
-    sets = groups.join(signed.select("node", "shingles"), "node").groupBy("root", "node").agg(F.first("shingles").alias("shingles"))
+    # A merge join at every size: nothing bounds the groups, so they are never broadcast.
+    sets = groups.hint("merge").join(signed.select("node", "shingles"), "node").groupBy("root", "node").agg(F.first("shingles").alias("shingles"))
     tasks = block_pairs(sets, "root", "node", block)
     return tasks.select("task", "node", "shingles").repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a binary, b binary")
 
