@@ -62,7 +62,7 @@ class Params:
     min_games: int = 10
     recent_games: int = 30
     # Row-count bound under which a side is broadcast or a group is handled in one task.
-    broadcast_rows: int = 2_000_000
+    broadcast_rows: int = 50_000
     group_rows: int = 5_000_000
     # A known upper bound on the rows of any group (for instance the raw row count); when it is
     # within ``group_rows`` the per-group size check is skipped.

@@ -44,18 +44,30 @@ def written_plies(pgn: Column) -> Column:
     return _max_marker(pgn, WHITE_MARKER) + _max_marker(pgn, BLACK_MARKER)
 
 
+def _outside_variations(tokens: Column) -> Column:
+    """The tokens outside all parentheses, by the depth of nesting at each token."""
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + F.when(token == "(", 1).when(token == ")", -1).otherwise(0)
+        keep = (state["depth"] == 0) & ~token.isin("(", ")")
+        kept = F.when(keep, F.concat(state["kept"], F.array(token))).otherwise(state["kept"])
+        return F.struct(F.greatest(depth, F.lit(0)).alias("depth"), kept.alias("kept"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
+    return F.aggregate(tokens, start, read, lambda state: state["kept"])
+
+
 def move_tokens(pgn: Column) -> Column:
     """Main-line plies as written, in order, with '+' and '#' removed.
 
-    Header lines, brace comments, parenthesised variations (one level of
-    nesting inside another is removed from the inside out), move-number markers
-    and the result token are dropped; every remaining token is one ply.
+    Brace comments (which may wrap over lines), header lines, parenthesised
+    variations of any depth, move-number markers and the result token are
+    dropped; every remaining token is one ply.
     """
-    body = F.regexp_replace(pgn, r"(?m)^\[[^\n]*$", " ")
-    body = F.regexp_replace(body, r"\{[^}]*\}", " ")
-    for _ in range(3):
-        body = F.regexp_replace(body, r"\([^()]*\)", " ")
+    body = F.regexp_replace(pgn, r"\{[^}]*\}", " ")
+    body = F.regexp_replace(body, r"(?m)^\[[^\n]*$", " ")
     body = F.regexp_replace(body, r"\d+\.(\.\.)?", " ")
+    body = F.regexp_replace(body, r"([()])", " $1 ")
     tokens = F.split(F.trim(F.regexp_replace(body, r"\s+", " ")), " ")
+    tokens = F.when(body.contains("("), _outside_variations(tokens)).otherwise(tokens)
     tokens = F.filter(tokens, lambda t: (F.length(t) > 0) & ~t.isin(*RESULT_TOKENS))
     return F.transform(tokens, lambda t: F.regexp_replace(t, r"[+#]+$", ""))

@@ -173,8 +173,9 @@ def peer_metric_distribution(player_aggs: DataFrame, metrics: list[str] | None =
     """Spread of each metric across players, each player once: count, min, quartiles, max."""
     metrics = list(PLAYER_METRICS) if metrics is None else metrics
     long = _long_metrics(player_aggs, [PLAYER], metrics, "value")
-    s = metric_spread(long, "value", "", "n_players", params)
-    return s.select("metric", F.col("n_players").cast("long"), F.col("min").alias("min_value"), "q1",
+    names = player_aggs.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
+    s = names.join(metric_spread(long, "value", "", "n_players", params), "metric", "left")
+    return s.select("metric", F.coalesce("n_players", F.lit(0)).cast("long").alias("n_players"), F.col("min").alias("min_value"), "q1",
                     F.col("median").alias("median_value"), "q3", F.col("max").alias("max_value"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_AS_OF, STANDARD_START, Params, window_start
 from ..functions.labels import rating_range, simplify_result, surrogate_key
-from ..sources.games import INGESTED
+from ..sources.games import INGESTED, RAW_GAME_COLUMNS
 from ..sql import with_ctes
 
 
@@ -79,14 +79,10 @@ def add_game_keys(df: DataFrame) -> DataFrame:
     })
 
 
-DIM_GAMES_COLUMNS = [
-    "players_sk", "games_sk", "end_time", "url", "pgn", "time_control", "rated", "tcn", "uuid", "initial_setup",
-    "fen", "time_class", "rules", "white__rating", "white__result", "white__aid", "white__username",
-    "white__uuid", "black__rating", "black__result", "black__aid", "black__username", "black__uuid", "eco",
-    "username", "archive_url", "log_timestamp", "accuracies__white", "accuracies__black", "start_time",
-    "tournament", "end_time_date", "end_time_month", "playing_as", "playing_result_detailed",
-    "playing_rating", "opponent_rating", "playing_rating_range", "opponent_rating_range", "playing_result",
-]
+# Keys, every column of the raw row, then what the jobs derive from it.
+DERIVED_COLUMNS = ["end_time_date", "end_time_month", "playing_as", "playing_result", "playing_result_detailed",
+                   "playing_rating", "playing_rating_range", "opponent_rating", "opponent_rating_range"]
+DIM_GAMES_COLUMNS = ["games_sk", "players_sk", *RAW_GAME_COLUMNS, *DERIVED_COLUMNS]
 
 
 def dim_games(raw_games: DataFrame, as_of: datetime = DEFAULT_AS_OF, params: Params = DEFAULT) -> DataFrame:

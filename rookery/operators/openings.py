@@ -76,8 +76,7 @@ def prefix_exprs(plies: str, levels: int = 10) -> list[Column]:
 
 def game_opening_prefixes(moves: DataFrame, levels: int = 10) -> DataFrame:
     """First 1..levels plies of each view as space-separated strings; NULL when no ply is that early."""
-    early = moves.filter(F.col("move_number") <= levels)
-    seq = early.groupBy("uuid", "username").agg(opening_plies(levels).alias("_plies"))
+    seq = moves.groupBy("uuid", "username").agg(opening_plies(levels).alias("_plies"))
     return seq.select("uuid", "username", *prefix_exprs("_plies", levels))
 
 
@@ -196,21 +195,21 @@ prefixes AS (
     FROM moves GROUP BY uuid, username
 )"""
 
-def _level_match(i: int) -> str:
-    """Level i: the deepest of the ten prefix matches that has a level-i name."""
-    joins = " ".join(
-        f"WHEN h{n}.uci_hierarchy_level_{i}_name IS NOT NULL THEN h{n}.uci_hierarchy_level_{i}_name"
-        for n in range(10, 0, -1))
-    return f"CASE {joins} END AS uci_hierarchy_level_{i}_name"
-
-MATCHED = (
-    "\nhier_by_uci AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uci ORDER BY name) AS rn "
-    "FROM hierarchy) WHERE rn = 1),\nmatched AS (\n    SELECT p.*, "
-    + ", ".join(_level_match(i) for i in range(1, 11))
-    + "\n    FROM prefixes p "
-    + " ".join(f"LEFT JOIN hier_by_uci h{n} ON h{n}.uci = p.opener_{n}_moves" for n in range(1, 11))
-    + "\n)"
-)
+LEVELS = range(1, 11)
+
+# A view's prefixes become rows; each level takes the name found by the longest of them.
+MATCHED = f"""
+probes AS (
+    SELECT uuid, username, unnest([{", ".join(f"opener_{n}_moves" for n in LEVELS)}]) AS prefix, unnest(range(1, 11)) AS plies
+    FROM prefixes
+),
+named AS (
+    SELECT p.uuid, p.username, {", ".join(f"arg_max(uci_hierarchy_level_{i}_name, plies) AS uci_hierarchy_level_{i}_name" for i in LEVELS)}
+    FROM probes p
+    LEFT JOIN (SELECT DISTINCT ON (uci) * FROM hierarchy ORDER BY uci, name) b ON b.uci = p.prefix
+    GROUP BY p.uuid, p.username
+),
+matched AS (SELECT * FROM prefixes JOIN named USING (uuid, username))"""
 
 OPENING_CHAIN = PLY_CHAIN + (HIERARCHY, PREFIXES, MATCHED)
 

@@ -54,7 +54,7 @@ def append_above_high_water(source: DataFrame, root: str, name: str, column: str
     takes everything. Returns the appended rows."""
     spark = source.sparkSession
     mark = high_water(spark, root, name, column)
-    batch = source if mark is None else source.filter(F.col(column) > F.lit(mark))
+    batch = materialize(source if mark is None else source.filter(F.col(column) > F.lit(mark)), "above-mark")
     append_rows(batch, root, name)
     return batch
 
@@ -117,18 +117,27 @@ def end_month(col: str = "end_time"):
 def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABLE) -> list[str]:
     """Merge landed archive rows into the raw games table: per (uuid, username) the later load wins.
 
-    Only the end-month partitions that the batch touches are read, merged and
-    replaced; the merged rows are materialized first, so the write never reads
-    the files it replaces. Returns the touched months (a short list).
+    Only the end-month partitions that hold the batch's rows, or earlier loads
+    of the same views, are read, merged and replaced; the merged rows are
+    materialized first, so the write never reads the files it replaces. When a
+    view's move to another month leaves a partition empty, the whole table is
+    written anew. Returns the touched months (a short list).
     """
     spark = batch_rows.sparkSession
     flat = flatten_games(batch_rows)
     months = [r[0] for r in flat.select(end_month().alias(MONTH)).distinct().collect()]
     existing = None
     if table_exists(spark, root, name):
-        existing = read_table(spark, root, name).filter(F.col(MONTH).isin(months)).select(*RAW_GAME_COLUMNS)
+        stored = read_table(spark, root, name)
+        earlier = stored.select("uuid", "username", MONTH).join(flat.select("uuid", "username"), ["uuid", "username"], "left_semi")
+        months = sorted({*months, *(r[0] for r in earlier.select(MONTH).distinct().collect())})
+        existing = stored.filter(F.col(MONTH).isin(months)).select(*RAW_GAME_COLUMNS)
     merged = materialize(merge_games(existing, flat).withColumn(MONTH, end_month()), "raw-games")
-    replace_partitions(merged, root, name, MONTH)
+    if {r[0] for r in merged.select(MONTH).distinct().collect()} >= set(months):
+        replace_partitions(merged, root, name, MONTH)
+    else:
+        others = stored.filter(~F.col(MONTH).isin(months)).select(*merged.columns)
+        write_table(materialize(merged.unionByName(others), "raw-games"), root, name, partition_by=[MONTH])
     return months
 
 

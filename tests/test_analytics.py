@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 from rookery.operators import analytics as an
 from rookery.operators import ranking
 
-# Eight decided games of three players (made up for the test).
+# Seven decided games of three players, made up for the test.
 FRAME = [
-    ("user1", "White", 1, 1500, datetime(2023, 1, 1, 10)),
-    ("user1", "Black", 0, 1510, datetime(2023, 1, 1, 11)),
-    ("user1", "White", 1, 1505, datetime(2023, 1, 2, 10)),
-    ("user2", "Black", 1, 1200, datetime(2023, 1, 3, 12)),
-    ("user2", "White", 0, 1210, datetime(2023, 1, 3, 13)),
-    ("user3", "White", 1, 1800, datetime(2023, 1, 4, 14)),
-    ("user1", "Black", 1, 1520, datetime(2023, 1, 5, 15)),
-    ("user1", "White", 0, 1490, datetime(2023, 1, 6, 16)),
+    ("ada", "White", 0, 1400, datetime(2024, 5, 1)),
+    ("ada", "White", 1, 1410, datetime(2024, 5, 2)),
+    ("ada", "Black", 1, 1425, datetime(2024, 5, 3)),
+    ("ada", "Black", 1, 1440, datetime(2024, 5, 4)),
+    ("bo", "White", 0, 900, datetime(2024, 5, 1)),
+    ("bo", "White", 0, 905, datetime(2024, 5, 5)),
+    ("cy", "Black", 1, 2000, datetime(2024, 5, 2)),
 ]
 
 
@@ -32,38 +31,35 @@ def frame(spark):
 def test_player_aggregates_minimum(frame):
     got = {r.username_global: (r.is_win, r.elo) for r in
            an.player_aggregates(frame, {"is_win": "mean", "elo": "max"}, min_games=3).collect()}
-    assert got == {"user1": (0.6, 1520.0)}
-    got = {r.username_global for r in an.player_aggregates(frame, {"is_win": "mean"}, min_games=1).collect()}
-    assert got == {"user1", "user2", "user3"}
-    assert an.player_aggregates(frame, {"is_win": "mean"}, min_games=10).count() == 0
+    assert got == {"ada": (0.75, 1440.0)}
+    assert an.player_aggregates(frame, {"is_win": "mean"}, min_games=1).count() == 3
     assert an.player_aggregates(frame.limit(0), {"is_win": "mean"}, min_games=1).count() == 0
 
 
+def test_spread_has_a_row_per_metric_without_players(frame):
+    none = an.player_aggregates(frame, {"is_win": "mean", "elo": "max"}, min_games=10)
+    got = {r.metric: (r.n_players, r.median_value) for r in an.peer_metric_distribution(none, ["is_win", "elo"]).collect()}
+    assert got == {"is_win": (0, None), "elo": (0, None)}
+
+
 def test_metric_all_vs_recent(frame):
     rows = {(r.username_global, r.playing_as): (r.value_all, r.value_recent)
             for r in an.metric_all_vs_recent(frame, "is_win", "mean", last_n=2).collect()}
-    assert rows[("user1", "Black")] == (0.5, 1.0)
-    assert rows[("user1", "White")][0] == pytest.approx(2 / 3) and rows[("user1", "White")][1] == 0.0
-    one = {(r.username_global, r.playing_as): r.value_recent
-           for r in an.metric_all_vs_recent(frame, "is_win", "mean", last_n=1).collect()}
-    assert one[("user2", "White")] == 0.0 and one[("user2", "Black")] is None
+    assert rows == {("ada", "White"): (0.5, None), ("ada", "Black"): (1.0, 1.0), ("bo", "White"): (0.0, 0.0),
+                    ("cy", "Black"): (1.0, 1.0)}
     total = {r.username_global: (r.value_all, r.value_recent)
              for r in an.metric_all_vs_recent(frame, "is_win", "mean", last_n=2, dimension=None).collect()}
-    assert total["user1"] == (0.6, 0.5)
+    assert total["ada"] == (0.75, 1.0)
     with pytest.raises(ValueError):
         an.metric_all_vs_recent(frame, "is_win", "mode", last_n=2)
 
 
 def test_summary_kpis(frame):
-    rows = {(r.username_global, r.playing_as): (r.total_games, round(r.win_rate_overall, 2), r.total_recent_games,
-                                                round(r.win_rate_recent, 2), round(r.delta_vs_overall, 2))
-            for r in an.summary_kpis(frame, last_n=3).collect()}
-    assert rows[("user1", "White")] == (3, 66.67, 2, 50.0, -16.67)
-    assert rows[("user1", "Black")] == (2, 50.0, 1, 100.0, 50.0)
-    rows5 = {(r.username_global, r.playing_as): (r.total_games, r.win_rate_overall, r.total_recent_games,
-                                                 r.win_rate_recent) for r in an.summary_kpis(frame, 5).collect()}
-    assert rows5[("user2", "White")] == (1, 0.0, 1, 0.0)
-    assert ("user3", "Black") not in rows5
+    rows = {(r.username_global, r.playing_as): tuple(r)[2:] for r in an.summary_kpis(frame, last_n=3).collect()}
+    assert rows["ada", "White"] == (2, 50.0, 1, 100.0, 50.0)
+    assert rows["ada", "Black"] == (2, 100.0, 2, 100.0, 0.0)
+    last = {(r.username_global, r.playing_as): tuple(r)[2:] for r in an.summary_kpis(frame, last_n=1).collect()}
+    assert last["ada", "White"] == (2, 50.0, 0, 0.0, -50.0)
 
 
 def test_recent_games_ties_and_nulls(spark):
