@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .texts import slices
-from .tokens import Encoder
+from .tokens import encoder
 
 END_ID = 0
 SEGMENT_TOKENS = 1 << 20
@@ -73,7 +73,7 @@ def write_codes(docs: DataFrame, path: str, definition: str, segment_tokens: int
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, part, end = Encoder(definition), TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
+        encode_texts, part, end = encoder(definition), TaskContext.get().partitionId(), np.array([END_ID], "<u4").tobytes()
         segment, first = 0, 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
@@ -86,7 +86,7 @@ def write_codes(docs: DataFrame, path: str, definition: str, segment_tokens: int
 
         held = 0
         for batch in slices(batches):
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode_texts(batch.column("text").to_pylist())):
                 doc_ids.append(doc_id)
                 texts.append(ids + end)
                 held += len(texts[-1]) // 4

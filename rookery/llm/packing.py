@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import materialize
 from .texts import slices
-from .tokens import Encoder
+from .tokens import encoder
 
 END_ID = 0
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -73,10 +73,10 @@ def cut_documents(docs: DataFrame, definition: str, capacity: int) -> DataFrame:
     """Pieces of at most ``capacity`` ids of every document, each document ending with the end id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end, step = Encoder(definition), np.array([END_ID], "<u4").tobytes(), 4 * capacity
+        encode, end, step = encoder(definition), np.array([END_ID], "<u4").tobytes(), 4 * capacity
         for batch in slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text").to_pylist())):
                 ids += end
                 rows += [(doc_id, at // step, at // 4, len(ids[at : at + step]) // 4, zlib.crc32(ids[at : at + step])) for at in range(0, len(ids), step)]
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],

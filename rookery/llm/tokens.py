@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable
+from functools import lru_cache
 
 import numpy as np
 
@@ -53,3 +54,9 @@ class Encoder:
                 for unit, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
                     self.known[unit] = np.array(encoding.ids, dtype="<u4").tobytes()
             yield b"".join(map(self.known.__getitem__, units))
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """The encoder of this worker process, which keeps its cache from task to task."""
+    return Encoder(definition)
