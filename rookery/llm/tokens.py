@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 
-import numpy as np
-
 # Unicode white space as tokenizers see it.
 BLANKS = "\t-\r \x85\xa0  -     　"
 # A word before plain punctuation, else everything up to the next white space, else white space without its last character.
 UNIT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|*%$#&]|$)| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
-ID_BYTES = 4
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -31,8 +29,9 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encode texts to little-endian unsigned 32-bit ids, without special tokens.
 
-    ``units`` bounds the cache; when it is full it starts anew, which costs time
-    and never changes an id.
+    ``units`` bounds the cache, which has two generations: when the younger one
+    is full it replaces the older one, and units still in use move over. So
+    frequent units stay known in a corpus that never stops bringing new ones.
     """
 
     def __init__(self, definition: str, units: int = 600_000):
@@ -42,17 +41,20 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.units = units
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """The ids of each text, as bytes; null is the empty text."""
         for text in texts:
             units = UNIT.findall(text or "")
-            new = [unit for unit in set(units) if unit not in self.known]
-            if new:
-                if len(self.known) + len(new) > self.units:
-                    self.known, new = {}, list(set(units))
-                for unit, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self.known[unit] = np.array(encoding.ids, dtype="<u4").tobytes()
+            own = set(units)
+            if new := own.difference(self.known):
+                if len(self.known) + len(new) > self.units // 2:
+                    self.known, self.older, new = {}, self.known, own
+                unseen = list(new.difference(self.older))
+                self.known.update((unit, self.older[unit]) for unit in new.difference(unseen))
+                for unit, encoding in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False)):
+                    self.known[unit] = array("I", encoding.ids).tobytes()
             yield b"".join(map(self.known.__getitem__, units))
 
 
