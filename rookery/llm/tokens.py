@@ -18,6 +18,8 @@ from functools import lru_cache
 BLANKS = "\t-\r \x85\xa0  -     　"
 # A word before plain punctuation, else everything up to the next white space, else white space without its last character.
 UNIT = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|*%$#&]|$)| ?[^{BLANKS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]")
+# The same for tokenizers that drop white space.
+WORD_UNIT = re.compile(f"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|*%$#&]|$)|[^{BLANKS}]+")
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -39,6 +41,8 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        bare, spaced = self.tokenizer.encode_batch(["a", " \n a "], add_special_tokens=False)
+        self.unit = WORD_UNIT if bare.ids == spaced.ids else UNIT
         self.units = units
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -46,7 +50,7 @@ class Encoder:
     def __call__(self, texts: Iterable[str | None]) -> Iterable[bytes]:
         """The ids of each text, as bytes; null is the empty text."""
         for text in texts:
-            units = UNIT.findall(text or "")
+            units = self.unit.findall(text or "")
             own = set(units)
             if new := own.difference(self.known):
                 if len(self.known) + len(new) > self.units // 2:
