@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .texts import slices
@@ -194,8 +194,10 @@ def learn(docs: DataFrame, labels: DataFrame, held_out: Column, sample: int = 20
     """Fit on a bounded sample: per label ``sample`` documents of up to ``max_chars`` characters that are not held out."""
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     fitting = docs.filter(~F.coalesce(held_out, F.lit(False)) & (F.length("text") <= max_chars)).select("doc_id", "text")
-    place = F.row_number().over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = fitting.select("doc_id").join(known, "doc_id").withColumn("place", place).filter(F.col("place") <= sample).select("doc_id", "toxic").distinct()
+    usable = fitting.select("doc_id").join(known, "doc_id").distinct()
+    # Sorted with a limit, a label's documents are cut down in every task before they meet.
+    first = [usable.filter(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for label in (0, 1)]
+    chosen = first[0].unionByName(first[1])
     return fit(sorted((row.text, row.toxic) for row in fitting.join(chosen, "doc_id").select("text", "toxic").collect()))
 
 
