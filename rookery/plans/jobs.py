@@ -15,8 +15,6 @@ read it in each branch, so the session needs a checkpoint folder
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +25,8 @@ from ..operators import obt as obt_ops
 from ..operators import openings as open_ops
 from ..operators import players as player_ops
 from ..operators import plies as ply_ops
+from ..operators import positions as position_ops
+from ..operators import progress
 from ..operators import quality as q
 from ..operators import scoring as scoring_ops
 from ..operators import stats as stats_ops
@@ -52,10 +52,6 @@ def _marts(spark: SparkSession, root: str) -> Marts:
     return Marts(raw, AS_OF, replace(DEFAULT, row_bound=raw.archive_rows.count()))
 
 
-def _keys_of(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*cols)
-
-
 # ---------------------------------------------------------------- sources
 
 def ingest_game_archives(spark: SparkSession, root: str) -> DataFrame:
@@ -377,6 +373,43 @@ def player_report(spark: SparkSession, root: str, player: str | None = None) ->
     return build(obt, player, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES, params)
 
 
+# ---------------------------------------------------------------- positions and progress
+
+def opening_transpositions(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's opening by the positions it reaches."""
+    book = read_table(spark, root, "opening_book")
+    return position_ops.opening_transpositions(read_table(spark, root, "game_positions"), book, book_rows=book.count())
+
+
+def position_explorer(spark: SparkSession, root: str) -> DataFrame:
+    """Moves and results from every position that ten games moved on from."""
+    return position_ops.position_explorer(read_table(spark, root, "game_positions"), _marts(spark, root).raw_games)
+
+
+def monthly_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Rating, results against stronger players and blunders per account and month."""
+    m = _marts(spark, root)
+    return progress.monthly_progress(m.dim_games, m.game_stats)
+
+
+def _decided_plies(m: Marts, *carry: str) -> DataFrame:
+    """The move fact of won and lost games, with columns of the game dimension."""
+    decided = m.dim_games.filter(F.col("playing_result").isin("Win", "Lose"))
+    return ply_ops.fct_game_moves(decided, m.scores, m.clocks, AS_OF, m.params, carry)
+
+
+def time_pressure_blunders(spark: SparkSession, root: str) -> DataFrame:
+    """Blunder rates by the share of the clock that is left."""
+    m = _marts(spark, root)
+    return progress.time_pressure_blunders(_decided_plies(m, "time_class"), m.dim_players)
+
+
+def phase_blunder_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Blunder rates by game phase, beside players of the same time control and rating band."""
+    m = _marts(spark, root)
+    return progress.phase_blunder_rates(_decided_plies(m, "time_control", "playing_rating_range"), m.dim_players, MIN_GAMES, m.params)
+
+
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):
@@ -444,7 +477,3 @@ def append_clock_batch(spark: SparkSession, root: str) -> DataFrame:
     refresh.append_clock_batch(games, work, AS_OF)
     refresh.append_clock_batch(games, work, AS_OF)
     return read_table(spark, work, refresh.CLOCK_TABLE)
-
-
-def utc(y: int, m: int, d: int) -> datetime:
-    return datetime(y, m, d, tzinfo=timezone.utc)
