@@ -61,6 +61,23 @@ class Codes:
             which, places = which[more], (ranks[word] + np.bitwise_count(below))[more].astype(np.int64)
         return out
 
+    def between(self, first: int, last: int) -> np.ndarray:
+        """The ids from place ``first`` up to ``last``: their chunks stand side by side in every level."""
+        out = np.zeros(last - first, dtype=np.uint32)
+        which: np.ndarray | slice = slice(None)
+        for depth, (chunks, marks, ranks) in enumerate(self.levels):
+            out[which] |= chunks[first:last].astype(np.uint32) << np.uint32(8 * depth)
+            word = first >> 6
+            bits = np.unpackbits(marks[word : (last >> 6) + 1].view(np.uint8), bitorder="little")
+            before, own = np.split(bits[: last - (word << 6)], [first & 63])
+            more = np.flatnonzero(own)
+            if not len(more):
+                break
+            which = more if depth == 0 else which[more]
+            first = int(ranks[word]) + int(before.sum())
+            last = first + len(more)
+        return out
+
 
 def write_codes(docs: DataFrame, path: str, definition: str, segment_tokens: int = SEGMENT_TOKENS) -> None:
     """Encode every whole text and write the ids to ``path`` in ascending doc_id order.
@@ -109,7 +126,8 @@ def open_codes(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per written file
     parts = segments.groupBy("part").agg(F.sum("n_tokens").alias("in_part"))
     parts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("before_part"))
-    return segments.join(parts, "part").withColumn("start", F.col("before_part") + F.col("first_in_part")).drop("before_part")
+    # The segments hold all the ids, so they stay where they are; the other side has one row per written file.
+    return segments.join(F.broadcast(parts), "part").withColumn("start", F.col("before_part") + F.col("first_in_part")).drop("before_part")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +136,7 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                ids = Codes(row["levels"]).at(np.arange(row["n_tokens"])).astype("<u4")
+                ids = Codes(row["levels"]).between(0, row["n_tokens"]).astype("<u4", copy=False)
                 ends = np.cumsum(row["lengths"])
                 starts = ends - row["lengths"]
                 sums = [zlib.crc32(ids[a:b].tobytes()) for a, b in zip(starts, ends)]
@@ -135,7 +153,7 @@ def read_range(spark: SparkSession, path: str, first: int, last: int) -> DataFra
         for batch in batches:
             for row in batch.to_pylist():
                 places = np.arange(max(first, row["start"]), min(last, row["start"] + row["n_tokens"]))
-                ids = Codes(row["levels"]).at(places - row["start"])
+                ids = Codes(row["levels"]).between(int(places[0] - row["start"]), int(places[-1] - row["start"]) + 1)
                 yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(ids.astype(np.int64))], ["place", "token_id"])
 
     there = open_codes(spark, path).filter((F.col("start") < last) & (F.col("start") + F.col("n_tokens") > first))
