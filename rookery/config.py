@@ -8,7 +8,7 @@ another ``Params``.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 # The standard chess start position; a game with another setup is not analysed.
@@ -61,13 +61,8 @@ class Params:
     # Reports.
     min_games: int = 10
     recent_games: int = 30
-    # Row-count bound under which a side is broadcast or a group is handled in one task.
+    # Row-count bound under which a side is broadcast.
     broadcast_rows: int = 50_000
-    group_rows: int = 5_000_000
-    # A known upper bound on the rows of any group (for instance the raw row count); when it is
-    # within ``group_rows`` the per-group size check is skipped.
-    row_bound: int | None = None
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
 
     @property
     def bounded_phases(self) -> tuple[Phase, ...]:

@@ -3,7 +3,7 @@ benchmarks, opening win rates and score progressions.
 
 Every report runs for all players at once; asking about one player is a filter
 on ``username_global``. Group sizes are not assumed small: ranks, top-N and
-medians go through ``ranking``, which checks the largest group first.
+medians go through ``ranking``, which never gathers a group in one task.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def recent_games(obt: DataFrame, last_n: int = 30, name: str = "recent_rank") ->
 
 
 def aggregate_metrics(rows: DataFrame, keys: list[str], metrics: dict[str, str],
-                      count_name: str = "n_games", params: Params = DEFAULT) -> DataFrame:
+                      count_name: str = "n_games") -> DataFrame:
     """One row per group: the row count and one named aggregate per metric.
 
     Simple aggregates share one ``groupBy``; medians are exact and computed in
@@ -96,7 +96,7 @@ def aggregate_metrics(rows: DataFrame, keys: list[str], metrics: dict[str, str],
         long = rows.select(*keys, F.explode(F.array(*[
             F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in medians]))
             .alias("_x")).select(*keys, "_x.metric", "_x.value")
-        med = exact_percentiles(long, keys + ["metric"], "value", {"value": 0.5}, params)
+        med = exact_percentiles(long, keys + ["metric"], "value", {"value": 0.5})
         wide = med.groupBy(*keys).pivot("metric", medians).agg(F.first("value"))
         for m in medians:
             if m not in wide.columns:
@@ -106,10 +106,10 @@ def aggregate_metrics(rows: DataFrame, keys: list[str], metrics: dict[str, str],
 
 
 def player_aggregates(obt: DataFrame, metrics: dict[str, str] | None = None, min_games: int = 10,
-                      group_by: str = PLAYER, params: Params = DEFAULT) -> DataFrame:
+                      group_by: str = PLAYER) -> DataFrame:
     """Per-player aggregates of each metric over all decided games, for players with enough games."""
     metrics = PLAYER_METRICS if metrics is None else metrics
-    out = aggregate_metrics(obt, [group_by], metrics, "n_games", params)
+    out = aggregate_metrics(obt, [group_by], metrics, "n_games")
     return out.filter(F.col("n_games") >= min_games)
 
 
@@ -120,7 +120,7 @@ def peer_game_counts(obt: DataFrame, min_games: int = 10) -> DataFrame:
 
 
 def metric_all_vs_recent(obt: DataFrame, metric: str, agg: str, last_n: int = 30,
-                         dimension: str | None = "playing_as", params: Params = DEFAULT) -> DataFrame:
+                         dimension: str | None = "playing_as") -> DataFrame:
     """A metric's aggregate over all of a player's games and over the last ``last_n`` of them.
 
     The last games are taken before the split by ``dimension``; a split value
@@ -128,8 +128,8 @@ def metric_all_vs_recent(obt: DataFrame, metric: str, agg: str, last_n: int = 30
     """
     check_agg(agg)
     keys = [PLAYER] + ([dimension] if dimension else [])
-    all_ = aggregate_metrics(obt, keys, {metric: agg}, "_n", params).select(*keys, F.col(metric).alias("value_all"))
-    rec = aggregate_metrics(recent_games(obt, last_n), keys, {metric: agg}, "_n", params).select(
+    all_ = aggregate_metrics(obt, keys, {metric: agg}, "_n").select(*keys, F.col(metric).alias("value_all"))
+    rec = aggregate_metrics(recent_games(obt, last_n), keys, {metric: agg}, "_n").select(
         *keys, F.col(metric).alias("value_recent"))
     return _join_on_keys(all_, rec, keys)
 
@@ -157,31 +157,28 @@ def _long_metrics(wide: DataFrame, keys: list[str], metrics: list[str], value: s
     ).select(*keys, "_x.metric", f"_x.{value}")
 
 
-def metric_spread(long: DataFrame, value: str, prefix: str = "", count_name: str | None = None,
-                  params: Params = DEFAULT) -> DataFrame:
+def metric_spread(long: DataFrame, value: str, prefix: str = "", count_name: str | None = None) -> DataFrame:
     """Per metric, the spread of ``value`` across rows (players): min, quartiles, max; NULLs skipped."""
     names = {"q1": f"{prefix}q1", "median": f"{prefix}median", "q3": f"{prefix}q3"}
     basic = long.groupBy("metric").agg(
         *([F.count(value).alias(count_name)] if count_name else []),
         F.min(value).alias(f"{prefix}min"), F.max(value).alias(f"{prefix}max"))
-    qs = exact_percentiles(long, ["metric"], value, {names[k]: p for k, p in QUARTILES.items()}, params)
+    qs = exact_percentiles(long, ["metric"], value, {names[k]: p for k, p in QUARTILES.items()})
     return basic.join(qs, "metric", "left")
 
 
-def peer_metric_distribution(player_aggs: DataFrame, metrics: list[str] | None = None,
-                             params: Params = DEFAULT) -> DataFrame:
+def peer_metric_distribution(player_aggs: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """Spread of each metric across players, each player once: count, min, quartiles, max."""
     metrics = list(PLAYER_METRICS) if metrics is None else metrics
     long = _long_metrics(player_aggs, [PLAYER], metrics, "value")
     names = player_aggs.sparkSession.createDataFrame([(m,) for m in metrics], "metric string")
-    s = names.join(metric_spread(long, "value", "", "n_players", params), "metric", "left")
+    s = names.join(metric_spread(long, "value", "", "n_players"), "metric", "left")
     return s.select("metric", F.coalesce("n_players", F.lit(0)).cast("long").alias("n_players"), F.col("min").alias("min_value"), "q1",
                     F.col("median").alias("median_value"), "q3", F.col("max").alias("max_value"))
 
 
 def player_benchmark(obt: DataFrame, selections: dict | None = None, rating_range: tuple[int, int] | None = None,
-                     last_n: int = 30, min_games: int = 10, metrics: dict[str, str] | None = None,
-                     params: Params = DEFAULT) -> DataFrame:
+                     last_n: int = 30, min_games: int = 10, metrics: dict[str, str] | None = None) -> DataFrame:
     """Every peer's metrics, over all cohort games and the last ``last_n``, beside the peer spread.
 
     Peers are the cohort's players with at least ``min_games`` cohort games;
@@ -192,10 +189,10 @@ def player_benchmark(obt: DataFrame, selections: dict | None = None, rating_rang
     peers = peer_game_counts(cohort, min_games).select(PLAYER)
     rows = cohort.join(peers, PLAYER, "left_semi")
     names = list(metrics)
-    all_ = _long_metrics(aggregate_metrics(rows, [PLAYER], metrics, "_n", params), [PLAYER], names, "value_all")
-    rec = _long_metrics(aggregate_metrics(recent_games(rows, last_n), [PLAYER], metrics, "_n", params),
+    all_ = _long_metrics(aggregate_metrics(rows, [PLAYER], metrics, "_n"), [PLAYER], names, "value_all")
+    rec = _long_metrics(aggregate_metrics(recent_games(rows, last_n), [PLAYER], metrics, "_n"),
                         [PLAYER], names, "value_specific")
-    spread = metric_spread(all_, "value_all", "peer_", None, params)
+    spread = metric_spread(all_, "value_all", "peer_", None)
     # The spread has one row per metric name: len(metrics) rows, known before the job runs.
     j = _join_on_keys(all_, rec, [PLAYER, "metric"]).join(F.broadcast(spread), "metric", "left")
     return j.select(PLAYER, "metric", "value_all", "value_specific", "peer_min", "peer_q1", "peer_median",
@@ -248,27 +245,27 @@ def opening_score_distribution(obt: DataFrame, opening_col: str = "uci_hierarchy
         F.col("_s.score").cast("long").alias("score"), F.col("n_games").cast("long"))
 
 
-def opening_score_progression(dist: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def opening_score_progression(dist: DataFrame) -> DataFrame:
     """Mean score and the 10th-90th percentile band per player, opening and snapshot ply."""
     keys = [PLAYER, "opening", "turn"]
     base = dist.groupBy(*keys).agg(F.avg("score").alias("score_mean"), F.max("n_games").alias("n_games"))
-    band = exact_percentiles(dist, keys, "score", {"score_lower": 0.1, "score_upper": 0.9}, params)
+    band = exact_percentiles(dist, keys, "score", {"score_lower": 0.1, "score_upper": 0.9})
     j = _join_on_keys(base, band, keys)
     return j.select(*keys, "score_mean", "score_lower", "score_upper", "n_games")
 
 
-def opening_score_quartiles(dist: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def opening_score_quartiles(dist: DataFrame) -> DataFrame:
     """Median and quartiles of snapshot scores per player, opening and ply, for box plots."""
     keys = [PLAYER, "opening", "turn"]
-    q = exact_percentiles(dist, keys, "score", {"q1": 0.25, "median_score": 0.5, "q3": 0.75}, params,
+    q = exact_percentiles(dist, keys, "score", {"q1": 0.25, "median_score": 0.5, "q3": 0.75},
                           count_name="n_values")
     return q.select(*keys, "q1", "median_score", "q3", F.col("n_values").cast("long"))
 
 
-def rank_openings(dist: DataFrame, params: Params = DEFAULT) -> DataFrame:
+def rank_openings(dist: DataFrame) -> DataFrame:
     """Each player's qualifying openings ranked by games, most played first, ties by name."""
     per = dist.select(PLAYER, "opening", "n_games").distinct()
-    return row_numbers(per, [PLAYER], [F.col("n_games").desc(), F.col("opening").asc()], "opening_rank", params)
+    return row_numbers(per, [PLAYER], [F.col("n_games").desc(), F.col("opening").asc()], "opening_rank")
 
 
 def most_frequent(rows: DataFrame, col: str) -> DataFrame:
@@ -278,7 +275,7 @@ def most_frequent(rows: DataFrame, col: str) -> DataFrame:
 
 
 def list_games(obt: DataFrame, selections: dict | None = None, opening_col: str = "uci_hierarchy_level_1_name",
-               opening: str | None = None, params: Params = DEFAULT) -> DataFrame:
+               opening: str | None = None) -> DataFrame:
     """The decided games behind one selection and opening, newest first, with their position.
 
     Without an ``opening`` the most played one under the selection is used.
@@ -288,7 +285,7 @@ def list_games(obt: DataFrame, selections: dict | None = None, opening_col: str
         rows = rows.join(most_frequent(rows, opening_col), opening_col, "inner")
     else:
         rows = rows.filter(F.col(opening_col) == opening)
-    out = row_numbers(rows, [], recent_order(), "list_position", params)
+    out = row_numbers(rows, [], recent_order(), "list_position")
     return out.select("games_sk", PLAYER, "url", "end_time", "playing_result", "list_position")
 
 
@@ -296,7 +293,7 @@ FACET_FIELDS = (PLAYER, "time_class", "playing_as", "playing_result", "uci_hiera
 
 
 def facet_options(obt: DataFrame, fields=FACET_FIELDS, selections: dict | None = None,
-                  cascade: bool = True, params: Params = DEFAULT) -> DataFrame:
+                  cascade: bool = True) -> DataFrame:
     """Sorted distinct non-NULL values offered for each filter field.
 
     With ``cascade`` each field lists only values among rows that pass the
@@ -313,7 +310,7 @@ def facet_options(obt: DataFrame, fields=FACET_FIELDS, selections: dict | None =
             passed = passed & F.coalesce(F.col(f) == F.lit(val), F.lit(False))
     long = obt.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
     vals = long.filter(F.col("ok") & F.col("value").isNotNull()).select("field", "value").distinct()
-    return row_numbers(vals, ["field"], [F.col("value").asc()], "position", params)
+    return row_numbers(vals, ["field"], [F.col("value").asc()], "position")
 
 
 def rating_bounds(obt: DataFrame, floor: int = 100, ceiling: int = 2000) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from .openings import HIERARCHY, MATCHED, PREFIXES
-from .players import PLAYERS
+from .players import PLAYERS, add_global_name
 from .plies import PLY_CHAIN
 from .stats import STATS
 
@@ -43,16 +43,17 @@ OPENING_ATTRS = ["uci_hierarchy_level_1_name", "uci_hierarchy_level_2_name", "uc
                  "opener_7_moves"]
 
 
-def build_obt(stats: DataFrame, openings: DataFrame | None, games: DataFrame, players: DataFrame,
-              params: Params = DEFAULT) -> DataFrame:
-    """Game-stats fact joined to the opening and game dimensions on the game key and to players on the
-    player key; only wins and losses are kept, so a win rate here is wins / (wins + losses).
+def build_obt(stats: DataFrame, openings: DataFrame | None, games: DataFrame, aliases: DataFrame,
+              params: Params = DEFAULT, alias_rows: int | None = None) -> DataFrame:
+    """Game-stats fact joined to the opening and game dimensions on the game key, with each player's main
+    name; only wins and losses are kept, so a win rate here is wins / (wins + losses).
 
     The game and opening dimensions share the fact's grain, so they are joined
     on ``(uuid, username)`` as well as the key: all three arrive hashed on
-    ``uuid`` and meet without a further shuffle. The player dimension holds one
-    row per tracked account and is joined last. With ``openings`` None the
-    stats rows already carry the opening columns (named in the same pass).
+    ``uuid`` and meet without a further shuffle. The main name comes from the
+    small alias list, so the rows are never shuffled by player, where one
+    account can own a large part of them. With ``openings`` None the stats rows
+    already carry the opening columns (named in the same pass).
     """
     carried = OPENING_ATTRS if openings is None else []
     s_cols = [c for c in OBT_COLUMNS if c in stats.columns and c not in GAME_ATTRS + OPENING_ATTRS
@@ -63,9 +64,7 @@ def build_obt(stats: DataFrame, openings: DataFrame | None, games: DataFrame, pl
     if openings is not None:
         o = openings.select("games_sk", "uuid", "username", *OPENING_ATTRS)
         j = j.join(o, ["games_sk", "uuid", "username"], "left")
-    pl = players.select("players_sk", "username_global")
-    j = j.join(pl, "players_sk", "left")
-    return j.select(*OBT_COLUMNS)
+    return add_global_name(j, aliases, params, alias_rows).select(*OBT_COLUMNS)
 
 
 def add_result_flags(obt: DataFrame) -> DataFrame:

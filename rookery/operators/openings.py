@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
+from ..functions.pgn import move_tokens
 from ..sql import with_ctes
 from .joins import broadcast_if_small
 from .plies import PLY_CHAIN
@@ -27,6 +28,16 @@ def prefix_columns(levels: int) -> list[str]:
     return [f"opener_{n}_moves" for n in range(1, levels + 1)]
 
 
+def in_both_notations(book: DataFrame) -> DataFrame:
+    """Every book line twice: by its squares (``e2e4 e7e5``) and by its moves as written in games (``e4 e5``).
+
+    No move reads the same in both, so a game matches the lines of its own notation only.
+    """
+    written = F.array_join(move_tokens(F.col("pgn")), " ")
+    lines = book.select("uci", "eco", "name")
+    return lines.unionByName(book.select(written.alias("uci"), "eco", "name").filter("uci != ''"))
+
+
 def build_opening_hierarchy(book: DataFrame, levels: int = 10, params: Params = DEFAULT,
                             book_rows: int | None = None) -> DataFrame:
     """One row per book line with the name of its deepest named ancestor at each level.

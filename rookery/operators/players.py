@@ -35,20 +35,25 @@ def username_mapping(aliases: DataFrame) -> DataFrame:
                           F.col("target_username").alias("username_global"))
 
 
-def dim_players(players: DataFrame, aliases: DataFrame, params: Params = DEFAULT,
-                alias_rows: int | None = None) -> DataFrame:
-    """Each tracked player with ``players_sk`` and the global name from the alias list.
+def add_global_name(rows: DataFrame, aliases: DataFrame, params: Params = DEFAULT,
+                    alias_rows: int | None = None) -> DataFrame:
+    """Add ``username_global``, the main name of each row's ``username`` by the alias list.
 
     The alias match ignores case; several matches take the least target name;
-    no match keeps the username. Aliases naming no player add no row.
-    ``alias_rows``, the alias list's row count when known, bounds the broadcast lookup.
+    no match keeps the username. ``alias_rows``, the alias list's row count
+    when known, bounds the broadcast lookup.
     """
     lookup = (username_mapping(aliases).groupBy("username_normalized")
               .agg(F.min("username_global").alias("_global")))
-    p = players.select("username").withColumn("_norm", F.lower("username"))
-    j = p.join(broadcast_if_small(lookup, params, alias_rows), p["_norm"] == lookup["username_normalized"], "left")
-    return j.select(surrogate_key("username").alias("players_sk"), "username",
-                    F.coalesce(F.col("_global"), F.col("username")).alias("username_global"))
+    named = rows.join(broadcast_if_small(lookup, params, alias_rows), F.lower("username") == F.col("username_normalized"), "left")
+    return named.select(*rows.columns, F.coalesce("_global", "username").alias("username_global"))
+
+
+def dim_players(players: DataFrame, aliases: DataFrame, params: Params = DEFAULT,
+                alias_rows: int | None = None) -> DataFrame:
+    """Each tracked player with ``players_sk`` and the global name; aliases naming no player add no row."""
+    named = add_global_name(players.select("username"), aliases, params, alias_rows)
+    return named.select(surrogate_key("username").alias("players_sk"), "username", "username_global")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their own

@@ -11,7 +11,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, Params
 from .ranking import exact_percentiles
 
 BLUNDERS = ("Blunder", "Massive Blunder")
@@ -52,7 +51,7 @@ def time_pressure_blunders(plies: DataFrame, players: DataFrame) -> DataFrame:
                               "usual_rate": F.sum("blunders").over(whole) / F.sum("own_plies").over(whole)})
 
 
-def phase_blunder_rates(plies: DataFrame, players: DataFrame, min_games: int = 10, params: Params = DEFAULT) -> DataFrame:
+def phase_blunder_rates(plies: DataFrame, players: DataFrame, min_games: int = 10) -> DataFrame:
     """Blunder rates per player and game phase beside the exact quartiles of the cohort.
 
     A cohort is a time control and a rating band; its members have at least
@@ -70,5 +69,5 @@ def phase_blunder_rates(plies: DataFrame, players: DataFrame, min_games: int = 1
     in_cohort = F.sum("games").over(Window.partitionBy(*cohort, "username_global"))
     members = owned.withColumn("games", in_cohort).filter(F.col("games") >= min_games).drop("games").withColumn("blunder_rate", F.col("blunders") / F.col("own_plies"))
     quartiles = {"peer_q1": 0.25, "peer_median": 0.5, "peer_q3": 0.75}
-    peers = exact_percentiles(members, [*cohort, "game_phase"], "blunder_rate", quartiles, params, count_name="n_peers")
+    peers = exact_percentiles(members, [*cohort, "game_phase"], "blunder_rate", quartiles, count_name="n_peers")
     return members.join(peers, [*cohort, "game_phase"]).select(*cohort, "username_global", "game_phase", "own_plies", "blunders", "blunder_rate", "n_peers", *quartiles)

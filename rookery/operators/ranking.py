@@ -1,21 +1,18 @@
 """Ranks, top-N and exact percentiles that hold up when one group is huge.
 
-One player may own a third of all games, so a window or a percentile buffer
-per player could put a third of the data into one task. Each helper first
-checks the largest group (one small aggregate). Groups under
-``Params.group_rows`` rows use Spark's built-ins directly; beyond it a
-distributed path is used:
-
-* ranks come from a range-partitioned global sort: every partition numbers its
-  rows, and each group's offset is the sum of its row counts in earlier
-  partitions (a table with at most partitions + groups rows);
-* exact percentiles read the one or two rows at the interpolation positions
-  from those ranks.
-
-The sorted, numbered rows are written once under the session's checkpoint
-folder, so the numbering is fixed even if executors are lost and tasks re-run.
-Top-N uses ``row_number() <= N``, which Spark plans with a partial group limit
-before the shuffle, so no task sees more than N rows per group per input split.
+One player may own a third of all games, so no group is gathered in one task:
+
+* ranks come from a range-partitioned sort by group and order. Each partition
+  counts its own rows, and a group's offset there is the sum of its counts in
+  earlier partitions (a table with at most partitions + groups rows);
+* exact percentiles first fold equal values of a group into one row with their
+  number, then read the values at the interpolation positions from the same
+  running counts. A value that many rows share is one row by then.
+
+The sorted rows are written once under the session's checkpoint folder, so the
+positions are fixed even if executors are lost and tasks re-run. Top-N uses
+``row_number() <= N``, which Spark plans with a partial group limit before the
+shuffle, so no task sees more than N rows per group per input split.
 """
 
 from __future__ import annotations
@@ -25,65 +22,35 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT, Params
 from ..sources.tables import materialize
 
 
-def needs_distributed(df: DataFrame, keys: list[str], params: Params) -> bool:
-    """Whether some group may exceed ``params.group_rows`` rows."""
-    if params.row_bound is not None and params.row_bound <= params.group_rows:
-        return False
-    return largest_group(df, keys) > params.group_rows
+def _running_counts(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    """Add ``_upto``, the sum of ``_n`` over the group's rows up to this one, and ``_size``, that of the whole group.
 
-
-def largest_group(df: DataFrame, keys: list[str]) -> int:
-    if not keys:
-        return df.count()
-    row = df.groupBy(*keys).count().agg(F.max("count")).collect()[0][0]
-    return int(row or 0)
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+    NULL key values form their own group.
+    """
+    by_group = [*[F.col(k).asc_nulls_first() for k in keys], *order]
+    placed = df.repartitionByRange(*by_group).sortWithinPartitions(*by_group).withColumn("_pos", F.monotonically_increasing_id())
+    placed = materialize(placed, "ranked").withColumn("_part", F.shiftright("_pos", 33))
+    within = Window.partitionBy("_part", *keys).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*keys)  # over one row per partition that the group reaches
+    runs = placed.groupBy("_part", *keys).agg(F.sum("_n").alias("_in_part"))
+    runs = runs.select(
+        *[F.col(c).alias(f"_r_{c}") for c in ["_part", *keys]], F.sum("_in_part").over(group).alias("_size"),
+        (F.sum("_in_part").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_in_part")).alias("_before"))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in ["_part", *keys]])
+    counted = placed.withColumn("_within", F.sum("_n").over(within)).join(runs, same)
+    return counted.select(*df.columns, (F.col("_before") + F.col("_within")).alias("_upto"), "_size")
 
 
-def _positions_by_sort(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """Add ``_rn`` (1-based rank within the group) and ``_group_size`` using a global range sort."""
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_order = [F.col(k).asc_nulls_first() for k in keys]
-    numbered = (df.repartitionByRange(parts, *key_order, *order)
-                .sortWithinPartitions(*key_order, *order)
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    tagged = materialize(numbered, "ranked").withColumn("_part", F.shiftright("_pos", 33))
-    runs = tagged.groupBy("_part", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_part")
-    runs = runs.select(
-        "_part", *keys, "_first",
-        F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_group_size"))
-    runs = runs.select(*[F.col(c).alias(f"_r_{c}") for c in ["_part", *keys]], "_first", "_before", "_group_size")
-    cond = tagged["_part"] == runs["_r__part"]
-    for k in keys:
-        cond = cond & tagged[k].eqNullSafe(runs[f"_r_{k}"])
-    joined = tagged.join(runs, cond, "inner")
-    rn = F.col("_before") + (F.col("_pos") - F.col("_first")) + 1
-    return joined.select(*df.columns, rn.alias("_rn"), "_group_size")
-
-
-def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number",
-                params: Params = DEFAULT, distributed: bool | None = None) -> DataFrame:
+def row_numbers(df: DataFrame, keys: list[str], order: list[Column], name: str = "row_number") -> DataFrame:
     """1-based position of every row within its group under ``order`` (make it a total order).
 
     NULL key values form their own group.
     """
-    if distributed is None:
-        distributed = needs_distributed(df, keys, params)
-    if not distributed:
-        w = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy(*order)
-        return df.withColumn(name, F.row_number().over(w))
-    out = _positions_by_sort(df, keys, order)
-    return out.select(*df.columns, F.col("_rn").cast("int").alias(name))
+    ranked = _running_counts(df.withColumn("_n", F.lit(1)), keys, order)
+    return ranked.select(*df.columns, F.col("_upto").cast("int").alias(name))
 
 
 def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
@@ -94,7 +61,6 @@ def top_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int,
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float],
-                      params: Params = DEFAULT, distributed: bool | None = None,
                       count_name: str | None = None) -> DataFrame:
     """Exact percentiles of ``value`` per group, interpolating linearly at position p * (n - 1).
 
@@ -102,29 +68,23 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, probs: dict[st
     per group with one column per entry of ``probs`` (and the value count if
     ``count_name`` is given).
     """
-    data = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    if distributed is None:
-        distributed = needs_distributed(data, keys, params)
-    if not distributed:
-        aggs = [F.percentile("_v", F.lit(p)).alias(col) for col, p in probs.items()]
-        if count_name:
-            aggs.append(F.count("_v").alias(count_name))
-        return data.groupBy(*keys).agg(*aggs)
-    ranked = _positions_by_sort(data, keys, [F.col("_v")])
-    idx = F.col("_rn") - 1
-    size = F.col("_group_size")
-    wanted = []
-    for p in probs.values():
-        pos = F.lit(float(p)) * (size - 1)
-        wanted += [idx == F.floor(pos), idx == F.ceil(pos)]
-    picked = ranked.filter(reduce(lambda a, b: a | b, wanted))
-    aggs = []
-    for col, p in probs.items():
-        pos = F.lit(float(p)) * (size - 1)
-        lo = F.max(F.when(idx == F.floor(pos), F.col("_v")))
-        hi = F.max(F.when(idx == F.ceil(pos), F.col("_v")))
-        frac = F.max(pos - F.floor(pos))
-        aggs.append((lo + (hi - lo) * frac).alias(col))
-    if count_name:
-        aggs.append(F.max(size).alias(count_name))
-    return picked.groupBy(*keys).agg(*aggs)
+    values = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    ranked = _running_counts(values.groupBy(*keys, "_v").agg(F.count("*").alias("_n")), keys, [F.col("_v").asc()])
+
+    def place(p: float) -> Column:
+        return F.lit(float(p)) * (F.col("_size") - 1)
+
+    def at(index: Column) -> Column:
+        """Whether the row's value stands at this place of the sorted group, counted from 0."""
+        return (index < F.col("_upto")) & (index >= F.col("_upto") - F.col("_n"))
+
+    ends = {name: (F.floor(place(p)), F.ceil(place(p))) for name, p in probs.items()}
+    picked = ranked.filter(reduce(lambda a, b: a | b, [at(i) for pair in ends.values() for i in pair]))
+    found = picked.groupBy(*keys, "_size").agg(
+        *[F.max(F.when(at(index), F.col("_v"))).alias(f"_{side}_{name}") for name, pair in ends.items() for side, index in zip(("low", "high"), pair)])
+    out = []
+    for name, p in probs.items():
+        low, high = F.col(f"_low_{name}"), F.col(f"_high_{name}")
+        share = place(p) - F.floor(place(p))
+        out.append(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias(name))
+    return found.select(*keys, *out, *([F.col("_size").alias(count_name)] if count_name else []))

@@ -7,14 +7,13 @@ Every job takes ``(spark, root)``, where ``root`` holds the raw Parquet tables
 2027-01-01 UTC, the last 30 games as recent form, 10 games to qualify, and the
 blitz cohort rated 800 to 1600 for peer comparisons. Jobs that write tables
 write under a fresh folder of the session's checkpoint folder and return what
-they wrote, read back; report jobs write the analytics table there once and
-read it in each branch, so the session needs a checkpoint folder
+they wrote, read back; reports that read their rows several times write those
+rows and columns there once, so the session needs a checkpoint folder
 (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
-from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +46,7 @@ ARCHIVE_START, ARCHIVE_END = "2025/01", "2026/12"
 
 
 def _marts(spark: SparkSession, root: str) -> Marts:
-    """The marts over ``root``; the raw row count (read from Parquet footers) bounds every group."""
-    raw = RawTables.read(spark, root)
-    return Marts(raw, AS_OF, replace(DEFAULT, row_bound=raw.archive_rows.count()))
+    return Marts.from_root(spark, root, AS_OF)
 
 
 # ---------------------------------------------------------------- sources
@@ -231,7 +228,7 @@ def game_opening_prefixes(spark: SparkSession, root: str) -> DataFrame:
 
 def match_game_openings(spark: SparkSession, root: str) -> DataFrame:
     m = _marts(spark, root)
-    named = open_ops.match_game_openings(m.prefixes, m.hierarchy, DEFAULT.opening_levels, m.params, m.book_rows)
+    named = open_ops.match_game_openings(m.prefixes, m.game_lines, DEFAULT.opening_levels, m.params, 2 * m.book_rows)
     return named.select("uuid", "username", *open_ops.level_columns(DEFAULT.opening_levels))
 
 
@@ -265,19 +262,22 @@ def pending_games(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+METRICS = tuple(an.PLAYER_METRICS)
+RECENCY = ("games_sk", "end_time")
+
+
 def _obt(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root)[0]
+    """The analytics table with result flags, as a plan. Reports that read it once use it as it is."""
+    return _marts(spark, root).obt_flags
 
 
-def _report(spark: SparkSession, root: str):
-    """The analytics table, computed once and written under the checkpoint folder, and the parameters.
+def _stored(rows: DataFrame, *columns: str) -> DataFrame:
+    """The columns and rows of one report, written under the checkpoint folder.
 
-    Reports read it in several branches (all games and recent ones, cohort and
-    peers); reading the written rows keeps each branch from re-running the
-    per-ply work behind it, and what is stored is one row per decided game.
+    For reports that read them in several branches (all games and recent ones,
+    players and peers), so that no branch re-runs the per-ply work behind them.
     """
-    m = _marts(spark, root)
-    return materialize(m.obt_flags, "analytics"), m.params
+    return materialize(rows.select(*dict.fromkeys((an.PLAYER, *columns))), "analytics")
 
 
 def apply_selections(spark: SparkSession, root: str) -> DataFrame:
@@ -287,12 +287,12 @@ def apply_selections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_games(spark: SparkSession, root: str) -> DataFrame:
-    return an.recent_games(_obt(spark, root), LAST_N).select("games_sk", an.PLAYER, "end_time", "recent_rank")
+    rows = _obt(spark, root).select(an.PLAYER, *RECENCY)
+    return an.recent_games(rows, LAST_N).select("games_sk", an.PLAYER, "end_time", "recent_rank")
 
 
 def player_aggregates(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.player_aggregates(obt, min_games=MIN_GAMES, params=params)
+    return an.player_aggregates(_stored(_obt(spark, root), *METRICS), min_games=MIN_GAMES)
 
 
 def peer_game_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -300,23 +300,21 @@ def peer_game_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_all_vs_recent(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.metric_all_vs_recent(obt, "is_win", "mean", LAST_N, "playing_as", params)
+    rows = _stored(_obt(spark, root), *RECENCY, "playing_as", "is_win")
+    return an.metric_all_vs_recent(rows, "is_win", "mean", LAST_N, "playing_as")
 
 
 def summary_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return an.summary_kpis(_obt(spark, root), LAST_N)
+    return an.summary_kpis(_stored(_obt(spark, root), *RECENCY, "playing_as", "playing_result"), LAST_N)
 
 
 def peer_metric_distribution(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.peer_metric_distribution(an.player_aggregates(obt, min_games=MIN_GAMES, params=params),
-                                       params=params)
+    return an.peer_metric_distribution(player_aggregates(spark, root))
 
 
 def player_benchmark(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.player_benchmark(obt, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES, params=params)
+    cohort = an.apply_selections(_obt(spark, root), COHORT, COHORT_RATINGS)
+    return an.player_benchmark(_stored(cohort, *RECENCY, *METRICS), last_n=LAST_N, min_games=MIN_GAMES)
 
 
 def opening_win_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -327,39 +325,32 @@ def opening_win_rate_tree(spark: SparkSession, root: str) -> DataFrame:
     return an.opening_win_rate_tree(_obt(spark, root), OPENING_PATH)
 
 
-def _distribution(spark: SparkSession, root: str):
-    obt, params = _report(spark, root)
-    return an.opening_score_distribution(obt, "uci_hierarchy_level_2_name", MIN_GAMES, params), params
-
-
 def opening_score_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return _distribution(spark, root)[0]
+    opening = "uci_hierarchy_level_2_name"
+    scores = [f"score_playing_turn_{n}" for n in DEFAULT.snapshots]
+    return an.opening_score_distribution(_stored(_obt(spark, root), "games_sk", opening, *scores), opening, MIN_GAMES)
 
 
 def opening_score_progression(spark: SparkSession, root: str) -> DataFrame:
-    dist, params = _distribution(spark, root)
-    return an.opening_score_progression(dist, params)
+    return an.opening_score_progression(opening_score_distribution(spark, root))
 
 
 def opening_score_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    dist, params = _distribution(spark, root)
-    return an.opening_score_quartiles(dist, params)
+    return an.opening_score_quartiles(opening_score_distribution(spark, root))
 
 
 def rank_openings(spark: SparkSession, root: str) -> DataFrame:
-    dist, params = _distribution(spark, root)
-    return an.rank_openings(dist, params)
+    return an.rank_openings(opening_score_distribution(spark, root))
 
 
 def list_games(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.list_games(obt, {"time_class": "blitz", "playing_as": "White"}, "uci_hierarchy_level_1_name",
-                         params=params)
+    opening = "uci_hierarchy_level_1_name"
+    chosen = an.apply_selections(_obt(spark, root), {"time_class": "blitz", "playing_as": "White"})
+    return an.list_games(_stored(chosen, *RECENCY, "url", "playing_result", opening), opening_col=opening)
 
 
 def facet_options(spark: SparkSession, root: str) -> DataFrame:
-    obt, params = _report(spark, root)
-    return an.facet_options(obt, params=params)
+    return an.facet_options(_obt(spark, root))
 
 
 def rating_bounds(spark: SparkSession, root: str) -> DataFrame:
@@ -369,8 +360,9 @@ def rating_bounds(spark: SparkSession, root: str) -> DataFrame:
 def player_report(spark: SparkSession, root: str, player: str | None = None) -> DataFrame:
     """The dashboard's three sections for one player (default: the most active in the cohort)."""
     from .report import player_report as build
-    obt, params = _report(spark, root)
-    return build(obt, player, COHORT, COHORT_RATINGS, LAST_N, MIN_GAMES, params)
+    cohort = an.apply_selections(_obt(spark, root), COHORT, COHORT_RATINGS)
+    rows = _stored(cohort, *RECENCY, "playing_as", "playing_result", *METRICS, *OPENING_PATH)
+    return build(rows, player, {}, None, LAST_N, MIN_GAMES)
 
 
 # ---------------------------------------------------------------- positions and progress
@@ -407,7 +399,7 @@ def time_pressure_blunders(spark: SparkSession, root: str) -> DataFrame:
 def phase_blunder_rates(spark: SparkSession, root: str) -> DataFrame:
     """Blunder rates by game phase, beside players of the same time control and rating band."""
     m = _marts(spark, root)
-    return progress.phase_blunder_rates(_decided_plies(m, "time_control", "playing_rating_range"), m.dim_players, MIN_GAMES, m.params)
+    return progress.phase_blunder_rates(_decided_plies(m, "time_control", "playing_rating_range"), m.dim_players, MIN_GAMES)
 
 
 # ---------------------------------------------------------------- quality

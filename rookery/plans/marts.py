@@ -101,14 +101,20 @@ class Marts:
         return open_ops.build_opening_hierarchy(self.raw.opening_book, self.params.opening_levels, self.params,
                                                 self.book_rows)
 
+    @cached_property
+    def game_lines(self) -> DataFrame:
+        """The hierarchy that games are matched with: scored plies carry either notation."""
+        return open_ops.build_opening_hierarchy(open_ops.in_both_notations(self.raw.opening_book), self.params.opening_levels,
+                                                self.params, 2 * self.book_rows)
+
     @cached_property
     def prefixes(self) -> DataFrame:
         return open_ops.game_opening_prefixes(self.fct_game_moves, self.params.opening_levels)
 
     @cached_property
     def dim_games_openings(self) -> DataFrame:
-        return open_ops.dim_games_openings(self.fct_game_moves, self.hierarchy, self.as_of,
-                                           self.params.opening_levels, self.params, self.book_rows)
+        return open_ops.dim_games_openings(self.fct_game_moves, self.game_lines, self.as_of,
+                                           self.params.opening_levels, self.params, 2 * self.book_rows)
 
     @cached_property
     def players(self) -> DataFrame:
@@ -130,12 +136,12 @@ class Marts:
         views = stats_ops.game_stats(self.fct_game_moves, self.params,
                                      {"_opening_plies": open_ops.opening_plies(levels)})
         views = views.select("*", *open_ops.prefix_exprs("_opening_plies", levels)).drop("_opening_plies")
-        named = open_ops.name_openings(views, self.hierarchy, levels, self.params, self.book_rows)
+        named = open_ops.name_openings(views, self.game_lines, levels, self.params, 2 * self.book_rows)
         return stats_ops.stats_fact(named, self.params, keep=tuple(obt_ops.OPENING_ATTRS))
 
     @cached_property
     def obt(self) -> DataFrame:
-        return obt_ops.build_obt(self.named_view_stats, None, self.dim_games, self.dim_players, self.params)
+        return obt_ops.build_obt(self.named_view_stats, None, self.dim_games, self.raw.aliases, self.params, self.alias_rows)
 
     @cached_property
     def obt_flags(self) -> DataFrame:

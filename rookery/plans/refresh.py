@@ -63,14 +63,20 @@ def append_unseen_games(marts: Marts, root: str, name: str = "fct_game_moves") -
     """Append the move-fact rows of game views absent from the target (matched on uuid and username).
 
     A view waits until both its scores and clocks exist, since the fact only
-    has rows for plies with both. Returns the appended rows.
+    has rows for plies with both; later scores bring it in with a later run.
+    The unseen views are found first, so only their plies are grouped and only
+    their texts are parsed. Returns the appended rows.
     """
     spark = marts.raw.archive_rows.sparkSession
-    fresh = marts.fct_game_moves
+    views = marts.dim_games.select("uuid", "username", "playing_as")
     if table_exists(spark, root, name):
         known = read_table(spark, root, name).select("uuid", "username").distinct()
-        fresh = fresh.join(known, ["uuid", "username"], "left_anti")
-    fresh = materialize(fresh, "unseen-plies")
+        views = views.join(known, ["uuid", "username"], "left_anti")
+    views = materialize(views, "unseen-views")
+    ids = views.select("uuid").distinct()
+    scores = ply_ops.latest_scores(marts.raw.scored_plies.join(ids, "uuid", "left_semi"))
+    clocks = marts.clocks.join(ids, "uuid", "left_semi")
+    fresh = materialize(ply_ops.fct_game_moves(views, scores, clocks, marts.as_of, marts.params), "unseen-plies")
     append_rows(fresh, root, name)
     return fresh
 
@@ -173,13 +179,12 @@ def write_marts(marts: Marts, root: str, months: list[str] | None = None) -> dic
     stats = put(stats_ops.fct_games_stats(moves, marts.params).join(view_months, ["uuid", "username"]),
                 "fct_games_stats")
     write_table(marts.hierarchy, root, "int_openings_hierarchy")
-    hier = read_written(marts.hierarchy, root, "int_openings_hierarchy")
-    opened = open_ops.dim_games_openings(moves, hier, marts.as_of, marts.params.opening_levels, marts.params,
-                                     marts.book_rows)
+    opened = open_ops.dim_games_openings(moves, marts.game_lines, marts.as_of, marts.params.opening_levels, marts.params,
+                                         2 * marts.book_rows)
     opened = put(opened.join(view_months, ["uuid", "username"]), "dim_games_openings")
     write_table(marts.dim_players, root, "dim_players")
     players = read_written(marts.dim_players, root, "dim_players")
-    obt = obt_ops.build_obt(stats, opened, dim, players, marts.params)
+    obt = obt_ops.build_obt(stats, opened, dim, marts.raw.aliases, marts.params, marts.alias_rows)
     obt = put(obt.withColumn(MONTH, end_month()), "obt_games_stats_filtered")
     return {"dim_games": dim, "fct_game_moves": moves, "fct_games_stats": stats, "dim_games_openings": opened,
             "dim_players": players, "obt_games_stats_filtered": obt}

@@ -1,9 +1,10 @@
-"""Report operators on a small hand-made frame, and the large-group paths against the simple ones."""
+"""Report operators on a small hand-made frame, and ranks and percentiles against the built-in functions."""
 
 import random
 from datetime import datetime
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rookery.operators import analytics as an
@@ -87,27 +88,25 @@ def _skewed(spark, n=3000):
     return spark.createDataFrame(rows, "k string, v double")
 
 
-def test_percentiles_sorted_path_matches_builtin(spark):
-    df = _skewed(spark)
+def test_percentiles_equal_the_builtin(spark):
+    """One key holds two fifths of the rows, and half of those share one value."""
+    df = _skewed(spark).withColumn("v", F.when((F.col("k") == "hot") & (F.col("v") > 0), 1.5).otherwise(F.col("v")))
     probs = {"p10": 0.1, "q1": 0.25, "med": 0.5, "p90": 0.9}
-    small = {r.k: r for r in ranking.exact_percentiles(df, ["k"], "v", probs, distributed=False,
-                                                         count_name="n").collect()}
-    big = {r.k: r for r in ranking.exact_percentiles(df, ["k"], "v", probs, distributed=True,
-                                                       count_name="n").collect()}
-    assert set(small) == set(big) and "allnull" not in big
-    for k in small:
-        for c in list(probs) + ["n"]:
-            assert big[k][c] == pytest.approx(small[k][c]), (k, c)
-
-
-def test_row_numbers_sorted_path_matches_window(spark):
-    df = _skewed(spark).withColumn("id", F.monotonically_increasing_id())
+    expected = df.filter("v IS NOT NULL").groupBy("k").agg(*[F.percentile("v", F.lit(p)).alias(c) for c, p in probs.items()], F.count("v").alias("n"))
+    expected = {r.k: r for r in expected.collect()}
+    found = {r.k: r for r in ranking.exact_percentiles(df, ["k"], "v", probs, count_name="n").collect()}
+    assert set(found) == set(expected) and "allnull" not in found
+    for k in found:
+        assert tuple(found[k]) == pytest.approx(tuple(expected[k])), k
+
+
+def test_row_numbers_equal_the_window(spark):
+    df = _skewed(spark).withColumn("k", F.nullif("k", F.lit("p3"))).withColumn("id", F.monotonically_increasing_id())
     order = [F.col("v").desc_nulls_last(), F.col("id")]
-    a = {r.id: r.rn for r in ranking.row_numbers(df, ["k"], order, "rn", distributed=False).collect()}
-    b = {r.id: r.rn for r in ranking.row_numbers(df, ["k"], order, "rn", distributed=True).collect()}
-    assert a == b
-    c = {r.id: r.rn for r in ranking.row_numbers(df, [], order, "rn", distributed=True).collect()}
-    assert sorted(c.values()) == list(range(1, df.count() + 1))
+    expected = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.partitionBy("k").orderBy(*order))).collect()}
+    assert {r.id: r.rn for r in ranking.row_numbers(df, ["k"], order, "rn").collect()} == expected
+    overall = [r.rn for r in ranking.row_numbers(df, [], order, "rn").collect()]
+    assert sorted(overall) == list(range(1, df.count() + 1))
 
 
 def test_opening_tree_subtotals(spark):

@@ -108,6 +108,18 @@ def test_opening_cases(spark):
     assert pre["g2"].opener_10_moves == "e2e4 c7c5" and pre["g1"].opener_3_moves == "e2e4 e7e5 g1f3"
 
 
+def test_openings_in_either_notation(spark):
+    book = spark.createDataFrame([("e2e4", "1. e4", "A"), ("e2e4 e7e5", "1. e4 e5", "B"), ("d2d4", None, "D")],
+                                 "uci string, pgn string, name string").withColumn("eco", F.lit("X00"))
+    hier = open_ops.build_opening_hierarchy(open_ops.in_both_notations(book), 3)
+    games = {"squares": "e2e4 e7e5 g1f3", "written": "e4 e5 Nf3", "no text": "d4 d5"}
+    moves = spark.createDataFrame([(g, "ann", i + 1, mv) for g, line in games.items() for i, mv in enumerate(line.split())],
+                                  "uuid string, username string, move_number long, move string")
+    named = open_ops.match_game_openings(open_ops.game_opening_prefixes(moves, 3), hier, 3)
+    got = {r.uuid: [r[f"uci_hierarchy_level_{i}_name"] for i in range(1, 4)] for r in named.collect()}
+    assert got == {"squares": list("ABB"), "written": list("ABB"), "no text": [None] * 3}
+
+
 def test_hierarchy_levels_inherit(spark):
     book = spark.createDataFrame([(u, "X00", n) for u, n in BOOK], "uci string, eco string, name string")
     rows = {r.uci: r for r in open_ops.build_opening_hierarchy(book, levels=10).collect()}

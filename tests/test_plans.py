@@ -51,6 +51,7 @@ def test_analytics_table_reads_scored_plies_once(static_plans):
     ply_scans = re.findall(r"FileScan parquet \[[^\]]*score_white[^\]]*\]", plan)
     assert len(ply_scans) == 1, ply_scans
     assert plan.count("ReusedExchange") >= 9
+    assert "hashpartitioning(players_sk" not in plan  # one account can own a large part of the rows
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
