@@ -6,9 +6,11 @@ first. Two texts agree in a register with the probability Jaccard similarity of
 their weighted shingles. A process stops as soon as its next arrival is later
 than every register of its text, so long texts need about one arrival per
 shingle. Repeats of a shingle add the logarithm of their number to its weight.
+A second signature gives all shingles the same weight, so that a text still meets
+its copy when only one of them repeats passages.
 
-Texts that agree in a band of registers are compared by their signatures, and
-what remains likely by the exact Jaccard similarity of their shingle sets.
+Texts that agree in a band of registers of either signature are compared by both,
+and what one of them finds likely by the exact Jaccard similarity of their shingle sets.
 Copies with the same words count as one text until the end.
 """
 
@@ -27,7 +29,7 @@ from .texts import MULTIPLIER, mix, shingles, slices, text_bytes, words
 
 BAND_ROWS, BANDS = 5, 25
 REGISTERS = BAND_ROWS * BANDS
-# A pair at the threshold stays below its estimate minus this once in a hundred thousand times.
+# With equal weights, a pair at the threshold stays below its estimate minus this once in a hundred thousand times.
 MARGIN = 0.15
 
 
@@ -51,6 +53,15 @@ def first_arrivals(items: np.ndarray, weights: np.ndarray, text: np.ndarray, n:
     return kept.reshape(n, registers)
 
 
+def both_signatures(items: np.ndarray, weights: np.ndarray, text: np.ndarray, n: int) -> np.ndarray:
+    """The signatures of ``n`` texts by weight and, behind them, with equal weights; they differ only where a text repeats shingles."""
+    weighted = first_arrivals(items, weights, text, n)
+    equal, repeating = weighted.copy(), np.unique(text[weights > 1])
+    own = np.isin(text, repeating)
+    equal[repeating] = first_arrivals(items[own], np.ones(own.sum()), np.searchsorted(repeating, text[own]), len(repeating))
+    return np.hstack((weighted, equal))
+
+
 def binaries(rows: np.ndarray) -> pa.Array:
     """A binary column with the bytes of each row of a matrix."""
     rows = np.ascontiguousarray(rows)
@@ -59,7 +70,7 @@ def binaries(rows: np.ndarray) -> pa.Array:
 
 
 def sign(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: a key of its word sequence, band keys, one byte of each register, and its set of shingles."""
+    """Per row: a key of its word sequence, band keys, one byte of each register of both signatures, and its set of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -78,14 +89,15 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
             start = np.flatnonzero(new)
             weights = 1 + np.log(np.diff(start, append=len(items)))
             items, text = items[start], text[start]
-            signature = first_arrivals(items, weights, text, n)
-            bands = np.zeros((n, BANDS), np.uint64)
+            signature = both_signatures(items, weights, text, n)
+            bands = np.zeros((n, 2 * BANDS), np.uint64)
             for k in range(BAND_ROWS):
                 bands = bands * np.uint64(MULTIPLIER) + signature[:, k::BAND_ROWS]
-            bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
+            bands = mix(bands + np.tile(np.arange(BANDS, dtype=np.uint64), 2))
             ends = np.searchsorted(text, np.arange(n + 1))
-            full = np.diff(ends) > 0
-            keys = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(full * BANDS))).astype(np.int32)), pa.array(bands[full].ravel().view(np.int64)))
+            use = np.repeat(np.diff(ends)[:, None] > 0, 2 * BANDS, axis=1)
+            use[:, BANDS:] &= bands[:, BANDS:] != bands[:, :BANDS]  # a band that both signatures share counts once
+            keys = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(use.sum(axis=1)))).astype(np.int32)), pa.array(bands[use].view(np.int64)))
             sets = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer((items >> np.uint64(32)).astype(np.uint32))])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binaries(node), keys, binaries(signature.astype(np.uint8)), sets], ["doc_id", "node", "bands", "signature", "shingles"])
 
@@ -93,13 +105,13 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
 
 
 def likely_links(signed: DataFrame, threshold: float, block: int) -> DataFrame:
-    """Links between texts that share a band and whose signatures agree in about ``threshold`` of the registers."""
+    """Links between texts that share a band and that agree in about ``threshold`` of the registers of either signature."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             table = table.combine_chunks()
             task, nodes = table.column("task").to_numpy(), table.column("node").combine_chunks()
-            marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, REGISTERS)
+            marks = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, 2, REGISTERS)
             end = np.searchsorted(task, task, side="right")
             a_found, b_found, row = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
             while row < len(task):  # as many rows at once as give about a hundred thousand pairs
@@ -108,7 +120,7 @@ def likely_links(signed: DataFrame, threshold: float, block: int) -> DataFrame:
                 count = end[row:last] - np.arange(row, min(last, len(task))) - 1
                 a = np.repeat(np.arange(row, row + len(count)), count)
                 b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
-                alike = (marks[a] == marks[b]).mean(axis=1) >= threshold
+                alike = (marks[a] == marks[b]).mean(axis=2).max(axis=1) >= threshold
                 a_found.append(a[alike])
                 b_found.append(b[alike])
                 row = last

@@ -53,6 +53,15 @@ def test_near_duplicates_share_a_class(docs, no_docs):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 7, 8, 9]
 
 
+def test_near_duplicates_when_one_repeats_a_passage(spark):
+    rows = []
+    for pair in range(20):
+        words = [f"p{pair}w{i}" for i in range(400)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:180] * 20 + words[180:360]))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id) for r in found) == [(i, i // 2 * 2) for i in range(40)]
+
+
 def test_signatures_estimate_probability_jaccard():
     items = np.arange(1, 41, dtype=np.uint64) * np.uint64(7919)
     a, b = np.r_[0:30], np.r_[10:40]
