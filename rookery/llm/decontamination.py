@@ -145,6 +145,15 @@ def item_shards(items: DataFrame, width: int, shard_words: int) -> Iterator[Pass
         yield Passages([(row.item_id, row.text) for row in rows if row.item_id is not None], width)
 
 
+def add_hits(before: pa.Array, hit: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One bit per word of each text: set where ``hit`` is, or where it was set before."""
+    out = []
+    for old, a, b in zip(before.to_pylist(), first, first[1:]):
+        own = hit[a:b] if old is None else hit[a:b] | np.unpackbits(np.frombuffer(old, np.uint8), count=b - a).astype(bool)
+        out.append(np.packbits(own).tobytes())
+    return pa.array(out, pa.binary())
+
+
 def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_words: int = 500_000) -> DataFrame:
     """Per document: its words, how many lie in a window of an item, and which items those are.
 
@@ -160,14 +169,10 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_word
         def scan(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
                 _, _, first, hit, found = passages.value.scan(*text_bytes(batch.column("text")))
-                before, names = batch.column("hits").to_pylist(), batch.column("items").to_pylist()
-                hits = []
-                for i, (a, b) in enumerate(zip(first, first[1:])):
-                    own = hit[a:b] if before[i] is None else hit[a:b] | np.unpackbits(np.frombuffer(before[i], np.uint8), count=b - a).astype(bool)
-                    hits.append(np.packbits(own).tobytes())
-                    if i in found:
-                        names[i] = (names[i] or []) + [passages.value.names[x] for x in found[i]]
-                columns = [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(first), pa.int64()), pa.array(hits, pa.binary()), pa.array(names, pa.list_(pa.string()))]
+                names = batch.column("items").to_pylist()
+                for i in found:
+                    names[i] = (names[i] or []) + [passages.value.names[x] for x in found[i]]
+                columns = [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(first), pa.int64()), add_hits(batch.column("hits"), hit, first), pa.array(names, pa.list_(pa.string()))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "hits", "items"])
 
         out = out.mapInArrow(scan, "doc_id long, text string, n_words long, hits binary, items array<string>")
@@ -187,31 +192,41 @@ def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_cove
     """Cut item passages out of the documents; drop a document when more than ``max_coverage`` of its words are hits.
 
     Rows and columns stay otherwise as they are; ``n_chars`` follows the text.
-    Null and empty texts stay.
+    Null and empty texts stay. All items are looked up in the whole text before
+    anything is cut, so the result does not depend on the shards.
     """
-    out = docs
+    marks = "_".join(("hits", *docs.columns))  # longer than any column's name, so none has it
+    out = docs.withColumn(marks, F.lit(None).cast("binary"))
     for shard in item_shards(items, width, shard_words):
         passages = docs.sparkSession.sparkContext.broadcast(shard)
 
-        def clean(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
+        def mark(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                data, starts = text_bytes(batch.column("text"))
-                begin, end, first, hit, found = passages.value.scan(data, starts)
-                texts, keep = batch.column("text").to_pylist(), np.full(len(batch), True)
-                for i in found:
-                    own = np.flatnonzero(hit[first[i] : first[i + 1]]) + first[i]
-                    keep[i] = len(own) <= max_coverage * (first[i + 1] - first[i])
-                    pieces, at = [], starts[i]
-                    for run in np.split(own, np.flatnonzero(np.diff(own) > 1) + 1):
-                        pieces.append(data[at : begin[run[0]]])
-                        at = end[run[-1]]
-                    texts[i] = np.concatenate([*pieces, data[at : starts[i + 1]]]).tobytes().decode()
-                changed = {"text": pa.array(texts, batch.schema.field("text").type)}
-                if "n_chars" in batch.schema.names:
-                    sizes = np.array([-1 if text is None else len(text) for text in texts])
-                    changed["n_chars"] = pa.array(sizes, mask=sizes < 0).cast(batch.schema.field("n_chars").type)
-                columns = [changed.get(name, batch.column(name)) for name in batch.schema.names]
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema).filter(pa.array(keep))
-
-        out = out.mapInArrow(clean, docs.schema)
-    return out
+                _, _, first, hit, _ = passages.value.scan(*text_bytes(batch.column("text")))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], add_hits(batch.column(marks), hit, first)], batch.schema.names)
+
+        out = out.mapInArrow(mark, out.schema)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            data, starts = text_bytes(batch.column("text"))
+            _, begin, end, first = words(data, starts, WORD)
+            texts, keep = batch.column("text").to_pylist(), np.full(len(batch), True)
+            for i, hits in enumerate(batch.column(marks).to_pylist()):
+                own = np.flatnonzero(np.unpackbits(np.frombuffer(hits, np.uint8))) + first[i]
+                if not len(own):
+                    continue
+                keep[i] = len(own) <= max_coverage * (first[i + 1] - first[i])
+                pieces, at = [], starts[i]
+                for run in np.split(own, np.flatnonzero(np.diff(own) > 1) + 1):
+                    pieces.append(data[at : begin[run[0]]])
+                    at = end[run[-1]]
+                texts[i] = np.concatenate([*pieces, data[at : starts[i + 1]]]).tobytes().decode()
+            changed = {"text": pa.array(texts, batch.schema.field("text").type)}
+            if "n_chars" in batch.schema.names:
+                sizes = np.array([-1 if text is None else len(text) for text in texts])
+                changed["n_chars"] = pa.array(sizes, mask=sizes < 0).cast(batch.schema.field("n_chars").type)
+            names = batch.schema.names[:-1]
+            yield pa.RecordBatch.from_arrays([changed.get(name, batch.column(name)) for name in names], names).filter(pa.array(keep))
+
+    return out.mapInArrow(clean, docs.schema)

@@ -44,6 +44,20 @@ def test_passages_equal_brute_force(spark):
         assert (rows[i].n_words, rows[i].n_hit, rows[i]["items"]) == (len(words), len(hit), sorted(found))
 
 
+def test_cutting_passages_does_not_depend_on_shards(spark):
+    part = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    items = [part(name, 20) for name in "abcdef"]
+    items += [f"{part('x', 12)} {part('y', 6)}", f"{part('x', 12).split(' ', 6)[6]} {part('y', 12)}"]  # they overlap
+    rows = [(0, f"{part('a', 20)} {part('b', 20)} {part('c', 20)} {part('own', 40)}"), (1, f"{part('d', 20)} {part('own', 40)}"),
+            (2, f"{part('own', 40)} {part('x', 12)} {part('y', 12)} end"), (3, None), (4, "")]
+    docs = spark.createDataFrame([(i, text, len(text or "")) for i, text in rows], "doc_id long, text string, n_chars int")
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    for shard_words in (500_000, 20):
+        kept = {r.doc_id: r for r in decontamination.remove_passages(docs, items, shard_words=shard_words).collect()}
+        assert {i: r.text for i, r in kept.items()} == {1: f" {part('own', 40)}", 2: f"{part('own', 40)}  end", 3: None, 4: ""}
+        assert kept[1].n_chars == len(kept[1].text)
+
+
 def test_near_duplicates_share_a_class(docs, no_docs):
     for block in (1000, 1):
         classes = Counter((r.doc_id, r.class_id) for r in near_duplicates.duplicate_classes(docs, block=block).collect())
