@@ -5,7 +5,8 @@ pieces by best-fit decreasing and computes lower bounds from dual-feasible
 functions: functions of the piece length whose sum over any sequence stays
 within its capacity. Where the bound equals the number of sequences used, the
 packing is proven optimal and final. Partitions with a gap keep their full
-sequences, exchange the other pieces with each other and pack again.
+sequences, exchange the other pieces with each other and pack again, until that
+saves no sequence. The number of pieces in a partition has a bound in every round.
 """
 
 from __future__ import annotations
@@ -94,10 +95,9 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, piece
     and offset; ``certified`` tells whether its partition met the lower bound.
     """
     pieces = materialize(cut_documents(docs, definition, capacity), "pieces")
-    done, round_no, partitions = [], 0, None
-    while (count := pieces.count()) and (partitions is None or partitions > 1):
-        needed = -(-count // pieces_per_partition)
-        partitions = needed if partitions is None else min(needed, partitions // 2)
+    done, round_no, waiting, used = [], 0, None, float("inf")
+    while count := pieces.count():
+        partitions = -(-count // pieces_per_partition)
 
         def pack(batches: Iterator[pa.RecordBatch], round_no: int = round_no, alone: bool = partitions == 1) -> Iterator[pa.RecordBatch]:
             from pyspark import TaskContext
@@ -118,8 +118,13 @@ def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, piece
 
         spread = pieces.repartition(partitions, F.xxhash64("doc_id", "piece", F.lit(round_no)))
         packed = materialize(spread.mapInArrow(pack, f"{PIECES}, sequence_id long, offset long, certified boolean, settled boolean"), "packed")
+        now = packed.filter("offset = 0").count()  # each sequence has one such piece
+        if now >= used:
+            done.append((packed if now == used else waiting).drop("settled"))
+            break
         done.append(packed.filter("settled").drop("settled"))
-        pieces = packed.filter("NOT settled").select(*pieces.columns)
+        waiting = packed.filter("NOT settled")
+        used, pieces = waiting.filter("offset = 0").count(), waiting.select(*pieces.columns)
         round_no += 1
     if not done:
         return pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset", "true AS certified")

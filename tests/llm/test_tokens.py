@@ -1,6 +1,7 @@
 """Packing and token files against direct encoding."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,6 +50,18 @@ def test_packing_keeps_every_piece_once(docs, per_partition):
         assert sum(length for _, length in own) <= 64
 
 
+def test_packing_bounds_every_partition(spark):
+    sizes = np.random.default_rng(2).integers(18, 28, 600).tolist()
+    docs = spark.createDataFrame([(i, " ".join(["the"] * n)) for i, n in enumerate(sizes)], "doc_id long, text string")
+    rows = packing.pack_documents(docs, tokenizer_json("word_bpe_49k.json"), 64, 60).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(600))
+    assert max(Counter(r.sequence_id >> 32 for r in rows).values()) < 120
+    filled = Counter()
+    for r in rows:
+        filled[r.sequence_id] += r.length
+    assert max(filled.values()) <= 64
+
+
 def test_bound_counts_halves():
     assert packing.lower_bound(np.array([51, 51, 51, 10]), 100) == 3
 
