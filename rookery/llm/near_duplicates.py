@@ -70,7 +70,7 @@ def binaries(rows: np.ndarray) -> pa.Array:
 
 
 def sign(docs: DataFrame, width: int) -> DataFrame:
-    """Per row: a key of its word sequence, band keys, one byte of each register of both signatures, and its set of shingles."""
+    """Per row: a hash of its text, a key of its word sequence, band keys, one byte of each register of both signatures, and its set of shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -99,9 +99,9 @@ def sign(docs: DataFrame, width: int) -> DataFrame:
             use[:, BANDS:] &= bands[:, BANDS:] != bands[:, :BANDS]  # a band that both signatures share counts once
             keys = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(use.sum(axis=1)))).astype(np.int32)), pa.array(bands[use].view(np.int64)))
             sets = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer((items >> np.uint64(32)).astype(np.uint32))])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), binaries(node), keys, binaries(signature.astype(np.uint8)), sets], ["doc_id", "node", "bands", "signature", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), binaries(node), keys, binaries(signature.astype(np.uint8)), sets], ["doc_id", "text_hash", "node", "bands", "signature", "shingles"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, node binary, bands array<long>, signature binary, shingles binary")
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(run, "doc_id long, text_hash long, node binary, bands array<long>, signature binary, shingles binary")
 
 
 def likely_links(signed: DataFrame, threshold: float, block: int) -> DataFrame:
@@ -179,6 +179,15 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     return shared
 
 
+def rooted_texts(docs: DataFrame, threshold: float, width: int, block: int) -> DataFrame:
+    """Per row: its doc_id, a hash of its text, and ``root``, which all texts of a class share."""
+    signed = materialize(sign(docs, width), "signed")
+    groups = connect(likely_links(signed, threshold - MARGIN, block))
+    groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
+    roots = connect(verified_links(signed, groups, threshold, block))
+    return signed.select("doc_id", "text_hash", "node").join(roots, "node", "left").select("doc_id", "text_hash", F.coalesce("root", "node").alias("root"))
+
+
 def duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5, block: int = 1000) -> DataFrame:
     """The class of every document: those linked by chains of similarities of at least ``threshold``.
 
@@ -189,18 +198,17 @@ def duplicate_classes(docs: DataFrame, threshold: float = 0.8, width: int = 5, b
     gives one row. Groups of more than ``block`` different texts are compared
     block by block in separate tasks, so no pair is left out.
     """
-    signed = materialize(sign(docs, width), "signed")
-    groups = connect(likely_links(signed, threshold - MARGIN, block))
-    groups = groups.unionByName(groups.select(F.col("root").alias("node"), "root").distinct())
-    roots = connect(verified_links(signed, groups, threshold, block))
-    rooted = signed.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
+    rooted = rooted_texts(docs, threshold, width, block)
     return rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")), "root").select("doc_id", "class_id")
 
 
-def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, width: int = 5, block: int = 1000) -> DataFrame:
     """One document of each class, the one with the smallest doc_id, with all its columns.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id stay, since nothing tells them apart.
+    Texts of different classes all stay, also under one doc_id. Rows without a doc_id stay, since nothing tells them apart.
     """
-    kept = duplicate_classes(docs.filter("doc_id IS NOT NULL"), threshold).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.filter("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id IS NULL")).select(*docs.columns)
+    mark = "_".join(("text_hash", *docs.columns))  # longer than any column's name, so none has it
+    named = docs.filter("doc_id IS NOT NULL")
+    kept = rooted_texts(named, threshold, width, block).groupBy("root").agg(F.min(F.struct("doc_id", F.col("text_hash").alias(mark))).alias("kept")).select("kept.*")
+    one = named.withColumn(mark, F.xxhash64("text")).join(kept, ["doc_id", mark], "left_semi").dropDuplicates(["doc_id", mark])
+    return one.select(*docs.columns).unionByName(docs.filter("doc_id IS NULL"))

@@ -67,6 +67,12 @@ def test_near_duplicates_share_a_class(docs, no_docs):
     assert kept.columns == docs.columns and sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 4, 7, 8, 9]
 
 
+def test_different_texts_under_one_id_stay(spark):
+    rows = [(1, "one clean text"), (1, "another clean text"), (1, "one clean text"), (2, "Another clean  text"), (3, "a third")]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "another clean text"), (1, "one clean text"), (3, "a third")]
+
+
 def test_near_duplicates_when_one_repeats_a_passage(spark):
     rows = []
     for pair in range(20):
