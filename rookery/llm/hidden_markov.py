@@ -163,17 +163,12 @@ def training_forms(row: dict) -> tuple[np.ndarray, np.ndarray]:
     return forms[np.repeat(learn, np.diff(first))], np.concatenate(([0], np.cumsum(np.diff(first)[learn])))
 
 
-def train(blocks: DataFrame, form_tokens: np.ndarray, rounds: int, warm_up: int = 12) -> Model:
-    """Baum-Welch over all training texts; the first guess is drawn to shape on one block."""
+def train(blocks: DataFrame, form_tokens: np.ndarray, rounds: int) -> Model:
+    """Baum-Welch; every round counts over all training texts."""
     random = np.random.default_rng(5)
     share = (form_tokens + 1) / (form_tokens + 1).sum()
     emit = share * np.exp(random.normal(0, 1, (STATES, FORMS)))
     model = Model(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.3 / STATES) + 0.7 * np.eye(STATES), emit / emit.sum(axis=1, keepdims=True))
-    sample = blocks.select("forms", "tokens", "first", "held_out").limit(1).collect()
-    for row in sample:
-        forms, first = training_forms(row.asDict())
-        for _ in range(warm_up if len(forms) else 0):
-            model = Model.from_counts(model.expected(forms, first))
     for _ in range(rounds):
         shared = blocks.sparkSession.sparkContext.broadcast(model)
 
@@ -194,7 +189,7 @@ def train(blocks: DataFrame, form_tokens: np.ndarray, rounds: int, warm_up: int
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column, rounds: int = 2, bucket_words: int = 2_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, rounds: int = 14, bucket_words: int = 2_000_000) -> DataFrame:
     """The log10 probability of every whole text, under the model and under plain word frequencies.
 
     Takes ``doc_id`` and ``text``; other columns are ignored. Words stand

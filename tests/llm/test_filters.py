@@ -131,6 +131,13 @@ def test_likelihood_counts_and_empty_rows(docs, no_docs):
     assert hidden_markov.score_texts(no_docs, held()).count() == 0
 
 
+def test_training_does_not_depend_on_the_first_block(spark):
+    rows = [(i, " ".join(np.random.default_rng(i).permutation(words.split())), False) for i, words in enumerate(["the house was over there", "das Haus steht schon lange"])]
+    blocks = hidden_markov.encode(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartitionByRange(2, "doc_id")).localCheckpoint()
+    one, other = (hidden_markov.train(blocks.orderBy(order), np.ones(hidden_markov.FORMS), 2) for order in (F.col("block"), F.col("block").desc()))
+    assert blocks.count() == 2 and np.allclose(one.emit, other.emit)
+
+
 def test_nearest_codes_equal_brute_force(spark):
     signs = np.random.default_rng(1).normal(size=(300, 32))
     vectors = spark.createDataFrame([*((i, x.tolist()) for i, x in enumerate(signs)), (None, [1.0]), (301, None)], "vec_id long, embedding array<double>")
