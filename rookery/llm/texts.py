@@ -9,13 +9,12 @@ the batch size; a document longer than the bound gets a slice of its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 # ASCII letters A-Z to a-z, every other byte to itself.
@@ -48,16 +47,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             first = last
 
 
-@lru_cache(maxsize=1)
-def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the multiplier and of its inverse, 2**bits of each."""
-    inverse = pow(MULTIPLIER, -1, 1 << 64)
-    out = []
-    for base in (MULTIPLIER, inverse):
-        steps = np.full(1 << bits, base, dtype=np.uint64)
-        steps[0] = 1
-        out.append(np.multiply.accumulate(steps))
-    return out[0], out[1]
+def powers(base: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number modulo 2**64."""
+    low, high = np.full(4096, base, dtype=np.uint64), np.full(n // 4096 + 1, pow(base, 4096, 1 << 64), dtype=np.uint64)
+    low[0] = high[0] = 1
+    return np.multiply.outer(np.multiply.accumulate(high), np.multiply.accumulate(low)).ravel()[:n]
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -78,9 +72,9 @@ class SpanHash:
     """64-bit hashes of any byte spans of one array: equal bytes give equal hashes, wherever they stand."""
 
     def __init__(self, data: np.ndarray):
-        forward, self.back = _powers(max(22, int(len(data)).bit_length()))
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
-        np.cumsum(BYTE_VALUES[data] * forward[: len(data)], out=self.sums[1:])
+        np.cumsum(BYTE_VALUES[data] * powers(MULTIPLIER, len(data)), out=self.sums[1:])
+        self.back = powers(pow(MULTIPLIER, -1, 1 << 64), len(data) + 1)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.back[starts])
