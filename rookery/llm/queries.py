@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from ..session import new_work_dir
 from ..sources.tables import read_table
-from . import codes, decontamination, hidden_markov, language, near_duplicates, nearest_codes, packing, repeated_passages, secrets, toxicity
-from .tokens import tokenizer_json
+from . import codes, decontamination, hidden_markov, language, near_duplicates, nearest_codes, packing, repeated_passages, secrets, token_alignment, token_counts, toxicity, vector_codes
+from .tokens import tokenizer_json, tokenizer_model
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
@@ -66,3 +66,18 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without passages of 200 bytes that the corpus repeats."""
     return repeated_passages.remove_repeated(read_table(spark, root, "documents")).drop("kept")
+
+
+def text_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The number of tokens of every document, counted into a new store."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_model("piece_bpe_32k.model"), new_work_dir(spark, "token-counts"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers overlap in every document."""
+    return token_alignment.align_tokens(read_table(spark, root, "documents"), tokenizer_json("byte_bpe_50k.json"), tokenizer_model("piece_bpe_32k.model"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as eight codes of four bits."""
+    return vector_codes.compress(read_table(spark, root, "embeddings"))

@@ -24,7 +24,12 @@ WORD_UNIT = re.compile(f"[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[ \n.,!?|*%$#&]|$)|[^{BLANKS
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
     """The definition of a tokenizer, read where the job starts so that executors need no file."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+    return tokenizer_model(name, folder).decode()
+
+
+def tokenizer_model(name: str, folder: str | None = None) -> bytes:
+    """The same for a tokenizer that is stored as a binary model."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
         return file.read()
 
 
@@ -34,13 +39,15 @@ class Encoder:
     ``units`` bounds the cache, which has two generations: when the younger one
     is full it replaces the older one, and units still in use move over. So
     frequent units stay known in a corpus that never stops bringing new ones.
+    With ``plain``, the strings of special tokens in a text are ordinary text.
     """
 
-    def __init__(self, definition: str, units: int = 600_000):
+    def __init__(self, definition: str, units: int = 600_000, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = plain
         bare, spaced = self.tokenizer.encode_batch(["a", " \n a "], add_special_tokens=False)
         self.unit = WORD_UNIT if bare.ids == spaced.ids else UNIT
         self.units = units
@@ -63,6 +70,47 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, plain: bool = False) -> Encoder:
     """The encoder of this worker process, which keeps its cache from task to task."""
-    return Encoder(definition)
+    return Encoder(definition, plain=plain)
+
+
+class PieceEncoder:
+    """Encode texts with a sentencepiece model, without begin, end or special tokens.
+
+    The library's memory grows with the text it is given. Where no piece of the
+    vocabulary has a blank behind another character, a long text is cut before
+    such blanks, and the parts give exactly the ids of the whole.
+    """
+
+    BLANK = "\u2581"  # how pieces write a blank; texts may hold it too
+    CUT = re.compile("(?<=[^ \u2581])[ \u2581](?=.)", re.DOTALL)
+
+    def __init__(self, model: bytes, part: int = 1 << 16):
+        from sentencepiece import SentencePieceProcessor
+
+        self.processor = SentencePieceProcessor(model_proto=model)
+        pieces = [self.processor.id_to_piece(i) for i in range(self.processor.vocab_size())]
+        parted = self.processor.encode("a a") == 2 * self.processor.encode("a")  # each text gets a blank in front
+        self.part = part if parted and not any(self.BLANK in piece.lstrip(self.BLANK) for piece in pieces) else None
+
+    def __call__(self, texts: Iterable[str | None]) -> Iterable[list[int]]:
+        """The ids of each text; null is the empty text."""
+        for text in texts:
+            text = text or ""
+            if not self.part or len(text) <= self.part:
+                yield self.processor.encode(text, num_threads=1)
+                continue
+            ids, at = [], 0
+            while at < len(text):
+                cut = self.CUT.search(text, at + self.part)
+                end = cut.start() if cut else len(text)
+                ids += self.processor.encode(text[at + (at > 0) : end], num_threads=1)  # the blank at a cut comes back in front
+                at = end
+            yield ids
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(model: bytes) -> PieceEncoder:
+    """The sentencepiece encoder of this worker process."""
+    return PieceEncoder(model)
