@@ -28,6 +28,7 @@ FORMS = 2048  # the last one is the end of a text
 END = np.uint64(1)
 STATES = 8
 SEGMENT = 64
+BLOCK_BYTES = 4 << 20
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, first array<int>, tokens binary, hashes binary, forms binary, trained binary"
 
 
@@ -38,7 +39,7 @@ def encode(docs: DataFrame) -> DataFrame:
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BLOCK_BYTES):
             data, starts = text_bytes(batch.column("text"))
             hashes, begin, end, first = words(data, starts)
             lowered = LOWER[data]

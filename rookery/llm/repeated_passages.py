@@ -25,6 +25,7 @@ from .texts import SpanHash, mix, runs, slices, text_bytes
 
 LENGTH = 200
 ANCHOR = 40
+BLOCK_BYTES = 4 << 20
 REPEATED, COMPARE = 1, 2  # what is known of a context
 SPLITTER = 0xFF  # never part of UTF-8
 
@@ -62,7 +63,7 @@ def find_contexts(texts: DataFrame) -> DataFrame:
         from pyspark import TaskContext
 
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
+        for batch in slices(batches, limit=BLOCK_BYTES):
             data, starts = text_bytes(batch.column("text"))
             first, number, anchor, whole = contexts(data, starts)
             order = np.argsort(anchor, kind="stable")
