@@ -59,11 +59,13 @@ def _outside_variations(tokens: Column) -> Column:
 def move_tokens(pgn: Column) -> Column:
     """Main-line plies as written, in order, with '+' and '#' removed.
 
-    Brace comments (which may wrap over lines), header lines, parenthesised
+    Header lines, brace comments (which may wrap over lines), parenthesised
     variations of any depth, move-number markers and the result token are
-    dropped; every remaining token is one ply.
+    dropped; every remaining token is one ply. The headers above the moves go
+    first, since their text may hold a brace.
     """
-    body = F.regexp_replace(pgn, r"\{[^}]*\}", " ")
+    body = F.regexp_replace(pgn, r"\A(?:\s*+\[[^\n]*+)++", " ")
+    body = F.regexp_replace(body, r"\{[^}]*\}", " ")
     body = F.regexp_replace(body, r"(?m)^\[[^\n]*$", " ")
     body = F.regexp_replace(body, r"\d+\.(\.\.)?", " ")
     body = F.regexp_replace(body, r"([()])", " $1 ")

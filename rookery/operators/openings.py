@@ -2,9 +2,9 @@
 
 A book line is a space-separated move string; its ancestors are its prefixes.
 The hierarchy names, for each line and each of ``levels`` plies, the deepest
-named ancestor. A game is named by its longest opening prefix found in the
-hierarchy. The book is a fixed, bounded table (a few thousand lines), so it
-is broadcast after its size is checked; games are never shuffled for it.
+named ancestor. Games follow the book's prefix trees (see ``book_tree``). The
+book is a fixed, bounded table (a few thousand lines), so it is broadcast after
+its size is checked; games are never shuffled for it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, Params
 from ..functions.labels import surrogate_key
 from ..functions.pgn import move_tokens
+from ..sources.games import INGESTED
 from ..sql import with_ctes
+from .book_tree import add_book_line
 from .joins import broadcast_if_small
+from .games import PROCESSABLE
 from .plies import PLY_CHAIN
 
 
@@ -91,64 +94,26 @@ def game_opening_prefixes(moves: DataFrame, levels: int = 10) -> DataFrame:
     return seq.select("uuid", "username", *prefix_exprs("_plies", levels))
 
 
-def _book_by_line(hierarchy: DataFrame, levels: int) -> DataFrame:
-    """One hierarchy row per move string: the least name's row."""
-    lv = level_columns(levels)
-    return hierarchy.groupBy("uci").agg(F.min_by(F.struct(*lv), F.col("name")).alias("_lv")).select(
-        F.col("uci").alias("_uci"), *[F.col(f"_lv.{c}").alias(c) for c in lv])
+def match_game_openings(views: DataFrame, lines: DataFrame, levels: int = 10, params: Params = DEFAULT,
+                        book_rows: int | None = None) -> DataFrame:
+    """Name each view's opening after each of ``levels`` plies, by the deepest book line its moves have followed so far.
 
-
-def name_openings(views: DataFrame, hierarchy: DataFrame, levels: int = 10, params: Params = DEFAULT,
-                  book_rows: int | None = None) -> DataFrame:
-    """Add the ten level names to rows that carry ``opener_1_moves`` .. ``opener_{levels}_moves``.
-
-    Same rule as ``match_game_openings``, as one probe of the broadcast book
-    per prefix length: level i is taken from the longest prefix whose book row
-    has a level-i name. Every other column of ``views`` passes through, and the
-    rows keep their partitioning (no shuffle).
+    ``views`` carry ``opener_{levels}_moves``; their other columns pass through
+    and rows keep their partitioning. ``lines`` has ``uci``, ``eco`` and
+    ``name``; of lines with the same moves the least name counts. A ply beyond
+    the last book move keeps the name before it.
     """
-    lv = level_columns(levels)
-    book = broadcast_if_small(_book_by_line(hierarchy, levels), params, book_rows)
-    out = views
-    for n, prefix in enumerate(prefix_columns(levels), start=1):
-        # The same broadcast relation each time, so it is built and sent once.
-        out = out.join(book, F.col(prefix) == F.col("_uci"), "left").withColumnsRenamed(
-            {"_uci": f"_uci_{n}", **{c: f"_{c}_{n}" for c in lv}})
-    names = [F.coalesce(*[F.col(f"_{c}_{n}") for n in range(levels, 0, -1)]).alias(c) for c in lv]
-    return out.select(*views.columns, *names)
-
-
-def match_game_openings(prefixes: DataFrame, hierarchy: DataFrame, levels: int = 10,
-                        params: Params = DEFAULT, book_rows: int | None = None) -> DataFrame:
-    """Name each view's opening at every level from its longest prefix found in the hierarchy.
+    split = lines.select(F.split("uci", " ").alias("moves"), "name", "eco").filter("uci != ''")
+    found = add_book_line(views, F.split(prefix_columns(levels)[-1], " "), split, params, book_rows)
+    names = F.col("book_line.names")
+    return found.select(*views.columns, *[F.get(names, F.least(F.lit(i), F.size(names)) - 1).alias(name)
+                                          for i, name in enumerate(level_columns(levels), start=1)])
 
-    Returns the view's prefixes beside the level names, so no join back is needed.
 
-    Level i is the level-i name of the hierarchy row matching the longest
-    prefix that has a non-NULL level-i name; several rows for one move string
-    resolve to the least name's row.
-
-    ``book_rows`` (the book's row count) bounds the hierarchy, which has one
-    row per book line; without it the hierarchy is counted before broadcast.
-    """
-    lv = level_columns(levels)
-    book = _book_by_line(hierarchy, levels)
-    arr = F.array(*[F.struct(F.lit(n).alias("n"), F.col(c).alias("p"))
-                    for n, c in enumerate(prefix_columns(levels), start=1)])
-    long = prefixes.select("uuid", "username", F.explode(arr).alias("_x")).select(
-        "uuid", "username", F.col("_x.n").alias("_n"), F.col("_x.p").alias("_prefix"))
-    hits = long.join(broadcast_if_small(book, params, book_rows), long["_prefix"] == book["_uci"], "left")
-    named = hits.groupBy("uuid", "username").agg(
-        *[F.max(F.when(F.col("_n") == n, F.col("_prefix"))).alias(c)
-          for n, c in enumerate(prefix_columns(levels), start=1)],
-        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("_n"))).alias(c) for c in lv])
-    return named
-
-
-def dim_games_openings(moves: DataFrame, hierarchy: DataFrame, as_of, levels: int = 10,
+def dim_games_openings(moves: DataFrame, lines: DataFrame, as_of, levels: int = 10,
                        params: Params = DEFAULT, book_rows: int | None = None) -> DataFrame:
     """Opening dimension: keys, the ten move prefixes and the ten level names of each view."""
-    out = match_game_openings(game_opening_prefixes(moves, levels), hierarchy, levels, params, book_rows)
+    out = match_game_openings(game_opening_prefixes(moves, levels), lines, levels, params, book_rows)
     out = out.withColumns({
         "games_sk": surrogate_key("uuid", "username"),
         "players_sk": surrogate_key("username"),
@@ -158,6 +123,21 @@ def dim_games_openings(moves: DataFrame, hierarchy: DataFrame, as_of, levels: in
                       *level_columns(levels), "run_timestamp")
 
 
+def movetext_openings(games: DataFrame, book: DataFrame, scored: DataFrame, params: Params = DEFAULT,
+                      book_rows: int | None = None) -> DataFrame:
+    """The longest book line that each game's written moves begin with, and whether the engine has scored the game.
+
+    Works from the game text alone, so games waiting for the engine are named
+    too. Games without moves, and those that leave the book with their first
+    move, have no line.
+    """
+    lines = book.select(move_tokens(F.col("pgn")).alias("moves"), "name", "eco")
+    named = add_book_line(games.select("uuid", "username", "pgn"), move_tokens(F.col("pgn")), lines, params, book_rows)
+    known = scored.select("uuid").distinct().withColumn("scored", F.lit(True))
+    return named.join(known, "uuid", "left").select("uuid", "username", F.col("book_line.plies").alias("book_plies"), "book_line.eco",
+                                                    "book_line.name", F.coalesce("scored", F.lit(False)).alias("scored"))
+
+
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
 # names; the tests compare the Spark jobs with it.
 
@@ -206,6 +186,27 @@ prefixes AS (
     FROM moves GROUP BY uuid, username
 )"""
 
+# The opening of every analysable game by its written moves, scored or not.
+MOVETEXT_OPENINGS_SQL = with_ctes(INGESTED, PROCESSABLE) + r"""
+, parsed AS (
+    SELECT *, list_filter(string_split_regex(trim(regexp_replace(regexp_replace(regexp_replace(pgn,
+        '^(\s*\[[^\n]*(\n|$))*', ''), '\{[^}]*\}', ' ', 'g'), '\d+\.(\.\.)?', ' ', 'g')), '\s+'),
+        lambda x: x NOT IN ('', '1-0', '0-1', '1/2-1/2', '*')) AS tokens
+    FROM (SELECT uuid, username, NULL AS eco, NULL AS name, pgn FROM processable
+          UNION ALL SELECT NULL, NULL, eco, name, pgn FROM opening_book)
+),
+lined AS (
+    SELECT * EXCLUDE (tokens), len(tokens) AS plies, array_to_string(list_transform(tokens, lambda x: rtrim(x, '+#')), ' ') || ' ' AS line FROM parsed
+),
+fitting AS (
+    SELECT g.uuid, g.username, min({'depth': -b.plies, 'name': b.name, 'eco': b.eco}) AS book
+    FROM lined g JOIN lined b ON g.uuid IS NOT NULL AND b.uuid IS NULL AND b.plies > 0 AND starts_with(g.line, b.line)
+    GROUP BY g.uuid, g.username
+)
+SELECT g.uuid, g.username, CAST(-book.depth AS BIGINT) AS book_plies, book.eco AS eco, book.name AS name,
+       g.uuid IN (SELECT uuid FROM scored_plies) AS scored
+FROM lined g LEFT JOIN fitting f ON f.uuid = g.uuid AND f.username = g.username WHERE g.uuid IS NOT NULL"""
+
 LEVELS = range(1, 11)
 
 # A view's prefixes become rows; each level takes the name found by the longest of them.

@@ -66,8 +66,7 @@ def enrich_plies(games: DataFrame, scores: DataFrame, clocks: DataFrame, params:
     g = games.select("uuid", "username", "playing_as", *carry)
     s = scores.select("uuid", "move_number", "move", "score_white")
     c = clocks.select("uuid", "move_number", "time_remaining_seconds")
-    plies = s.join(c, ["uuid", "move_number"], "inner")
-    j = g.join(plies, "uuid", "inner")
+    j = g.join(s, "uuid").join(c, ["uuid", "move_number"])  # scores of other games go first
 
     colour = F.when(F.col("move_number") % 2 == 1, F.lit("White")).otherwise(F.lit("Black"))
     j = j.withColumns({

@@ -67,20 +67,28 @@ def miss_matrix_exprs(params: Params = DEFAULT) -> list[Column]:
     return out
 
 
+# The kinds of blunder whose clock is reported, with the context they need.
+CLOCK_AT_BLUNDER = {"blunder_massive_blunder": None, "massive_blunder": None,
+                    "missed_opp_massive_blunder": "Missed Opportunity", "throw_massive_blunder": "Throw"}
+
+
+def clock_at_blunder_names() -> list[str]:
+    return [f"first_{kind}_playing_prct_time_remaining" for kind in CLOCK_AT_BLUNDER]
+
+
 def clock_at_blunder_exprs() -> list[Column]:
     """Lowest clock fraction over the player's blunders of each kind.
 
     Named 'first' after the dashboard's wording, but the minimum is intended:
     clocks mostly fall, so it usually reflects the latest such ply.
     """
-    cat, ctx, r = F.col("miss_category_playing"), F.col("miss_context_playing"), F.col("prct_time_remaining")
-    massive = cat == "Massive Blunder"
-    return [
-        F.min(F.when(cat.isin("Blunder", "Massive Blunder"), r)).alias("first_blunder_massive_blunder_playing_prct_time_remaining"),
-        F.min(F.when(massive, r)).alias("first_massive_blunder_playing_prct_time_remaining"),
-        F.min(F.when(massive & (ctx == "Missed Opportunity"), r)).alias("first_missed_opp_massive_blunder_playing_prct_time_remaining"),
-        F.min(F.when(massive & (ctx == "Throw"), r)).alias("first_throw_massive_blunder_playing_prct_time_remaining"),
-    ]
+    out = []
+    for name, (kind, context) in zip(clock_at_blunder_names(), CLOCK_AT_BLUNDER.items()):
+        fits = F.col("miss_category_playing").isin("Massive Blunder", *(["Blunder"] if kind.startswith("blunder") else []))
+        if context:
+            fits &= F.col("miss_context_playing") == context
+        out.append(F.min(F.when(fits, F.col("prct_time_remaining"))).alias(name))
+    return out
 
 
 def clock_at_phase_end_exprs(params: Params = DEFAULT) -> list[Column]:
@@ -128,10 +136,7 @@ def stats_measure_columns(params: Params = DEFAULT) -> list[str]:
                      f"nb_missed_opportunity_blunder_{side}_{ph.key}",
                      f"nb_missed_opportunity_massive_blunder_{side}_{ph.key}",
                      f"nb_throw_blunder_{side}_{ph.key}", f"nb_throw_massive_blunder_{side}_{ph.key}"]
-    cols += ["first_blunder_massive_blunder_playing_prct_time_remaining",
-             "first_massive_blunder_playing_prct_time_remaining",
-             "first_missed_opp_massive_blunder_playing_prct_time_remaining",
-             "first_throw_massive_blunder_playing_prct_time_remaining"]
+    cols += clock_at_blunder_names()
     cols += [f"prct_time_remaining_playing_{ph.key}" for ph in params.bounded_phases]
     cols += ["median_score_playing", "max_score_playing", "min_score_playing", "std_score_playing",
              "max_score_playing_range", "max_score_playing_type"]

@@ -232,6 +232,12 @@ def match_game_openings(spark: SparkSession, root: str) -> DataFrame:
     return named.select("uuid", "username", *open_ops.level_columns(DEFAULT.opening_levels))
 
 
+def movetext_openings(spark: SparkSession, root: str) -> DataFrame:
+    """The opening of every analysable game by its written moves, whether or not the engine has scored it."""
+    m = _marts(spark, root)
+    return open_ops.movetext_openings(games_ops.filter_processable(m.raw_games), m.raw.opening_book, m.raw.scored_plies, m.params, m.book_rows)
+
+
 def dim_games_openings(spark: SparkSession, root: str) -> DataFrame:
     """Write the opening dimension and read it back."""
     work = new_work_dir(spark, "openings-dim")

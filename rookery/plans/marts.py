@@ -103,9 +103,8 @@ class Marts:
 
     @cached_property
     def game_lines(self) -> DataFrame:
-        """The hierarchy that games are matched with: scored plies carry either notation."""
-        return open_ops.build_opening_hierarchy(open_ops.in_both_notations(self.raw.opening_book), self.params.opening_levels,
-                                                self.params, 2 * self.book_rows)
+        """The book lines that games are matched with: scored plies carry either notation."""
+        return open_ops.in_both_notations(self.raw.opening_book)
 
     @cached_property
     def prefixes(self) -> DataFrame:
@@ -128,15 +127,15 @@ class Marts:
     def named_view_stats(self) -> DataFrame:
         """Per-game facts with opening prefixes and names, from one pass over the move fact.
 
-        The stats aggregate also gathers each view's first plies, and the
-        names come from broadcast book probes on the same rows, so the
-        analytics table reads the plies once instead of once per mart.
+        The stats aggregate also gathers each view's first plies, which then
+        follow the opening book on the same rows, so the analytics table reads
+        the plies once instead of once per mart.
         """
         levels = self.params.opening_levels
         views = stats_ops.game_stats(self.fct_game_moves, self.params,
                                      {"_opening_plies": open_ops.opening_plies(levels)})
         views = views.select("*", *open_ops.prefix_exprs("_opening_plies", levels)).drop("_opening_plies")
-        named = open_ops.name_openings(views, self.game_lines, levels, self.params, 2 * self.book_rows)
+        named = open_ops.match_game_openings(views, self.game_lines, levels, self.params, 2 * self.book_rows)
         return stats_ops.stats_fact(named, self.params, keep=tuple(obt_ops.OPENING_ATTRS))
 
     @cached_property

@@ -46,11 +46,11 @@ def test_reports_have_no_cartesian_product(static_plans):
 
 
 def test_analytics_table_reads_scored_plies_once(static_plans):
-    """Stats and opening names come from one pass: one scan of the plies, one broadcast of the book."""
+    """Stats and opening names come from one pass: one scan of the plies, one lookup in the book."""
     plan = plan_text(jobs.build_obt(static_plans, data_dir("sf0.01")))
     ply_scans = re.findall(r"FileScan parquet \[[^\]]*score_white[^\]]*\]", plan)
     assert len(ply_scans) == 1, ply_scans
-    assert plan.count("ReusedExchange") >= 9
+    assert len(re.findall(r"BroadcastHashJoin \[[^\n]*first_move", plan)) == 1
     assert "hashpartitioning(players_sk" not in plan  # one account can own a large part of the rows
 
 
