@@ -34,7 +34,7 @@ from ..sources import archives as arch_src
 from ..sources import profiles as prof_src
 from ..sources.games import RAW_GAME_COLUMNS, ingest_game_archives as ingest_rows
 from ..sources.tables import materialize, read_table, table_exists, write_table
-from . import refresh
+from . import audit, publish, refresh
 from .marts import Marts, RawTables
 
 AS_OF = DEFAULT_AS_OF
@@ -76,6 +76,27 @@ def plan_archive_loads(spark: SparkSession, root: str) -> DataFrame:
     return chosen
 
 
+GROUP_STARTS = {"friends": "2025/01", "default_users": "2026/04"}
+
+
+def plan_group_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Archives to fetch for the players on the alias list, and for all others from a later month on."""
+    work = new_work_dir(spark, "archives")
+    write_table(read_table(spark, root, "checked_archives"), work, "checked_archives")
+    listed = arch_src.list_archives(read_table(spark, root, "archive_listings"))
+    known = read_table(spark, root, "username_aliases").select(F.lower("username").alias("alias")).distinct()
+    grouped = listed.join(known, F.lower("username") == F.col("alias"), "left").withColumn(
+        "group_name", F.when(F.col("alias").isNull(), "default_users").otherwise("friends"))
+    return arch_src.plan_group_loads(grouped, work, GROUP_STARTS, AS_OF)
+
+
+def audit_source_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the analysable games, the scores and the clock readings, and check the stored tables."""
+    m = _marts(spark, root)
+    games = games_ops.add_player_perspective(games_ops.filter_processable(m.raw_games), m.params)
+    return audit.audit_layers({"games": games, "scores": m.raw.scored_plies, "clocks": m.clocks}, new_work_dir(spark, "layers"))
+
+
 def load_player_profiles(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "profiles")
     prof_src.load_player_profiles(read_table(spark, root, "player_profiles"), work)
@@ -273,7 +294,9 @@ RECENCY = ("games_sk", "end_time")
 
 
 def _obt(spark: SparkSession, root: str) -> DataFrame:
-    """The analytics table with result flags, as a plan. Reports that read it once use it as it is."""
+    """The analytics table with result flags: the stored one where ``root`` is a refreshed warehouse, else as a plan."""
+    if table_exists(spark, root, publish.ANALYTICS):
+        return obt_ops.add_result_flags(read_table(spark, root, publish.ANALYTICS))
     return _marts(spark, root).obt_flags
 
 
@@ -371,6 +394,14 @@ def player_report(spark: SparkSession, root: str, player: str | None = None) ->
     return build(rows, player, {}, None, LAST_N, MIN_GAMES)
 
 
+def publish_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Store the analytics table, then publish the headline, benchmark and opening figures of all players from it."""
+    work = new_work_dir(spark, "dashboard")
+    write_table(_marts(spark, root).obt, work, publish.ANALYTICS)
+    return publish.publish(spark, work, {"headline": summary_kpis(spark, work), "benchmark": player_benchmark(spark, work),
+                                         "openings": opening_win_rates(spark, work)})
+
+
 # ---------------------------------------------------------------- positions and progress
 
 def opening_transpositions(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,7 @@ so the write never reads the files it replaces.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
 
@@ -32,6 +33,7 @@ from ..operators import plies as ply_ops
 from ..operators import quality as q
 from ..operators import stats as stats_ops
 from ..operators.games import filter_processable
+from ..operators.scoring import score_games
 from ..sources.games import RAW_GAME_COLUMNS, flatten_games, merge_games
 from ..sources.tables import (append_rows, materialize, read_table, read_written, replace_partitions,
                               table_exists, write_table)
@@ -100,6 +102,24 @@ def append_clock_batch(raw_games: DataFrame, root: str, as_of: datetime, name: s
     return n
 
 
+def score_in_slices(pending: DataFrame, make_evaluator: Callable, root: str, as_of: datetime, games_per_slice: int = 10_000,
+                    name: str = SCORE_TABLE) -> None:
+    """Score games slice by slice and append each finished slice to the score table.
+
+    Engine time is the dearest input of the marts: when a run stops, the slices
+    it finished stay, and the next run scores only games that have no ply yet.
+    """
+    spark = pending.sparkSession
+    todo = pending.select("uuid", "pgn")
+    if table_exists(spark, root, name):
+        todo = todo.join(read_table(spark, root, name).select("uuid").distinct(), "uuid", "left_anti")
+    todo = materialize(todo, "to-score")
+    slices = -(-todo.count() // games_per_slice)
+    for number in range(slices):
+        own = todo.filter(F.pmod(F.xxhash64("uuid"), F.lit(slices)) == number)
+        append_rows(score_games(own, make_evaluator).withColumn("log_timestamp", F.lit(as_of).cast("timestamp")), root, name)
+
+
 def merge_players(new_rows: DataFrame, root: str, name: str = "players", after_high_water: bool = True) -> DataFrame:
     """Upsert players seen in new rows; by default only rows logged after the table's latest
     ``log_timestamp`` are read (pass ``after_high_water=False`` when batches may arrive out of order)."""
