@@ -154,7 +154,7 @@ def add_hits(before: pa.Array, hit: np.ndarray, first: np.ndarray) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_words: int = 500_000) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_words: int = 100_000) -> DataFrame:
     """Per document: its words, how many lie in a window of an item, and which items those are.
 
     Takes ``doc_id`` and ``text`` of the documents, ``item_id`` and ``text`` of
@@ -188,7 +188,7 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_word
     return out.select("doc_id", "n_words", "hits", "items").mapInArrow(report, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, items array<string>")
 
 
-def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_coverage: float = 0.5, shard_words: int = 500_000) -> DataFrame:
+def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_coverage: float = 0.5, shard_words: int = 100_000) -> DataFrame:
     """Cut item passages out of the documents; drop a document when more than ``max_coverage`` of its words are hits.
 
     Rows and columns stay otherwise as they are; ``n_chars`` follows the text.

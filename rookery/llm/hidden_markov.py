@@ -68,9 +68,11 @@ def count_words(blocks: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 hashes, forms, trained = np.frombuffer(row["hashes"], np.uint64), np.frombuffer(row["forms"], np.uint16), np.frombuffer(row["trained"], np.uint32)
-                cuts = np.searchsorted(hashes, [k * (1 << 64) // buckets for k in range(1, buckets)], side="left") if buckets > 1 else []
-                parts = [[x.tobytes() for x in np.split(values, cuts)] for values in (hashes, forms, trained)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int64)), pa.array(np.full(buckets, row["block"]))] + [pa.array(x, pa.binary()) for x in parts], ["bucket", "block", "hashes", "forms", "trained"])
+                cuts = np.searchsorted(hashes, np.array([k * (1 << 64) // buckets for k in range(1, buckets)], np.uint64))
+                edges = np.concatenate(([0], cuts, [len(hashes)])).astype(np.int64)
+                filled = np.flatnonzero(np.diff(edges))  # never more rows than words, however many buckets there are
+                parts = [[values[edges[k] : edges[k + 1]].tobytes() for k in filled] for values in (hashes, forms, trained)]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), row["block"]))] + [pa.array(x, pa.binary()) for x in parts], ["bucket", "block", "hashes", "forms", "trained"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):

@@ -126,7 +126,12 @@ def training_windows(docs: DataFrame, learn: Column, per_language: int, windows:
             yield pa.RecordBatch.from_arrays([batch.column("lang").take(pa.array(text[chosen])), pa.array([x.tobytes() for x in rows[chosen]], pa.binary())], ["lang", "window"])
 
     labelled = docs.filter(learn & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    ranked = labelled.select("doc_id", "lang", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")).alias("place"))
+    # The chosen documents have the smallest hashes of their language. Larger ones go first, by the language's size,
+    # so that a few times the sample meets in one task and not a share of every task's rows.
+    order = F.xxhash64("doc_id")
+    sizes = labelled.groupBy("lang").count()  # one row for each output of the network
+    near = labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang").filter((order.cast("double") + 2.0**63) / 2.0**64 * F.col("count") <= 4 * per_language)
+    ranked = near.select("doc_id", F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id")).alias("place"))
     chosen = ranked.filter(F.col("place") <= per_language).select("doc_id").distinct()
     found = labelled.select("doc_id", "lang", "text").join(chosen, "doc_id", "left_semi").select("lang", "text").mapInArrow(pick, "lang string, window binary").collect()
     found.sort()

@@ -84,7 +84,10 @@ def judge_contexts(blocks: DataFrame, buckets: int) -> DataFrame:
             for row in batch.to_pylist():
                 anchors, wholes = np.frombuffer(row["anchors"], np.uint64), np.frombuffer(row["wholes"], np.uint64)
                 cuts = np.searchsorted(anchors, np.array([k * (1 << 64) // buckets for k in range(1, buckets)], np.uint64))
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(buckets, dtype=np.int64)), pa.array(np.full(buckets, row["block"]))] + [pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary()) for values in (anchors, wholes)], ["bucket", "block", "anchors", "wholes"])
+                edges = np.concatenate(([0], cuts, [len(anchors)])).astype(np.int64)
+                filled = np.flatnonzero(np.diff(edges))  # never more rows than contexts, however many buckets there are
+                parts = [[values[edges[k] : edges[k + 1]].tobytes() for k in filled] for values in (anchors, wholes)]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), row["block"]))] + [pa.array(x, pa.binary()) for x in parts], ["bucket", "block", "anchors", "wholes"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):

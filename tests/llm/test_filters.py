@@ -1,12 +1,18 @@
 """Secrets, benchmark passages, near-duplicates, repeated passages, language, toxicity and likelihood on small rows."""
 
+import hashlib
+import re
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rookery.llm import decontamination, hidden_markov, language, near_duplicates, nearest_codes, repeated_passages, secrets, toxicity
+from rookery.session import new_work_dir
 
 
 def held():
@@ -92,8 +98,9 @@ def test_signatures_estimate_probability_jaccard():
     assert abs((signs[0] == signs[1]).mean() - exact) < 0.05
 
 
-def test_repeated_passages_equal_brute_force(docs, no_docs):
-    rows = repeated_passages.remove_repeated(docs).collect()
+@pytest.mark.parametrize("bucket", [2_000_000, 3])
+def test_repeated_passages_equal_brute_force(docs, no_docs, bucket):
+    rows = repeated_passages.remove_repeated(docs, bucket_contexts=bucket).collect()
     texts = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
     seen = Counter(text[i : i + 200] for _, text in texts for i in range(len(text) - 199))
     expected = []
@@ -123,17 +130,30 @@ def test_grammar_reads_clauses():
     assert score("the process was kill signal nine") < 0.5 and score("") < 0.5
 
 
-def test_likelihood_counts_and_empty_rows(docs, no_docs):
-    rows = hidden_markov.score_texts(docs, held()).collect()
+@pytest.mark.parametrize("bucket", [2_000_000, 10])
+def test_likelihood_counts_and_empty_rows(docs, no_docs, bucket):
+    rows = hidden_markov.score_texts(docs, held(), bucket_words=bucket).collect()
     learned = [r for r in docs.collect() if r.doc_id is None or r.doc_id % 5 != 1]
+    count = Counter(word for r in learned for word in [*(r.text or "").split(), ""])
+    base = sorted((r.doc_id or 0, sum(np.log10((count[w] + 0.5) / (count.total() + 0.5 * (len(count) + 1))) for w in [*(r.text or "").lower().split(), ""])) for r in docs.collect())
+    assert np.allclose(base, sorted((r.doc_id or 0, r.base_score) for r in rows))
     assert len(rows) == docs.count() and {r.train_tokens for r in rows} == {sum(len((r.text or "").split()) + 1 for r in learned)}
     assert all(r.n_tokens == 1 for r in rows if r.doc_id in (4, 5, 6)) and all(np.isfinite(r.score) for r in rows)
     assert hidden_markov.score_texts(no_docs, held()).count() == 0
 
 
+def test_recursion_equals_the_sum_over_all_paths():
+    random, forms = np.random.default_rng(4), np.array([3, 1, 2, 1, 0])
+    start, move, emit = (x / x.sum(axis=-1, keepdims=True) for x in (random.random(3), random.random((3, 3)), random.random((3, 4))))
+    total = 0.0
+    for path in product(range(3), repeat=len(forms)):
+        total += start[path[0]] * np.prod([move[a, b] for a, b in zip(path, path[1:])]) * np.prod([emit[s, x] for s, x in zip(path, forms)])
+    assert np.allclose(hidden_markov.Model(start, move, emit).log10(forms, np.array([0, 5])), np.log10(total))
+
+
 def test_training_does_not_depend_on_the_first_block(spark):
     rows = [(i, " ".join(np.random.default_rng(i).permutation(words.split())), False) for i, words in enumerate(["the house was over there", "das Haus steht schon lange"])]
-    blocks = hidden_markov.encode(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartitionByRange(2, "doc_id")).localCheckpoint()
+    blocks = hidden_markov.encode(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartitionByRange(2, "doc_id")).checkpoint()
     one, other = (hidden_markov.train(blocks.orderBy(order), np.ones(hidden_markov.FORMS), 2) for order in (F.col("block"), F.col("block").desc()))
     assert blocks.count() == 2 and np.allclose(one.emit, other.emit)
 
@@ -145,3 +165,54 @@ def test_nearest_codes_equal_brute_force(spark):
     for query in (0, 100, 200):
         distance = ((signs > 0) != (signs[query] > 0)).sum(axis=1)
         assert sorted((int(d), i) for i, d in enumerate(distance) if i != query)[:5] == sorted((r.distance, r.vec_id) for r in rows if r.query_id == query)
+
+
+def test_secrets_of_all_rows_equal_the_patterns(spark, docs, no_docs):
+    # Invented credentials, some too short to count.
+    texts = [None, "", "api_key: 'Zz12345678901' and TOKEN=short", "é secret=aaaaaaaaaaaa secret=bbbbbbbbbbbb", "AKIAABCDEFGHIJKLMN AKIASHORT", "0123456789abcdef" * 3 + " cafe", "passwd = " + "x" * 5000]
+    patterns = {"assign": (r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 2, 12), "access": (r"AKIA[A-Z0-9]+", 0, 18), "hex": (r"[0-9a-f]+", 0, 16)}
+    rows = spark.createDataFrame([(i, text, "x") for i, text in enumerate([*texts, texts[3]])], "doc_id long, text string, spans string")
+    for found, text in zip(sorted(secrets.scan_secrets(rows).collect()), [*texts, texts[3]]):
+        spans = [(m.start(), place, f"{kind}:{m.start()}:{m.end()}") for place, (kind, (pattern, group, least)) in enumerate(patterns.items()) for m in re.finditer(pattern, text or "") if len(m[group]) >= least]
+        assert [found.n_assign, found.n_access, found.n_hex] == [sum(place == k for _, place, _ in spans) for k in range(3)]
+        assert found.base_sha256 == hashlib.sha256(",".join(x for *_, x in sorted(spans)).encode()).hexdigest()
+        assert {x for *_, x in spans} <= set(found.spans.split(","))
+    assert secrets.scan_secrets(no_docs).count() == 0 and secrets.redact_secrets(no_docs).count() == 0
+    clean = secrets.redact_secrets(rows)
+    assert clean.columns == rows.columns and {r.doc_id: r.text for r in clean.collect()}[4] == f"{secrets.MARK} AKIASHORT"
+    assert Counter(map(tuple, secrets.redact_secrets(docs).collect())) == Counter(map(tuple, docs.collect()))
+
+
+def toxic_rows(spark):
+    """Made-up texts: half of them insult somebody."""
+    fill = [" ".join(np.random.default_rng(i).permutation("the old house by the river was quiet and green".split())) for i in range(80)]
+    rows = [(i, f"{fill[i]}. {f'you are {chr(97 + i // 9)}{chr(97 + i % 9)} blorfing' if i % 2 else 'we are at home'}, {fill[-i]}", "x") for i in range(80)]
+    return spark.createDataFrame([*rows, (81, None, "x"), (82, "", "x"), (1, rows[1][1], "x")], "doc_id long, text string, score string"), spark.createDataFrame([(i, i % 2, 5) for i in range(80)] + [(81, None, 5), (None, 1, 5)], "doc_id long, toxic int, quality int")
+
+
+def test_toxic_texts_are_found_and_dropped(spark, no_docs):
+    docs, labels = toxic_rows(spark)
+    found = toxicity.score_documents(docs, labels, F.col("doc_id") % 5 == 0).collect()
+    assert len(found) == 83 and all(r.predicted == (r.doc_id % 2 if r.doc_id < 80 else 0) and 0 <= r.score <= 1 for r in found)
+    assert {r.doc_id for r in found if r.held_out} == set(range(0, 80, 5))
+    kept = toxicity.drop_toxic(docs, labels)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [*range(0, 80, 2), 81, 82]
+    assert toxicity.score_documents(docs, labels.limit(0), held()).count() == 83 and toxicity.drop_toxic(no_docs, labels).count() == 0
+
+
+def test_pipeline_equals_its_stages(spark):
+    docs, labels = toxic_rows(spark)
+    root = new_work_dir(spark, "corpus")
+    item = " ".join(f"item{i}" for i in range(30))
+    more = spark.createDataFrame([(100, "a text of its own " + item + " " + " ".join(f"own{i}" for i in range(60)), "x"), (101, "token=abcdefghijklmnop and so on", "x")], docs.schema)  # an invented credential
+    tables = {"documents": docs.unionByName(more), "labels": labels, "benchmark": spark.createDataFrame([("b", item)], "item_id string, text string")}
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{name}.parquet")
+    docs, kept = spark.read.parquet(f"{root}/documents.parquet"), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root)
+        kept.append({r.doc_id: r for r in docs.collect()})
+    assert [set(x) for x in kept[1:4]] == [{*range(0, 80, 2), 81, 100, 101}] * 3  # null and empty texts are one class
+    assert "item" not in kept[2][100].text and kept[3][101].text == f"{secrets.MARK} and so on"
+    figures = lambda rows: Counter((r.doc_id, r.piece, r.length, r.ids_crc32) for r in rows)
+    assert figures(corpus_pipeline.run(spark, root).collect()) == figures(docs.collect())
