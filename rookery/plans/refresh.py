@@ -35,8 +35,8 @@ from ..operators import stats as stats_ops
 from ..operators.games import filter_processable
 from ..operators.scoring import score_games
 from ..sources.games import RAW_GAME_COLUMNS, flatten_games, merge_games
-from ..sources.tables import (append_rows, materialize, read_table, read_written, replace_partitions,
-                              table_exists, write_table)
+from ..sources.tables import (append_rows, finish_swaps, materialize, read_table, read_written, replace_partitions,
+                              swap_partitions, table_exists, write_table)
 from .marts import Marts, RawTables
 
 CLOCK_TABLE = "players_games_times"
@@ -145,11 +145,13 @@ def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABL
 
     Only the end-month partitions that hold the batch's rows, or earlier loads
     of the same views, are read, merged and replaced; the merged rows are
-    materialized first, so the write never reads the files it replaces. When a
+    materialized first, so the write never reads the files it replaces, and a
+    replacement that was cut off is completed by the next merge. When a
     view's move to another month leaves a partition empty, the whole table is
     written anew. Returns the touched months (a short list).
     """
     spark = batch_rows.sparkSession
+    finish_swaps(spark, root)
     flat = flatten_games(batch_rows)
     months = [r[0] for r in flat.select(end_month().alias(MONTH)).distinct().collect()]
     existing = None
@@ -160,7 +162,7 @@ def merge_raw_games(batch_rows: DataFrame, root: str, name: str = RAW_GAMES_TABL
         existing = stored.filter(F.col(MONTH).isin(months)).select(*RAW_GAME_COLUMNS)
     merged = materialize(merge_games(existing, flat).withColumn(MONTH, end_month()), "raw-games")
     if {r[0] for r in merged.select(MONTH).distinct().collect()} >= set(months):
-        replace_partitions(merged, root, name, MONTH)
+        swap_partitions(merged, root, name, MONTH)
     else:
         others = stored.filter(~F.col(MONTH).isin(months)).select(*merged.columns)
         write_table(materialize(merged.unionByName(others), "raw-games"), root, name, partition_by=[MONTH])
@@ -175,11 +177,17 @@ def _months_of(df: DataFrame, months: list[str] | None) -> DataFrame:
     return df if months is None else df.filter(F.col(MONTH).isin(months))
 
 
-def _write(df: DataFrame, root: str, name: str, months: list[str] | None) -> None:
-    if months is None:
-        write_table(df, root, name, "overwrite", partition_by=[MONTH])
-    else:
-        replace_partitions(df, root, name, MONTH)
+def derive_marts(games: DataFrame, marts: Marts, put: Callable[[DataFrame, str], DataFrame], run_at: datetime | None = None) -> dict[str, DataFrame]:
+    """The per-game marts of these rows of the game dimension, each handed to ``put`` before the next one reads what that returns."""
+    run_at = run_at or marts.as_of
+    moves = put(ply_ops.fct_game_moves(games, marts.scores, marts.clocks, run_at, marts.params, carry=(MONTH,)), "fct_game_moves")
+    view_months = games.select("uuid", "username", MONTH)
+    stats = put(stats_ops.fct_games_stats(moves, marts.params).join(view_months, ["uuid", "username"]), "fct_games_stats")
+    opened = open_ops.dim_games_openings(moves, marts.game_lines, run_at, marts.params.opening_levels, marts.params, 2 * marts.book_rows)
+    opened = put(opened.join(view_months, ["uuid", "username"]), "dim_games_openings")
+    obt = obt_ops.build_obt(stats, opened, games, marts.raw.aliases, marts.params, marts.alias_rows)
+    obt = put(obt.withColumn(MONTH, end_month()), "obt_games_stats_filtered")
+    return {"fct_game_moves": moves, "fct_games_stats": stats, "dim_games_openings": opened, "obt_games_stats_filtered": obt}
 
 
 def write_marts(marts: Marts, root: str, months: list[str] | None = None) -> dict[str, DataFrame]:
@@ -187,27 +195,22 @@ def write_marts(marts: Marts, root: str, months: list[str] | None = None) -> dic
 
     With ``months`` only those partitions are recomputed and replaced (the
     raw games given to ``marts`` must cover them); otherwise all are rewritten.
+    Rows are gathered by month first, and large months split, so that a month
+    gets few files however many tasks computed it.
     """
     def put(df: DataFrame, name: str) -> DataFrame:
-        _write(df, root, name, months)
+        gathered = df.hint("rebalance", MONTH)
+        if months is None:
+            write_table(gathered, root, name, "overwrite", partition_by=[MONTH])
+        else:
+            replace_partitions(gathered, root, name, MONTH)
         return _months_of(read_written(df, root, name), months)
 
     dim = put(marts.dim_games.withColumn(MONTH, end_month()), "dim_games")
-    moves = put(ply_ops.fct_game_moves(dim, marts.scores, marts.clocks, marts.as_of, marts.params, carry=(MONTH,)),
-                "fct_game_moves")
-    view_months = dim.select("uuid", "username", MONTH)
-    stats = put(stats_ops.fct_games_stats(moves, marts.params).join(view_months, ["uuid", "username"]),
-                "fct_games_stats")
+    tables = derive_marts(dim, marts, put)
     write_table(marts.hierarchy, root, "int_openings_hierarchy")
-    opened = open_ops.dim_games_openings(moves, marts.game_lines, marts.as_of, marts.params.opening_levels, marts.params,
-                                         2 * marts.book_rows)
-    opened = put(opened.join(view_months, ["uuid", "username"]), "dim_games_openings")
     write_table(marts.dim_players, root, "dim_players")
-    players = read_written(marts.dim_players, root, "dim_players")
-    obt = obt_ops.build_obt(stats, opened, dim, marts.raw.aliases, marts.params, marts.alias_rows)
-    obt = put(obt.withColumn(MONTH, end_month()), "obt_games_stats_filtered")
-    return {"dim_games": dim, "fct_game_moves": moves, "fct_games_stats": stats, "dim_games_openings": opened,
-            "dim_players": players, "obt_games_stats_filtered": obt}
+    return {"dim_games": dim, **tables, "dim_players": read_written(marts.dim_players, root, "dim_players")}
 
 
 def run_quality(marts_tables: dict[str, DataFrame], book: DataFrame, scored: DataFrame, clocks: DataFrame,

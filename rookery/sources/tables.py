@@ -53,6 +53,43 @@ def replace_partitions(df: DataFrame, root: str, name: str, column: str) -> None
      .partitionBy(column).parquet(table_path(root, name)))
 
 
+SWAPS = "partition_swaps"
+SWAP_COLUMNS = "source string, name string, partition_column string, done boolean"
+
+
+def swap_partitions(df: DataFrame, root: str, name: str, column: str) -> None:
+    """Replace partitions that cannot be computed again from elsewhere.
+
+    Spark removes the old partitions before it moves in the new ones. The new
+    rows therefore stay in a folder of their own, and the swap is noted in a
+    table before it begins and after it ends: ``finish_swaps`` completes one
+    that was cut off.
+    """
+    from ..session import new_work_dir
+    source = new_work_dir(df.sparkSession, "swap")
+    df.write.parquet(source)
+    _note_swap(df.sparkSession, root, source, name, column, False)
+    _move_in(df.sparkSession, root, source, name, column)
+
+
+def _note_swap(spark: SparkSession, root: str, source: str, name: str, column: str, done: bool) -> None:
+    append_rows(spark.createDataFrame([(source, name, column, done)], SWAP_COLUMNS).coalesce(1), root, SWAPS)
+
+
+def _move_in(spark: SparkSession, root: str, source: str, name: str, column: str) -> None:
+    replace_partitions(spark.read.parquet(source), root, name, column)
+    _note_swap(spark, root, source, name, column, True)
+
+
+def finish_swaps(spark: SparkSession, root: str) -> None:
+    """Do again every noted swap that did not end."""
+    if not table_exists(spark, root, SWAPS):
+        return
+    swaps = spark.read.schema(SWAP_COLUMNS).parquet(table_path(root, SWAPS))
+    for row in swaps.groupBy("source", "name", "partition_column").agg({"done": "max"}).filter("NOT `max(done)`").collect():
+        _move_in(spark, root, row.source, row.name, row.partition_column)
+
+
 def read_written(df: DataFrame, root: str, name: str) -> DataFrame:
     """Read back a table just written from ``df`` with ``df``'s schema, so an empty write reads as empty."""
     return df.sparkSession.read.schema(df.schema).parquet(table_path(root, name))

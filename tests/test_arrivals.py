@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from rookery.functions.labels import surrogate_key
-from rookery.plans import audit, jobs, publish, refresh
-from rookery.plans.marts import Marts
+from rookery.plans import audit, increments, jobs, publish, refresh
+from rookery.plans.marts import Marts, RawTables
 from rookery.session import new_work_dir
+from rookery.sources import tables
 from rookery.sources.archives import plan_group_loads
 from rookery.sources.tables import read_table, write_table
 from rookery.streaming import archives, late_scores
@@ -159,3 +160,44 @@ def test_publishing_again_replaces_the_figures(spark):
     assert {(r.measure, r.value) for r in figures if (r.username_global, r.item) == (one.username_global, one.playing_as)} == {(k, float(v)) for k, v in one.asDict().items() if k not in ("username_global", "playing_as")}
     empty = spark.createDataFrame([("ann", "m", None)], "username_global string, metric string, value_all double")
     assert [tuple(r) for r in publish.long_form(empty, "benchmark").collect()] == [("benchmark", "ann", "m", "value_all", None)]
+
+
+def test_increments_equal_a_full_refresh_when_nothing_is_late(spark):
+    raw, cut = RawTables.read(spark, data_dir("sf0.001")), int(datetime(2026, 9, 1, tzinfo=timezone.utc).timestamp())
+    older = RawTables(raw.archive_rows.filter(F.col("end_time") < cut), raw.scored_plies.limit(500), raw.opening_book, raw.aliases)
+    grown, whole = new_work_dir(spark, "grown"), new_work_dir(spark, "whole")
+    refresh.full_refresh(older, grown, AS_OF)
+    gained = increments.extend_marts(Marts(raw, AS_OF), grown, AS_OF).count()
+    sizes = {r.table_name: r.n_rows for r in refresh.full_refresh(raw, whole, AS_OF).collect()}
+    assert 0 < gained < sizes["dim_games"]
+    for name in ("dim_games", "fct_game_moves", "fct_games_stats", "dim_games_openings", "obt_games_stats_filtered"):
+        a, b = (read_table(spark, root, name) for root in (grown, whole))
+        assert a.count() == sizes[name] and a.exceptAll(b.select(*a.columns)).isEmpty(), name
+    report = increments.incremental_refresh(Marts(raw, AS_OF), grown, AS_OF)
+    assert {r.status for r in report.collect()} == {"kept"} and read_table(spark, grown, "dim_games").count() == sizes["dim_games"]
+
+
+def test_a_late_game_waits_for_a_full_refresh(spark):
+    raw, root = RawTables.read(spark, data_dir("sf0.001")), new_work_dir(spark, "late")
+    late = Marts(raw, AS_OF).dim_games.orderBy("end_time").first()
+    known = RawTables(raw.archive_rows.filter(F.col("uuid") != late.uuid), raw.scored_plies, raw.opening_book, raw.aliases)
+    increments.extend_marts(Marts(known, AS_OF), root, AS_OF)
+    found = {r.games_sk: r for r in increments.incremental_refresh(Marts(raw, AS_OF), root, AS_OF).collect()}
+    assert (found[late.games_sk].status, found[late.games_sk].nb_moves, found[late.games_sk].in_obt) == ("late", None, False)
+    assert Counter(r.status for r in found.values())["added"] == 0
+
+
+def test_a_swap_that_was_cut_off_is_completed(spark, monkeypatch):
+    root = new_work_dir(spark, "swap")
+    rows = lambda *values: spark.createDataFrame(values, "id long, month string")
+    write_table(rows((1, "a"), (2, "b")), root, "games", partition_by=["month"])
+
+    def stop(*_):
+        raise RuntimeError("cut off")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(tables, "_move_in", stop)
+        tables.swap_partitions(rows((1, "a"), (3, "a")), root, "games", "month")
+    for _ in range(2):  # the second time there is nothing to do
+        tables.finish_swaps(spark, root)
+        assert sorted(map(tuple, read_table(spark, root, "games").select("id", "month").collect())) == [(1, "a"), (2, "b"), (3, "a")]
