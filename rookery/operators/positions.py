@@ -31,15 +31,20 @@ def opening_transpositions(positions: DataFrame, book: DataFrame, params: Params
                         F.when(F.size("moves") == F.col("matched_ply"), ~F.array_contains("book.lines", own_line)).alias("transposed"))
 
 
+def moves_from_positions(positions: DataFrame) -> DataFrame:
+    """Every ply with ``epd``, the position before its move; plies whose position is not known are left out."""
+    plies = positions.select("uuid", "move_number", "uci", "epd").dropDuplicates(["uuid", "move_number"])
+    game = Window.partitionBy("uuid").orderBy("move_number")
+    before = F.when(F.col("move_number") == 1, F.lit(START_POSITION)).when(F.lag("move_number").over(game) == F.col("move_number") - 1, F.lag("epd").over(game))
+    return plies.withColumn("epd", before).filter("epd IS NOT NULL")
+
+
 def position_explorer(positions: DataFrame, raw_games: DataFrame, min_games: int = 10) -> DataFrame:
     """For each position that ``min_games`` games moved on from: the moves played and how these games ended.
 
     Every game starts in one position, so games are counted per task before positions meet.
     """
-    plies = positions.select("uuid", "move_number", "uci", "epd").dropDuplicates(["uuid", "move_number"])
-    game = Window.partitionBy("uuid").orderBy("move_number")
-    before = F.when(F.col("move_number") == 1, F.lit(START_POSITION)).when(F.lag("move_number").over(game) == F.col("move_number") - 1, F.lag("epd").over(game))
-    played = plies.withColumn("before", before).filter("before IS NOT NULL").groupBy("uuid", F.col("before").alias("epd"), "uci").agg(F.min("move_number").alias("at"))
+    played = moves_from_positions(positions).groupBy("uuid", "epd", "uci").agg(F.min("move_number").alias("at"))
     first_visit = F.col("at") == F.min("at").over(Window.partitionBy("uuid", "epd"))
     results = raw_games.groupBy("uuid").agg(F.min_by(F.struct(F.col("white__result").alias("white"), F.col("black__result").alias("black")), "username").alias("result"))
     moves = played.withColumn("first_visit", first_visit).join(results, "uuid", "left").groupBy("epd", "uci").agg(

@@ -29,6 +29,7 @@ from ..operators import progress
 from ..operators import quality as q
 from ..operators import scoring as scoring_ops
 from ..operators import stats as stats_ops
+from ..operators import study
 from ..session import new_work_dir
 from ..sources import archives as arch_src
 from ..sources import profiles as prof_src
@@ -439,6 +440,34 @@ def phase_blunder_rates(spark: SparkSession, root: str) -> DataFrame:
     return progress.phase_blunder_rates(_decided_plies(m, "time_control", "playing_rating_range"), m.dim_players, MIN_GAMES)
 
 
+# ---------------------------------------------------------------- what to work on
+
+def advantage_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Wins from good positions, beside the peer median."""
+    m = _marts(spark, root)
+    return study.advantage_conversion(_decided_plies(m, "playing_result"), m.dim_players, MIN_GAMES, m.params)
+
+
+def games_to_review(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's most unusual error and the games that show it."""
+    rows = _stored(_obt(spark, root), *RECENCY, "url", *METRICS)
+    players = materialize(an.player_aggregates(rows, min_games=MIN_GAMES), "player-metrics")
+    return study.games_to_review(rows, players, an.peer_metric_distribution(players), stats_ops.flag_names(DEFAULT))
+
+
+def opening_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Opening moves that players repeat although another one scores better."""
+    m = _marts(spark, root)
+    return study.opening_leaks(m.fct_game_moves, read_table(spark, root, "game_positions"), m.dim_players, MIN_GAMES)
+
+
+def win_chance_lost(spark: SparkSession, root: str) -> DataFrame:
+    """Winning chance given away per player and game phase."""
+    m = _marts(spark, root)
+    plies = ply_ops.fct_game_moves(m.dim_games, m.scores, m.clocks, AS_OF, m.params, ("playing_result", "playing_rating_range"))
+    return study.win_chance_lost(plies, m.dim_players, m.params)
+
+
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):
