@@ -85,11 +85,14 @@ DERIVED_COLUMNS = ["end_time_date", "end_time_month", "playing_as", "playing_res
 DIM_GAMES_COLUMNS = ["games_sk", "players_sk", *RAW_GAME_COLUMNS, *DERIVED_COLUMNS]
 
 
-def dim_games(raw_games: DataFrame, as_of: datetime = DEFAULT_AS_OF, params: Params = DEFAULT) -> DataFrame:
-    """Game dimension: processable, in-scope games from the tracked player's side, one row per game view."""
+def dim_games(raw_games: DataFrame, as_of: datetime = DEFAULT_AS_OF, params: Params = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Game dimension: processable, in-scope games from the tracked player's side, one row per game view.
+
+    Columns named in ``carry`` are kept too.
+    """
     g = filter_scope(filter_processable(raw_games, params), as_of, params)
     g = add_game_keys(add_player_perspective(add_calendar(g), params))
-    return g.select(*DIM_GAMES_COLUMNS)
+    return g.select(*DIM_GAMES_COLUMNS, *carry)
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views under their own

@@ -29,7 +29,12 @@ def game_texts(raw_games: DataFrame) -> DataFrame:
 
 def extract_clock_times(texts: DataFrame) -> DataFrame:
     """One row per clock tag: ``move_number`` is its position among the well-formed tags."""
-    exploded = texts.select("uuid", F.posexplode(clock_texts(F.col("pgn"))).alias("pos", "time_remaining"))
+    return number_clocks(texts.select("uuid", clock_texts(F.col("pgn")).alias("clocks")))
+
+
+def number_clocks(games: DataFrame) -> DataFrame:
+    """One row per entry of each game's ``clocks``, numbered from 1."""
+    exploded = games.select("uuid", F.posexplode("clocks").alias("pos", "time_remaining"))
     return exploded.select(
         "uuid",
         (F.col("pos") + 1).cast("long").alias("move_number"),

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT, DEFAULT_AS_OF, Params
+from ..functions.pgn import clock_texts
 from ..operators import games as games_ops
 from ..operators import obt as obt_ops
 from ..operators import openings as open_ops
@@ -23,7 +25,7 @@ from ..operators import players as player_ops
 from ..operators import plies as ply_ops
 from ..operators import stats as stats_ops
 from ..sources import games as game_src
-from ..sources.tables import read_table
+from ..sources.tables import materialize, read_table
 
 
 @dataclass
@@ -138,9 +140,21 @@ class Marts:
         named = open_ops.match_game_openings(views, self.game_lines, levels, self.params, 2 * self.book_rows)
         return stats_ops.stats_fact(named, self.params, keep=tuple(obt_ops.OPENING_ATTRS))
 
+    @cached_property
+    def timed_games(self) -> DataFrame:
+        """What the analytics table takes from each game of the dimension, with its clock readings, from one scan of the archives."""
+        text = F.max("pgn").over(Window.partitionBy("uuid"))  # both views of a game share its text
+        games = games_ops.dim_games(self.raw_games.withColumn("game_text", text), self.as_of, self.params, carry=("game_text",))
+        return games.select("games_sk", "uuid", "username", *obt_ops.GAME_ATTRS, clock_texts(F.col("game_text")).alias("clocks"))
+
     @cached_property
     def obt(self) -> DataFrame:
-        return obt_ops.build_obt(self.named_view_stats, None, self.dim_games, self.raw.aliases, self.params, self.alias_rows)
+        """The analytics table. Games and clocks are stored first, so that the texts are not read once for each."""
+        games = materialize(self.timed_games, "timed-games")
+        stored = Marts(self.raw, self.as_of, self.params)
+        stored.__dict__["dim_games"] = games
+        stored.__dict__["clocks"] = ply_ops.number_clocks(games.select("uuid", "clocks").dropDuplicates(["uuid"]))
+        return obt_ops.build_obt(stored.named_view_stats, None, games, self.raw.aliases, self.params, self.alias_rows)
 
     @cached_property
     def obt_flags(self) -> DataFrame:

@@ -54,6 +54,12 @@ def test_analytics_table_reads_scored_plies_once(static_plans):
     assert "hashpartitioning(players_sk" not in plan  # one account can own a large part of the rows
 
 
+def test_analytics_table_reads_game_texts_once(static_plans):
+    with_text = lambda df: re.findall(r"FileScan parquet \[[^\]]*pgn[^\]]*\][^\n]*archive_games", plan_text(df))
+    marts = jobs._marts(static_plans, data_dir("sf0.01"))
+    assert len(with_text(marts.timed_games)) == 1 and len(with_text(marts.obt)) == 0
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_one_pass_opening_names_equal_the_opening_dimension(spark, scale):
     from rookery.operators import obt as obt_ops
