@@ -482,7 +482,9 @@ def _quality_inputs(spark: SparkSession, root: str):
     m.__dict__["fct_game_moves"] = materialize(m.fct_game_moves, "checked-moves")
     tables = {"dim_games": m.dim_games, "fct_game_moves": m.fct_game_moves, "fct_games_stats": m.fct_games_stats,
               "dim_games_openings": m.dim_games_openings, "dim_players": m.dim_players,
-              "obt_games_stats_filtered": m.obt, "load_openings": m.raw.opening_book}
+              "load_openings": m.raw.opening_book}
+    # From the written plies too, where ``m.obt`` would start from the archives.
+    tables["obt_games_stats_filtered"] = obt_ops.build_obt(m.named_view_stats, None, m.dim_games, m.raw.aliases, m.params, m.alias_rows)
     return m, tables
 
 
