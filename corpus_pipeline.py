@@ -1,4 +1,11 @@
-"""From raw documents to packed training sequences: five stages, each written before the next one reads it."""
+"""From raw documents to packed training sequences: five stages, each written before the next one reads it.
+
+Stages read ``doc_id`` and ``text`` and pass all other columns on, whatever their
+names, up to packing, which returns one row per piece of a sequence. Null texts,
+empty ones and texts without words count as copies of each other, so one of them
+stays; it packs as an end token. Rows that repeat as a whole are copies, too. Rows
+without an id all stay. An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
