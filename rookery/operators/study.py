@@ -1,4 +1,4 @@
-"""What a player should work on: advantages not converted, games to review, weak opening moves, chances given away.
+"""What a player should work on: advantages not converted, games to review, weak opening moves, chances given away, wins to learn from.
 
 Accounts are counted first and joined to their owners afterwards, so a busy
 account is a few rows by the time players meet.
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, Params
 from ..sources.tables import materialize
+from ..sql import with_ctes
 from .analytics import PLAYER, recent_order
+from .games import GAMES_CHAIN
 from .joins import broadcast_if_small
 from .positions import moves_from_positions
 from .progress import BLUNDERS
@@ -127,3 +129,52 @@ def win_chance_lost(plies: DataFrame, players: DataFrame, params: Params = DEFAU
     return accounts.join(players.select("username", PLAYER), "username").groupBy(PLAYER, "game_phase").agg(
         F.sum("n_games").alias("n_games"), F.sum("own_plies").alias("own_plies"), F.round(F.sum("lost"), 6).alias("chance_lost"),
         F.round(F.sum("by_blunders"), 6).alias("blunder_chance_lost"))
+
+
+def model_games(games: DataFrame, positions: DataFrame) -> DataFrame:
+    """For every lost game, the win of a stronger player that followed it longest, whatever the order of moves.
+
+    A model has the lost game's time class and colour and a higher rating; of
+    several that share the latest position, the strongest player's newest win
+    is chosen. Half of all games may share a position, so wins are cut down to
+    the best two games of each position before lost games meet them: the second
+    one serves where the best is the lost game itself, seen from another account.
+    """
+    kind = ["time_class", "playing_as"]
+    games = materialize(games.filter(F.col("playing_result").isin("Win", "Lose")).select(
+        "games_sk", "uuid", "username", "url", "end_time", "playing_result", "playing_rating", *kind), "decided-games")
+    visits = positions.filter("epd IS NOT NULL").select("uuid", "move_number", "epd")
+    # Least first: the highest rating, then the latest end.
+    model = F.struct((-F.col("playing_rating")).alias("rating"), (-F.unix_micros("end_time")).alias("ended"), "games_sk", "url")
+    wins = games.filter("playing_result = 'Win' AND playing_rating IS NOT NULL").groupBy("uuid", *kind).agg(F.min(model).alias("model"))
+    reached = wins.join(visits.drop("move_number"), "uuid").distinct()
+    place = F.row_number().over(Window.partitionBy(*kind, "epd").orderBy("model"))
+    models = reached.withColumn("place", place).filter("place <= 2").groupBy(*kind, "epd").agg(
+        F.array_sort(F.collect_list(F.struct("model", F.col("uuid").alias("game")))).alias("models"))
+
+    lost = games.filter("playing_result = 'Lose'")
+    other = F.get(F.filter("models", lambda m: m["game"] != F.col("uuid")), F.lit(0))["model"]
+    shared = lost.select("games_sk", "uuid", "playing_rating", *kind).join(visits, "uuid").join(models, [*kind, "epd"]).withColumn("model", other)
+    found = shared.filter(-F.col("model.rating") > F.col("playing_rating")).groupBy("games_sk").agg(
+        F.min(F.struct((-F.col("move_number")).alias("ply"), "model")).alias("found"))
+    return lost.join(found, "games_sk", "left").select(
+        "games_sk", "username", "url", (-F.col("found.ply")).cast("long").alias("shared_ply"), F.col("found.model.games_sk").alias("model_games_sk"),
+        F.col("found.model.url").alias("model_url"), (-F.col("found.model.rating")).cast("long").alias("model_rating"))
+
+
+# Reference SQL (DuckDB dialect) over the raw tables registered as views under their own
+# names; the tests compare the Spark job with it. It looks at every pair of games that share a position.
+
+MODELS = r"""
+visits AS (SELECT DISTINCT uuid, move_number, epd FROM game_positions WHERE epd IS NOT NULL),
+models AS (
+    SELECT l.games_sk, lv.move_number, w.games_sk AS model_games_sk, w.url AS model_url, w.playing_rating AS model_rating,
+           row_number() OVER (PARTITION BY l.games_sk ORDER BY lv.move_number DESC, w.playing_rating DESC, w.end_time DESC, w.games_sk) AS place
+    FROM dim l JOIN visits lv ON lv.uuid = l.uuid JOIN visits wv ON wv.epd = lv.epd AND wv.uuid <> lv.uuid
+    JOIN dim w ON w.uuid = wv.uuid AND w.time_class = l.time_class AND w.playing_as = l.playing_as AND w.playing_rating > l.playing_rating
+    WHERE l.playing_result = 'Lose' AND w.playing_result = 'Win'
+)"""
+
+MODEL_GAMES_SQL = with_ctes(*GAMES_CHAIN, MODELS) + """
+SELECT d.games_sk, d.username, d.url, m.move_number AS shared_ply, m.model_games_sk, m.model_url, m.model_rating
+FROM dim d LEFT JOIN models m ON m.games_sk = d.games_sk AND m.place = 1 WHERE d.playing_result = 'Lose'"""

@@ -28,6 +28,7 @@ from ..operators import positions as position_ops
 from ..operators import progress
 from ..operators import quality as q
 from ..operators import scoring as scoring_ops
+from ..operators import sittings
 from ..operators import stats as stats_ops
 from ..operators import study
 from ..session import new_work_dir
@@ -440,6 +441,12 @@ def phase_blunder_rates(spark: SparkSession, root: str) -> DataFrame:
     return progress.phase_blunder_rates(_decided_plies(m, "time_control", "playing_rating_range"), m.dim_players, MIN_GAMES)
 
 
+def session_form(spark: SparkSession, root: str) -> DataFrame:
+    """Win rates and blunders by how long a player has been playing, and right after a loss."""
+    m = _marts(spark, root)
+    return sittings.session_form(player_ops.add_global_name(m.dim_games, m.raw.aliases, m.params, m.alias_rows), m.game_stats)
+
+
 # ---------------------------------------------------------------- what to work on
 
 def advantage_conversion(spark: SparkSession, root: str) -> DataFrame:
@@ -468,6 +475,11 @@ def win_chance_lost(spark: SparkSession, root: str) -> DataFrame:
     return study.win_chance_lost(plies, m.dim_players, m.params)
 
 
+def model_games(spark: SparkSession, root: str) -> DataFrame:
+    """A stronger player's win to study beside every lost game."""
+    return study.model_games(_marts(spark, root).dim_games, read_table(spark, root, "game_positions"))
+
+
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):

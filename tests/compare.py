@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 RAW_TABLES = ("archive_games", "scored_plies", "opening_book", "username_aliases", "archive_listings",
-              "checked_archives", "player_profiles", "online_status")
+              "checked_archives", "player_profiles", "online_status", "game_positions")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
