@@ -27,7 +27,7 @@ from .texts import LOWER, mix, slices, text_bytes, words
 FORMS = 2048  # the last one is the end of a text
 END = np.uint64(1)
 STATES = 8
-SEGMENT = 64
+SEGMENT = 1024
 BLOCK_BYTES = 4 << 20
 BLOCKS = "block long, doc_ids array<long>, held_out array<boolean>, first array<int>, tokens binary, hashes binary, forms binary, trained binary"
 
@@ -98,42 +98,73 @@ class Model:
     def __init__(self, start: np.ndarray, move: np.ndarray, emit: np.ndarray):
         self.start, self.move, self.emit = start, move, emit
 
-    def expected(self, forms: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts over texts cut into segments: starts, moves and emissions, one after the other."""
-        states = len(self.start)
+    def expected(self, forms: np.ndarray, first: np.ndarray, segment: int = SEGMENT) -> np.ndarray:
+        """Baum-Welch counts over whole texts: starts, moves and emissions, one after the other.
+
+        Longer texts are cut into segments that advance side by side. Each takes
+        up the messages of its neighbours, so the counts are those of the uncut texts.
+        """
         length = np.diff(first)
-        pieces = -(-length // SEGMENT)
+        pieces = -(-length // segment)
         text = np.repeat(np.arange(len(length)), pieces)
         number = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = first[text] + number * SEGMENT
-        size = np.minimum(SEGMENT, first[text + 1] - begin)
+        begin = first[text] + number * segment
+        size = np.minimum(segment, first[text + 1] - begin)
+        # What all states share in a form's probability cancels out; without it single precision is enough.
+        emit, move = (self.emit / self.emit.max(axis=0)).astype(np.float32), self.move.astype(np.float32)
+        enter, leave = self.messages(emit, move, forms, begin, size, number)
         order = np.argsort(-size, kind="stable")
-        begin, size, number = begin[order], size[order], number[order]
-        live = [int(np.searchsorted(-size, -t, side="left")) for t in range(SEGMENT + 1)]  # segments longer than t
-        emit = np.ascontiguousarray(self.emit.T)
-        seen = [emit[forms[begin[: live[t]] + t]] for t in range(SEGMENT) if live[t]]
-        usual = self.start @ np.linalg.matrix_power(self.move, 50)
-        forward, scale = [], []
-        for t, own in enumerate(seen):
-            now = own * (np.where(number[:, None] == 0, self.start, usual)[: live[0]] if t == 0 else forward[-1][: live[t]] @ self.move)
-            scale.append(now.sum(axis=1, keepdims=True) + 1e-300)
-            forward.append(now / scale[-1])
-        starts, moves, emissions = np.zeros(states), np.zeros((states, states)), np.zeros((states, FORMS))
-        back = np.ones((0, states))
-        for t in range(len(seen) - 1, -1, -1):
-            full = np.ones((live[t], states))
-            if t + 1 < len(seen):
-                ahead = seen[t + 1] * back / scale[t + 1]
-                moves += self.move * (forward[t][: live[t + 1]].T @ ahead)
-                full[: live[t + 1]] = ahead @ self.move.T
-            back = full
-            share = forward[t] * back
-            place = forms[begin[: live[t]] + t]
-            for k in range(states):
-                emissions[k] += np.bincount(place, share[:, k], FORMS)
-            if t == 0:
-                starts += share[number == 0].sum(axis=0)
-        return np.concatenate((starts, moves.ravel(), emissions.ravel()))
+        begin, enter, leave = begin[order], enter[:, order], leave[:, order]
+        live = len(size) - np.cumsum(np.bincount(size))  # segments longer than t
+        at = np.concatenate(([0], np.cumsum(live)))
+        place = np.concatenate([forms[begin[:n] + t] for t, n in enumerate(live)])
+        seen = emit.take(place, axis=1)  # a row for each state, here and below
+        forward, scale, onward = np.empty_like(seen), np.empty(len(place), np.float32), move.T
+        for t in range(len(live) - 1):
+            now = slice(at[t], at[t + 1])
+            weights = seen[:, now] * (enter if t == 0 else onward @ forward[:, at[t - 1] : at[t - 1] + live[t]])
+            scale[now] = weights.sum(axis=0)
+            np.divide(weights, scale[now], out=forward[:, now])
+        closing = forward[:, at[size[order] - 1] + np.arange(len(size))]
+        leave /= (closing * leave).sum(axis=0)
+        seen /= scale
+        moves, back = np.zeros_like(self.move), leave[:, :0]
+        for t in range(len(live) - 2, -1, -1):
+            ahead = seen[:, at[t + 1] : at[t + 2]] * back
+            moves += forward[:, at[t] : at[t] + live[t + 1]] @ ahead.T
+            back = np.concatenate((move @ ahead, leave[:, live[t + 1] : live[t]]), axis=1)
+            forward[:, at[t] : at[t + 1]] *= back  # from here on the share of each state
+        rank = np.argsort(order)
+        later = np.flatnonzero(number)
+        before, after = closing[:, rank[later - 1]], (seen[:, : len(size)] * back)[:, rank[later]]
+        moves += before @ (after / ((onward @ before) * after).sum(axis=0)).T
+        starts = forward[:, : len(size)][:, number[order] == 0].sum(axis=1)
+        emissions = [np.bincount(place, share, FORMS) for share in forward]
+        return np.concatenate((starts, (self.move * moves).ravel(), *emissions))
+
+    def messages(self, emit: np.ndarray, move: np.ndarray, forms: np.ndarray, begin: np.ndarray, size: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """State weights that each segment gets from the text before it (at its first token) and after it (at its last)."""
+        states = len(self.start)
+        enter, leave = np.repeat(self.start[:, None].astype(np.float32), len(size), axis=1), np.ones((states, len(size)), np.float32)
+        goes_on = np.append(number[1:] > 0, False)
+        cut = np.flatnonzero(goes_on | (number > 0))
+        cut = cut[np.argsort(-size[cut], kind="stable")]
+        # Weights from the state at the first token of a cut segment to the state at its last.
+        through = np.eye(states, dtype=np.float32)[:, :, None] * emit[:, forms[begin[cut]]]
+        for t in range(1, size[cut].max(initial=0)):
+            n = np.searchsorted(-size[cut], -t, side="left")
+            step = (move.T @ through[:, :, :n]) * emit[:, forms[begin[cut[:n]] + t]]
+            through[:, :, :n] = step / step.sum(axis=(0, 1)) if t % 8 == 0 else step
+        passed = {s: through[:, :, i] for i, s in enumerate(cut.tolist())}
+        for s in sorted(passed):
+            if number[s]:
+                weights = enter[:, s - 1] @ passed[s - 1] @ move
+                enter[:, s] = weights / weights.sum()
+        for s in sorted(passed, reverse=True):
+            if goes_on[s]:
+                weights = move @ (passed[s + 1] @ leave[:, s + 1])
+                leave[:, s] = weights / weights.sum()
+        return enter, leave
 
     @staticmethod
     def from_counts(counts: np.ndarray) -> "Model":

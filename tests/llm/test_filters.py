@@ -151,6 +151,22 @@ def test_recursion_equals_the_sum_over_all_paths():
     assert np.allclose(hidden_markov.Model(start, move, emit).log10(forms, np.array([0, 5])), np.log10(total))
 
 
+@pytest.mark.parametrize("segment", [1, 2, 3, 100])
+def test_training_counts_equal_the_sum_over_all_paths(segment):
+    random, texts = np.random.default_rng(6), [[3, 1, 2, 1, 0], [0], [2, 2, 0]]
+    start, move, emit = (x / x.sum(axis=-1, keepdims=True) for x in (random.random(3), random.random((3, 3)), random.random((3, 4))))
+    starts, moves, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((3, hidden_markov.FORMS))
+    for forms in texts:
+        paths = {p: start[p[0]] * np.prod([move[s] for s in zip(p, p[1:])]) * np.prod([emit[s] for s in zip(p, forms)]) for p in product(range(3), repeat=len(forms))}
+        for path, chance in paths.items():
+            share = chance / sum(paths.values())
+            starts[path[0]] += share
+            np.add.at(moves, (list(path[:-1]), list(path[1:])), share)
+            np.add.at(emissions, (list(path), forms), share)
+    found = hidden_markov.Model(start, move, emit).expected(np.concatenate(texts), np.array([0, 5, 6, 9]), segment)
+    assert np.allclose(found, np.concatenate((starts, moves.ravel(), emissions.ravel())), atol=1e-5)
+
+
 def test_training_does_not_depend_on_the_first_block(spark):
     rows = [(i, " ".join(np.random.default_rng(i).permutation(words.split())), False) for i, words in enumerate(["the house was over there", "das Haus steht schon lange"])]
     blocks = hidden_markov.encode(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean").repartitionByRange(2, "doc_id")).checkpoint()
