@@ -147,23 +147,35 @@ class Model:
         states = len(self.start)
         enter, leave = np.repeat(self.start[:, None].astype(np.float32), len(size), axis=1), np.ones((states, len(size)), np.float32)
         goes_on = np.append(number[1:] > 0, False)
-        cut = np.flatnonzero(goes_on | (number > 0))
-        cut = cut[np.argsort(-size[cut], kind="stable")]
-        # Weights from the state at the first token of a cut segment to the state at its last.
-        through = np.eye(states, dtype=np.float32)[:, :, None] * emit[:, forms[begin[cut]]]
-        for t in range(1, size[cut].max(initial=0)):
-            n = np.searchsorted(-size[cut], -t, side="left")
-            step = (move.T @ through[:, :, :n]) * emit[:, forms[begin[cut[:n]] + t]]
-            through[:, :, :n] = step / step.sum(axis=(0, 1)) if t % 8 == 0 else step
-        passed = {s: through[:, :, i] for i, s in enumerate(cut.tolist())}
-        for s in sorted(passed):
-            if number[s]:
-                weights = enter[:, s - 1] @ passed[s - 1] @ move
-                enter[:, s] = weights / weights.sum()
-        for s in sorted(passed, reverse=True):
-            if goes_on[s]:
-                weights = move @ (passed[s + 1] @ leave[:, s + 1])
-                leave[:, s] = weights / weights.sum()
+        # Through a first segment go the weights that texts start with, through one in the middle those of each state it may begin in.
+        opening, middle = np.flatnonzero(goes_on & (number == 0)), np.flatnonzero(goes_on & (number > 0))
+        if not len(opening):
+            return enter, leave
+        onward, at = move.T, begin[np.concatenate((opening, np.repeat(middle, states)))]
+        ahead = np.concatenate((enter[:, opening], np.tile(np.eye(states, dtype=np.float32), len(middle))), axis=1) * emit.take(forms[at], axis=1)
+        for t in range(1, size[opening[0]]):
+            ahead = (onward @ ahead) * emit.take(forms[at + t], axis=1)
+            if t % 8 == 0:
+                total = ahead.sum(axis=0)
+                total[len(opening) :] = np.repeat(total[len(opening) :].reshape(-1, states).sum(axis=1), states)
+                ahead /= total
+        through = dict(zip(middle.tolist(), np.split(ahead[:, len(opening) :], max(1, len(middle)), axis=1)))
+        # Back through the last segments, from the end of the text.
+        final = np.flatnonzero(~goes_on & (number > 0))
+        final = final[np.argsort(-size[final], kind="stable")]
+        end, live = begin[final] + size[final] - 1, len(final) - np.cumsum(np.bincount(size[final]))
+        back = emit.take(forms[end], axis=1)
+        for t in range(1, len(live) - 1):
+            weights = (move @ back[:, : live[t]]) * emit.take(forms[end[: live[t]] - t], axis=1)
+            back[:, : live[t]] = weights / weights.sum(axis=0) if t % 8 == 0 else weights
+
+        passed, returned = dict(zip(opening.tolist(), ahead.T)), dict(zip(final.tolist(), back.T))
+        for s in np.flatnonzero(number).tolist():
+            weights = onward @ (passed[s - 1] if s - 1 in passed else through[s - 1] @ enter[:, s - 1])
+            enter[:, s] = weights / weights.sum()
+        for s in np.flatnonzero(goes_on).tolist()[::-1]:
+            weights = move @ (returned[s + 1] if s + 1 in returned else leave[:, s + 1] @ through[s + 1])
+            leave[:, s] = weights / weights.sum()
         return enter, leave
 
     @staticmethod
