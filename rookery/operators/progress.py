@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import materialize
 from .ranking import exact_percentiles
 
 BLUNDERS = ("Blunder", "Massive Blunder")
@@ -68,6 +69,7 @@ def phase_blunder_rates(plies: DataFrame, players: DataFrame, min_games: int = 1
         *[F.sum(c).alias(c) for c in ("own_plies", "blunders", "games")])
     in_cohort = F.sum("games").over(Window.partitionBy(*cohort, "username_global"))
     members = owned.withColumn("games", in_cohort).filter(F.col("games") >= min_games).drop("games").withColumn("blunder_rate", F.col("blunders") / F.col("own_plies"))
+    members = materialize(members, "cohort-rates")  # read twice below; the plies behind them are not
     quartiles = {"peer_q1": 0.25, "peer_median": 0.5, "peer_q3": 0.75}
     peers = exact_percentiles(members, [*cohort, "game_phase"], "blunder_rate", quartiles, count_name="n_peers")
     return members.join(peers, [*cohort, "game_phase"]).select(*cohort, "username_global", "game_phase", "own_plies", "blunders", "blunder_rate", "n_peers", *quartiles)
