@@ -41,7 +41,7 @@ def advantage_conversion(plies: DataFrame, players: DataFrame, min_games: int =
     owned = accounts.join(players.select("username", PLAYER), "username").groupBy(PLAYER, "situation").agg(F.sum("n_games").alias("n_games"), F.sum("wins").alias("wins"))
     whole = F.max(F.when(F.col("situation") == EVERY_GAME, F.col("n_games"))).over(Window.partitionBy(PLAYER))
     members = owned.withColumn("whole", whole).filter((F.col("whole") >= min_games) & (F.col("situation") != EVERY_GAME)).drop("whole")
-    members = members.withColumn("win_rate", F.col("wins") / F.col("n_games"))
+    members = materialize(members.withColumn("win_rate", F.col("wins") / F.col("n_games")), "win-rates")  # read twice below; the plies behind them are not
     peers = exact_percentiles(members, ["situation"], "win_rate", {"peer_median": 0.5}, count_name="n_peers")
     return members.join(peers, "situation").select(PLAYER, "situation", "n_games", "wins", "win_rate", "n_peers", "peer_median")
 

@@ -54,7 +54,7 @@ def test_analytics_table_reads_scored_plies_once(static_plans):
     assert "hashpartitioning(players_sk" not in plan  # one account can own a large part of the rows
 
 
-@pytest.mark.parametrize("report", ["phase_blunder_rates"])
+@pytest.mark.parametrize("report", ["phase_blunder_rates", "advantage_conversion"])
 def test_peer_reports_compute_their_plies_once(static_plans, report):
     """Players and peers are compared on stored figures, so neither branch goes back to the plies."""
     assert "score_white" not in plan_text(getattr(jobs, report)(static_plans, data_dir("sf0.001")))
