@@ -32,6 +32,23 @@ def test_game_stats_plan_shuffles_once_per_input(static_plans):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_any_session_shuffles_plies_once(static_plans):
+    """A session with Spark's own defaults gets the same plan as one from ``build_session``."""
+    static_plans.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "true")
+    plan = plan_text(jobs.enrich_plies(static_plans, data_dir("sf0.001")))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 3
+
+
+def test_many_plies_are_dealt_by_their_number(spark, monkeypatch):
+    """Parts follow the number of plies, whatever size they compress to."""
+    from rookery.sources import games
+    monkeypatch.setattr(games, "PLIES_PER_PART", 10)
+    plies = spark.range(200).selectExpr("CAST(id AS STRING) AS uuid")
+    parts = games.game_parts(plies)
+    assert parts == 20 and games.by_game(plies, parts).rdd.getNumPartitions() == 20
+    assert games.game_parts(plies.limit(30)) is None
+
+
 def test_game_scan_prunes_unread_columns(static_plans):
     plan = plan_text(jobs.dim_games(static_plans, data_dir("sf0.01")))
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
