@@ -25,6 +25,8 @@ from ..config import DEFAULT, DEFAULT_AS_OF, Params
 from ..operators import plies as ply_ops
 from ..operators import stats as stats_ops
 from ..plans.refresh import CLOCK_TABLE, SCORE_TABLE
+from ..session import share_game_shuffles
+from ..sources.games import by_game, game_parts
 from ..sources.tables import materialize, read_table, table_exists, table_path
 
 MOVES, STATS, STATUS = "fct_game_moves", "fct_games_stats", "score_status"
@@ -56,14 +58,16 @@ def loaded_rows(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
 def load_scores(batch: DataFrame, warehouse: str, as_of: datetime = DEFAULT_AS_OF, params: Params = DEFAULT) -> None:
     """Store a batch of scored plies and load the games that it completes, changes or that waited for something else."""
     spark = batch.sparkSession
+    share_game_shuffles(spark)
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     scores = _append(batch, warehouse, SCORE_TABLE, version)
     waiting = latest_status(spark, warehouse).filter(F.col("status") != LOADED).select("uuid")
     touched = materialize(scores.select("uuid").unionByName(waiting).distinct(), "touched-games")
     games = read_table(spark, warehouse, "dim_games").join(touched, "uuid", "left_semi").select("games_sk", "uuid", "username", "playing_as")
-    stored = spark.read.schema(batch.schema).parquet(table_path(warehouse, SCORE_TABLE)).join(touched, "uuid", "left_semi")
-    clocks = read_table(spark, warehouse, CLOCK_TABLE).join(touched, "uuid", "left_semi")
-    moves = _append(ply_ops.fct_game_moves(games, ply_ops.latest_scores(stored), clocks, as_of, params), warehouse, MOVES, version)
+    stored = spark.read.schema(batch.schema).parquet(table_path(warehouse, SCORE_TABLE))
+    parts = game_parts(stored)
+    clocks = by_game(read_table(spark, warehouse, CLOCK_TABLE), parts).join(touched, "uuid", "left_semi")
+    moves = _append(ply_ops.fct_game_moves(games, ply_ops.latest_scores(stored, parts, touched), clocks, as_of, params), warehouse, MOVES, version)
     _append(stats_ops.fct_games_stats(moves, params), warehouse, STATS, version)
     loaded = moves.select("games_sk").distinct().withColumn("loaded", F.lit(True))
     timed = clocks.select("uuid").distinct().withColumn("timed", F.lit(True))
