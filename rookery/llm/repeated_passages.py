@@ -53,11 +53,12 @@ def contexts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new[1:] &= (anchor[1:] != anchor[:-1]) | ~inside[:-1]
     first = np.flatnonzero(new)
     number = np.add.reduceat(inside, first, dtype=np.int64) if len(first) else none
-    return first, number, grams[anchor[first]], spans.of(first, first + number + LENGTH - 1)
+    # The smallest hashes are all small; mixed once more they spread over the whole range.
+    return first, number, mix(grams[anchor[first]]), spans.of(first, first + number + LENGTH - 1)
 
 
 def find_contexts(texts: DataFrame) -> DataFrame:
-    """Blocks of texts with all their contexts, sorted by anchor."""
+    """Blocks of texts with all their contexts, sorted by anchor; equal contexts of a block share one entry of anchors and wholes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -66,41 +67,45 @@ def find_contexts(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, limit=BLOCK_BYTES):
             data, starts = text_bytes(batch.column("text"))
             first, number, anchor, whole = contexts(data, starts)
-            order = np.argsort(anchor, kind="stable")
+            order = np.lexsort((whole, anchor))
+            first, number, anchor, whole = (x[order] for x in (first, number, anchor, whole))
+            new = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]) | np.diff(whole, prepend=~whole[:1]))
             text = np.searchsorted(starts, first, side="right") - 1
             keys = batch.column("key").to_numpy()
-            columns = [keys[text], (first - starts[text]).astype(np.uint32), number.astype(np.uint8), anchor, whole]
-            yield pa.RecordBatch.from_arrays([pa.array([block])] + [pa.array([x[order].tobytes()], pa.binary()) for x in columns], ["block", "keys", "places", "numbers", "anchors", "wholes"])
+            columns = [keys[text], (first - starts[text]).astype(np.uint32), number.astype(np.uint8), np.diff(new, append=len(anchor)).astype(np.uint32), anchor[new], whole[new]]
+            yield pa.RecordBatch.from_arrays([pa.array([block])] + [pa.array([x.tobytes()], pa.binary()) for x in columns], ["block", "keys", "places", "numbers", "times", "anchors", "wholes"])
             block += 1
 
-    return texts.mapInArrow(run, "block long, keys binary, places binary, numbers binary, anchors binary, wholes binary")
+    return texts.mapInArrow(run, "block long, keys binary, places binary, numbers binary, times binary, anchors binary, wholes binary")
 
 
 def judge_contexts(blocks: DataFrame, buckets: int) -> DataFrame:
-    """Per block and bucket of anchors, what is known of each context after a look at all blocks."""
+    """Per block and bucket of anchors, what is known of each different context after a look at all blocks."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 anchors, wholes = np.frombuffer(row["anchors"], np.uint64), np.frombuffer(row["wholes"], np.uint64)
+                again = np.frombuffer(row["times"], np.uint32) > 1
                 cuts = np.searchsorted(anchors, np.array([k * (1 << 64) // buckets for k in range(1, buckets)], np.uint64))
                 edges = np.concatenate(([0], cuts, [len(anchors)])).astype(np.int64)
                 filled = np.flatnonzero(np.diff(edges))  # never more rows than contexts, however many buckets there are
-                parts = [[values[edges[k] : edges[k + 1]].tobytes() for k in filled] for values in (anchors, wholes)]
-                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), row["block"]))] + [pa.array(x, pa.binary()) for x in parts], ["bucket", "block", "anchors", "wholes"])
+                parts = [[values[edges[k] : edges[k + 1]].tobytes() for k in filled] for values in (anchors, wholes, again)]
+                yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(np.full(len(filled), row["block"]))] + [pa.array(x, pa.binary()) for x in parts], ["bucket", "block", "anchors", "wholes", "again"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "bucket"):
             anchors, wholes = (np.frombuffer(b"".join(table.column(name).to_pylist()), np.uint64) for name in ("anchors", "wholes"))
-            sizes = [len(x) // 8 for x in table.column("anchors").to_pylist()]
+            again = np.frombuffer(b"".join(table.column("again").to_pylist()), bool)
+            sizes = [len(x) for x in table.column("again").to_pylist()]
             _, kept, which, times = np.unique(wholes, return_index=True, return_inverse=True, return_counts=True)
             _, group, different = np.unique(anchors[kept], return_inverse=True, return_counts=True)
-            known = np.where(times > 1, REPEATED, 0).astype(np.uint8)[which]
+            known = np.where((times > 1)[which] | again, REPEATED, 0).astype(np.uint8)
             known[kept[different[group] > 1]] |= COMPARE  # one of each context is enough
             parts = [x.tobytes() for x in np.split(known, np.cumsum(sizes)[:-1])]
             yield pa.RecordBatch.from_arrays([table.column("bucket").combine_chunks(), table.column("block").combine_chunks(), pa.array(parts, pa.binary())], ["bucket", "block", "known"])
 
-    parts = blocks.select("block", "anchors", "wholes").mapInArrow(split, "bucket long, block long, anchors binary, wholes binary")
+    parts = blocks.select("block", "times", "anchors", "wholes").mapInArrow(split, "bucket long, block long, anchors binary, wholes binary, again binary")
     return parts.repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(judge, "bucket long, block long, known binary")
 
 
@@ -111,7 +116,10 @@ def per_text(blocks: DataFrame, judged: DataFrame) -> DataFrame:
         for batch in batches:
             for row in batch.to_pylist():
                 known = np.frombuffer(b"".join(x["known"] for x in sorted(row["parts"], key=lambda x: x["bucket"])), np.uint8)
-                columns = [np.frombuffer(row[name], kind) for name, kind in (("keys", np.int64), ("places", np.uint32), ("numbers", np.uint8), ("anchors", np.uint64))] + [known]
+                keys, places, numbers, times, anchors = (np.frombuffer(row[name], kind) for name, kind in (("keys", np.int64), ("places", np.uint32), ("numbers", np.uint8), ("times", np.uint32), ("anchors", np.uint64)))
+                compared, known = known & COMPARE, np.repeat(known & REPEATED, times)
+                known[np.cumsum(times) - times] |= compared
+                columns = [keys, places, numbers, np.repeat(anchors, times), known]
                 use = np.flatnonzero(known)
                 use = use[np.argsort(columns[0][use], kind="stable")]
                 keys, *rest = (x[use] for x in columns)

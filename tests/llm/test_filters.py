@@ -113,6 +113,15 @@ def test_repeated_passages_equal_brute_force(docs, no_docs, bucket):
     assert repeated_passages.remove_repeated(no_docs).count() == 0
 
 
+def test_contexts_spread_over_buckets_and_copies_count_once(spark):
+    letters = np.random.default_rng(5).integers(97, 123, 100_000).astype(np.uint8)
+    _, _, anchors, _ = repeated_passages.contexts(letters, np.array([0, len(letters)]))
+    assert np.bincount((anchors >> np.uint64(61)).astype(int), minlength=8).max() < len(anchors) / 4
+    text = letters[:2000].tobytes().decode()
+    held = [repeated_passages.find_contexts(spark.createDataFrame([(1, text)] * n, "key long, text string").coalesce(1)).first() for n in (1, 50)]
+    assert held[0].wholes == held[1].wholes and len(held[1].keys) == 50 * len(held[0].keys)
+
+
 def test_language_of_clear_texts(spark, no_docs):
     words = {"en": "the house was over there with them", "de": "das Haus steht über der schönen Straße"}
     rows = [(i, None if i == 0 else "12 34" if i == 1 else " ".join(np.random.default_rng(i).permutation(words[lang].split())), lang) for i, lang in enumerate(["en", "de"] * 40)]
