@@ -483,14 +483,15 @@ def model_games(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 def _quality_inputs(spark: SparkSession, root: str):
-    """The marts for the checks: the move fact is written once, everything else derives from it lazily.
+    """The marts for the checks: games and moves are written once, everything else derives from them lazily.
 
-    Several checks read the move fact and the marts built on it; reading the
-    written plies keeps each check from re-running the per-ply pipeline.
+    Several checks read them and the marts built on them; reading the written
+    rows keeps each check from shuffling the game texts and plies again.
     After a refresh, ``refresh.run_quality`` runs the same checks over the
     written tables instead.
     """
     m = _marts(spark, root)
+    m.__dict__["dim_games"] = materialize(m.dim_games, "checked-games")
     m.__dict__["fct_game_moves"] = materialize(m.fct_game_moves, "checked-moves")
     tables = {"dim_games": m.dim_games, "fct_game_moves": m.fct_game_moves, "fct_games_stats": m.fct_games_stats,
               "dim_games_openings": m.dim_games_openings, "dim_players": m.dim_players,

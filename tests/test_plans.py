@@ -83,6 +83,12 @@ def test_analytics_table_reads_game_texts_once(static_plans):
     assert len(with_text(marts.timed_games)) == 1 and len(with_text(marts.obt)) == 0
 
 
+def test_checks_read_stored_games(static_plans):
+    """No check goes back to the archives' texts for the game dimension."""
+    plan = plan_text(jobs.check_unique(static_plans, data_dir("sf0.001")))
+    assert "archive_games" in plan and not re.findall(r"FileScan parquet \[[^\]]*pgn[^\]]*\][^\n]*archive_games", plan)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_one_pass_opening_names_equal_the_opening_dimension(spark, scale):
     from rookery.operators import obt as obt_ops
