@@ -13,6 +13,7 @@ import re
 from array import array
 from collections.abc import Iterable
 from functools import lru_cache
+from itertools import filterfalse
 
 # Unicode white space as tokenizers see it.
 BLANKS = "\t-\r \x85\xa0  -     　"
@@ -58,13 +59,13 @@ class Encoder:
         """The ids of each text, as bytes; null is the empty text."""
         for text in texts:
             units = self.unit.findall(text or "")
-            own = set(units)
-            if new := own.difference(self.known):
+            if new := set(filterfalse(self.known.__contains__, units)):
                 if len(self.known) + len(new) > self.units // 2:
-                    self.known, self.older, new = {}, self.known, own
+                    self.known, self.older, new = {}, self.known, set(units)
                 unseen = list(new.difference(self.older))
                 self.known.update((unit, self.older[unit]) for unit in new.difference(unseen))
-                for unit, encoding in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False)):
+                # The fast variant leaves out character offsets, which nothing here reads.
+                for unit, encoding in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
                     self.known[unit] = array("I", encoding.ids).tobytes()
             yield b"".join(map(self.known.__getitem__, units))
 

@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rookery.llm import codes, packing
-from rookery.llm.tokens import tokenizer_json
+from rookery.llm.tokens import Encoder, tokenizer_json
 from rookery.session import new_work_dir
 
 
@@ -21,6 +21,22 @@ def checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+@pytest.mark.parametrize("units", [4, 1000])
+def test_new_words_are_encoded_without_offsets(units):
+    encode = Encoder(tokenizer_json("word_bpe_49k.json"), units)
+    tokenizer, asked = encode.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, words, **options):
+            asked.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    encode.tokenizer = Recorder()
+    texts = ["a red fox", "a red hen", None, "one more fox", "a red fox"]
+    assert list(encode(texts)) == [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert units == 4 or sorted(asked) == ["a", "fox", "hen", "more", "one", "red"]
+
+
 def test_files_return_every_token(spark, docs):
     path = new_work_dir(spark, "codes")
     codes.write_codes(docs, path, tokenizer_json("byte_bpe_50k.json"), segment_tokens=500)
