@@ -26,6 +26,7 @@ from .texts import slices
 from .tokens import PieceEncoder, encoder, piece_encoder
 
 LONGS = ("doc_ids", "n_a", "n_b", "n_groups", "n_links", "held", "links", "documents")
+PART_BYTES = 1 << 17  # text whose tokens are aligned at once; aligning takes over a hundred times as much memory
 FIGURES = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
@@ -83,8 +84,10 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
         encode_a, encode_b, (bytes_a, bytes_b) = encoder(definition, plain=True), piece_encoder(model), vocabularies(definition, model)
         size_a, size_b = (np.array([len(x) for x in tokens]) for tokens in (bytes_a, bytes_b))
         block = TaskContext.get().partitionId() << 32
-        for batch in slices(batches):
-            texts, all_a, all_b = batch.column("text").to_pylist(), [], []
+
+        def figures(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+            """Per document: tokens of either kind, groups, links, distinct links and a digest; then those distinct links and how often it holds each."""
+            all_a, all_b = [], []
             for text, ids_a, ids_b in zip(texts, encode_a(" " + (text or "") for text in texts), encode_b(texts)):
                 ids_a, whole = np.frombuffer(ids_a, np.uint32).astype(np.int64), (" " + (text or "")).encode()
                 same = text and all(b"".join(map(tokens.__getitem__, ids)) == whole for tokens, ids in ((bytes_a, ids_a.tolist()), (bytes_b, ids_b)))
@@ -109,13 +112,18 @@ def align(docs: DataFrame, definition: str, model: bytes) -> DataFrame:
             digests = [hashlib.sha256(string[x:y]).hexdigest() if y > x else "" for x, y in zip(cuts, cuts[1:])]
             opens = np.concatenate(([True], own_group[1:] != own_group[:-1]))[: len(ordered)]
 
-            # The block's distinct links; per document, which of them it holds and how often.
             links, which = np.unique(a[link_a] << 32 | b[link_b], return_inverse=True)
             doc = owner[link_a]
             held, times = np.unique(doc * max(len(links), 1) + which, return_counts=True)
             held_by, place = np.divmod(held, max(len(links), 1))
             count = lambda of: np.bincount(of, minlength=len(texts))
-            lists = [batch.column("doc_id"), n_a, n_b, count(owner[ordered][opens]), count(doc), count(held_by), links, np.bincount(place, minlength=len(links)), pa.array(digests, pa.string())]
+            return n_a, n_b, count(owner[ordered][opens]), count(doc), count(held_by), np.array(digests, object), links[place], times
+
+        for batch in slices(batches):
+            parts = [figures(part.column("text").to_pylist()) for part in slices([batch], limit=PART_BYTES)]
+            *counts, digests, held, times = map(np.concatenate, zip(*parts))
+            links, place = np.unique(held, return_inverse=True)  # the block's distinct links
+            lists = [batch.column("doc_id"), *counts, links, np.bincount(place, minlength=len(links)), pa.array(digests, pa.string())]
             columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), pa.array(x)) for x in lists] + [pa.array([x.astype(np.uint32).tobytes()]) for x in (place, times)]
             yield pa.RecordBatch.from_arrays([pa.array([block]), *columns], ["block", *LONGS, "digests", "places", "times"])
             block += 1

@@ -3,9 +3,12 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -87,6 +90,17 @@ def test_alignment_equals_brute_force(spark, no_docs, pieces):
     assert token_alignment.align_tokens(no_docs, tokenizer_json(BYTES), tokenizer_model(PIECES)).count() == 0
 
 
+def test_blocks_are_aligned_in_parts(monkeypatch):
+    steps, coalesce = [], token_alignment.coalesce
+    monkeypatch.setattr(token_alignment, "coalesce", lambda a, b: steps.append(int(a.sum())) or coalesce(a, b))
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    run = token_alignment.align(SimpleNamespace(mapInArrow=lambda run, schema: run), tokenizer_json(BYTES), tokenizer_model(PIECES))
+    texts = ["over it and there " * 500] * 50
+    blocks = list(run(iter([pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "text": texts})])))
+    assert len(blocks) == 1 and sum(steps) == sum(len(text) + 1 for text in texts)
+    assert max(steps) <= token_alignment.PART_BYTES + 50  # and a blank in front of each text
+
+
 def compressed_by_hand(rows, parts, entries, rounds):
     kept = sorted((i, [int(np.floor(4096 * x)) for x in v], label) for i, v, label in rows if v is not None and all(x is not None and np.isfinite(x) for x in v))
     width = len(kept[0][1]) // parts
