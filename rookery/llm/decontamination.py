@@ -5,9 +5,10 @@ document's words stream through it; after each word the state tells the
 longest item passage that ends there. Where that passage is as long as a
 window, the window's words are hits and the state names the items that hold it.
 
-The automaton is small: items are taken in shards of at most ``shard_words``
-words, and documents pass the shards one after another, so its size has a fixed
-bound however many items there are.
+Items are taken in shards of at most ``shard_words`` words, which bounds each
+automaton and what the driver holds at once. One Python step looks a text up in
+all shards: a step for each would keep a Python worker for each, and those stay
+for later jobs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,13 +147,15 @@ def item_shards(items: DataFrame, width: int, shard_words: int) -> Iterator[Pass
         yield Passages([(row.item_id, row.text) for row in rows if row.item_id is not None], width)
 
 
-def add_hits(before: pa.Array, hit: np.ndarray, first: np.ndarray) -> pa.Array:
-    """One bit per word of each text: set where ``hit`` is, or where it was set before."""
-    out = []
-    for old, a, b in zip(before.to_pylist(), first, first[1:]):
-        own = hit[a:b] if old is None else hit[a:b] | np.unpackbits(np.frombuffer(old, np.uint8), count=b - a).astype(bool)
-        out.append(np.packbits(own).tobytes())
-    return pa.array(out, pa.binary())
+def scan_shards(shards: list[Broadcast], data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, dict[int, set[str]]]:
+    """As ``Passages.scan``, for the items of all shards, with their names."""
+    hit, names = False, defaultdict(set)
+    for shard in shards:
+        begin, end, first, own, found = shard.value.scan(data, starts)
+        hit = hit | own
+        for text, items in found.items():
+            names[text].update(shard.value.names[item] for item in items)
+    return begin, end, first, hit, names
 
 
 def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_words: int = 100_000) -> DataFrame:
@@ -161,31 +165,18 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, shard_word
     the items; other columns are ignored. Null and empty texts have no words;
     items without words or id match nothing. Repeated rows are reported each.
     """
-    spark = docs.sparkSession
-    out = docs.select(F.col("doc_id").cast("long"), "text", F.lit(0).cast("long").alias("n_words"), F.lit(None).cast("binary").alias("hits"), F.lit(None).cast("array<string>").alias("items"))
-    for shard in item_shards(items, width, shard_words):
-        passages = spark.sparkContext.broadcast(shard)
-
-        def scan(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                _, _, first, hit, found = passages.value.scan(*text_bytes(batch.column("text")))
-                names = batch.column("items").to_pylist()
-                for i in found:
-                    names[i] = (names[i] or []) + [passages.value.names[x] for x in found[i]]
-                columns = [batch.column("doc_id"), batch.column("text"), pa.array(np.diff(first), pa.int64()), add_hits(batch.column("hits"), hit, first), pa.array(names, pa.list_(pa.string()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_words", "hits", "items"])
-
-        out = out.mapInArrow(scan, "doc_id long, text string, n_words long, hits binary, items array<string>")
+    shards = [docs.sparkSession.sparkContext.broadcast(shard) for shard in item_shards(items, width, shard_words)]
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hits = [int(np.bitwise_count(np.frombuffer(x, np.uint8)).sum()) for x in batch.column("hits").to_pylist()]
-            names = [sorted(set(x or [])) for x in batch.column("items").to_pylist()]
-            columns = [batch.column("doc_id"), batch.column("n_words"), pa.array(hits, pa.int64()), pa.array([len(x) for x in names], pa.int64()),
-                       pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in names], pa.string()), pa.array([x > 0 for x in hits], pa.bool_()), pa.array(names, pa.list_(pa.string()))]
+        for batch in slices(batches):
+            _, _, first, hit, found = scan_shards(shards, *text_bytes(batch.column("text")))
+            hits = np.diff(np.concatenate(([0], np.cumsum(hit)))[first])
+            names = [sorted(found.get(i, ())) for i in range(len(batch))]
+            columns = [batch.column("doc_id"), pa.array(np.diff(first), pa.int64()), pa.array(hits, pa.int64()), pa.array([len(x) for x in names], pa.int64()),
+                       pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in names], pa.string()), pa.array(hits > 0), pa.array(names, pa.list_(pa.string()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items"])
 
-    return out.select("doc_id", "n_words", "hits", "items").mapInArrow(report, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, items array<string>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(report, "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, items array<string>")
 
 
 def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_coverage: float = 0.5, shard_words: int = 100_000) -> DataFrame:
@@ -195,25 +186,15 @@ def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_cove
     Null and empty texts stay. All items are looked up in the whole text before
     anything is cut, so the result does not depend on the shards.
     """
-    marks = "_".join(("hits", *docs.columns))  # longer than any column's name, so none has it
-    out = docs.withColumn(marks, F.lit(None).cast("binary"))
-    for shard in item_shards(items, width, shard_words):
-        passages = docs.sparkSession.sparkContext.broadcast(shard)
-
-        def mark(batches: Iterator[pa.RecordBatch], passages=passages) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches):
-                _, _, first, hit, _ = passages.value.scan(*text_bytes(batch.column("text")))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], add_hits(batch.column(marks), hit, first)], batch.schema.names)
-
-        out = out.mapInArrow(mark, out.schema)
+    shards = [docs.sparkSession.sparkContext.broadcast(shard) for shard in item_shards(items, width, shard_words)]
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, starts = text_bytes(batch.column("text"))
-            _, begin, end, first = words(data, starts, WORD)
+            begin, end, first, hit, _ = scan_shards(shards, data, starts)
             texts, keep = batch.column("text").to_pylist(), np.full(len(batch), True)
-            for i, hits in enumerate(batch.column(marks).to_pylist()):
-                own = np.flatnonzero(np.unpackbits(np.frombuffer(hits, np.uint8))) + first[i]
+            for i in range(len(batch)):
+                own = np.flatnonzero(hit[first[i] : first[i + 1]]) + first[i]
                 if not len(own):
                     continue
                 keep[i] = len(own) <= max_coverage * (first[i + 1] - first[i])
@@ -226,7 +207,7 @@ def remove_passages(docs: DataFrame, items: DataFrame, width: int = 10, max_cove
             if "n_chars" in batch.schema.names:
                 sizes = np.array([-1 if text is None else len(text) for text in texts])
                 changed["n_chars"] = pa.array(sizes, mask=sizes < 0).cast(batch.schema.field("n_chars").type)
-            names = batch.schema.names[:-1]
+            names = batch.schema.names
             yield pa.RecordBatch.from_arrays([changed.get(name, batch.column(name)) for name in names], names).filter(pa.array(keep))
 
-    return out.mapInArrow(clean, docs.schema)
+    return docs.mapInArrow(clean, docs.schema)

@@ -64,6 +64,12 @@ def test_cutting_passages_does_not_depend_on_shards(spark):
         assert kept[1].n_chars == len(kept[1].text)
 
 
+def test_all_shards_take_one_python_step(docs):
+    items = docs.sparkSession.createDataFrame([(i, f"item{i} " * 12) for i in range(6)], "item_id long, text string")
+    for found in (decontamination.remove_passages(docs, items, shard_words=20), decontamination.find_passages(docs, items, shard_words=20)):
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_near_duplicates_share_a_class(docs, no_docs):
     for block in (1000, 1):
         classes = Counter((r.doc_id, r.class_id) for r in near_duplicates.duplicate_classes(docs, block=block).collect())
